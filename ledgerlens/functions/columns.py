@@ -29,16 +29,19 @@ def strip_line(line: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into its fields; quoted fields lose their quotes.
 
-    An empty line has no fields.  ``""`` inside a quoted field is an escaped quote.
+    An empty line has no fields.  ``""`` inside a quoted field is an escaped
+    quote.  Lines without any quote take a plain split; only quoted lines pay
+    for the quote-aware pattern.
     """
-    raw = F.split(line, CSV_SPLIT_PATTERN, -1)
-    unquoted = F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, CSV_SPLIT_PATTERN, -1),
         lambda f: F.when(f.rlike('^".*"$'),
                          F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"'))
         .otherwise(f),
     )
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(unquoted)
+    return (F.when(line == "", F.array().cast("array<string>"))
+            .when(line.contains('"'), quoted)
+            .otherwise(F.split(line, ",", -1)))
 
 
 def empty_to_null(c: Column) -> Column:
@@ -47,7 +50,7 @@ def empty_to_null(c: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A date only when the text is exactly yyyy-MM-dd and a real calendar date."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def strict_decimal(text: Column, precision: int = 15, scale: int = 2) -> Column:
