@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..model import TABLE_NAMES, TRANSACTION_COLUMNS
 from ..session import work_dir
-from ..sources.feed import parse_feed_lines
+from ..sources.feed import BRONZE_SCHEMA, parse_feed_lines
 from ..sources.tables import read_table
 from . import warehouse as wh
 from .feed import classify_feed, conform, merge_batches
@@ -43,6 +43,8 @@ def table_path(lake: str, layer: str, table: str) -> str:
 
 
 def _read(spark: SparkSession, lake: str, layer: str, table: str) -> DataFrame:
+    if (layer, table) == ("bronze", "feed_transactions"):
+        return spark.read.schema(BRONZE_SCHEMA).parquet(table_path(lake, layer, table))
     return spark.read.parquet(table_path(lake, layer, table))
 
 

@@ -18,7 +18,7 @@ from ..functions.columns import reasons, strict_date, strict_decimal, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
 from ..operators.dedup import keep_first
 from ..session import work_dir
-from ..sources.feed import BRONZE_COLUMNS, file_audit, infer_csv_types, parse_feed_lines
+from ..sources.feed import BRONZE_COLUMNS, BRONZE_SCHEMA, file_audit, infer_csv_types, parse_feed_lines
 from ..sources.tables import read_table
 from .layers import accepted_transactions, link_flag, write_by_outcome
 
@@ -34,7 +34,7 @@ def write_bronze(bronze: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
