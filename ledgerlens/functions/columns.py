@@ -63,10 +63,15 @@ def strict_decimal(text: Column, precision: int = 15, scale: int = 2) -> Column:
                   text.try_cast(T.DecimalType(precision, scale)))
 
 
-def reasons(*checks: tuple[str, Column]) -> Column:
-    """Sorted array of the names whose condition is true (NULL counts as false)."""
-    tagged = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]
-    return F.array_sort(F.array_compact(F.array(*tagged)))
+def flags(*checks: tuple[str, Column]) -> Column:
+    """Sorted array of the names whose condition is true (NULL counts as false).
+
+    Built as a concatenation of one-element arrays in name order, so no
+    sorting or lambda runs per row.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(empty)
+                      for name, cond in sorted(checks, key=lambda c: c[0])])
 
 
 def too_long(lengths: dict[str, int]) -> Column:

@@ -58,6 +58,18 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.join(pk, child[key] == pk["__parent_key"], "left_anti")
 
 
+def link_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the key equals some parent key exactly.
+
+    One left join against the distinct parent keys; adaptive execution splits
+    a hot child key across tasks.
+    """
+    keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct() \
+        .withColumn(flag, F.lit(True))
+    return df.join(keys, df[key] == keys["__pk"], "left").drop("__pk") \
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values that are NULL or held by more than one row, with their row counts."""
     null_key = F.lit(False)
@@ -85,33 +97,47 @@ def length_violations(df: DataFrame, table_name: str, record_id: str, lengths: d
         for c, n in lengths.items()
     ])
     hits = df.select(F.col(record_id).cast("string").alias("record_id"),
-                     F.explode(F.array_compact(checks)).alias("v"))
+                     F.explode(checks).alias("v")).where(F.col("v").isNotNull())
     return hits.select(F.lit(table_name).alias("table_name"), "record_id",
                        "v.column_name", "v.value_length", "v.max_length")
 
 
-def violation_sample(df: DataFrame, rule: Rule, n: int = 20) -> DataFrame:
-    """Count and first ``n`` offending rows of one rule.
+def violation_samples(df: DataFrame, rules: list[Rule], n: int = 20) -> DataFrame:
+    """Counts and first ``n`` offending rows of several rules on one table.
 
-    Offending rows are ordered by every column in stored order, NULLs first.
-    The count is one aggregate; the sample is a top-n (per-partition partial
-    sort, then a merge of at most n rows per partition).  A rule without
-    violations gives one row with NULL rank, id and value.
+    Two passes over the table whatever the number of rules: one aggregate
+    counts every rule (map-side combined), and one pass tags each row with
+    the rules it breaks and ranks within each rule by every column in stored
+    order (NULLs first).  The rank filter lets Spark keep only ``n`` rows per
+    rule in each task before the shuffle, so a rule broken by a billion rows
+    still moves ``n`` rows per task.  A rule without violations gives one row
+    with NULL rank, id and value.
     """
-    bad = violations(df, rule)
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
     first_col = df.columns[0]
-    total = bad.agg(F.count(F.lit(1)).alias("violation_count"))
-    top = bad.orderBy(*order).limit(n)
-    ranked = top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_rank"),
-        F.col(first_col).cast("string").alias("record_id"),
-        F.col(rule.column).cast("string").alias("checked_value"),
-    )
-    return (total.join(ranked, how="left")
-            .select(F.lit(rule.name).alias("rule"), "violation_count", "row_rank",
-                    "record_id", "checked_value"))
+    counts = df.agg(*[F.count_if(r.condition()).alias(f"c{i}") for i, r in enumerate(rules)])
+    counts = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(r.name).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violation_count"))
+        for i, r in enumerate(rules)])).alias("r")).select("r.*")
+    tagged = df.select(
+        F.explode(F.array(*[
+            F.when(F.coalesce(r.condition(), F.lit(False)),
+                   F.struct(F.lit(r.name).alias("rule"), F.col(r.column).cast("string").alias("checked_value")))
+            for r in rules])).alias("__hit"),
+        *df.columns).where(F.col("__hit").isNotNull())
+    order = [F.col(c).asc_nulls_first() for c in df.columns]
+    w = Window.partitionBy(F.col("__hit.rule")).orderBy(*order)
+    ranked = (tagged.withColumn("row_rank", F.row_number().over(w).cast("int"))
+              .where(F.col("row_rank") <= n)
+              .select(F.col("__hit.rule").alias("__rule"), "row_rank",
+                      F.col(first_col).cast("string").alias("record_id"), F.col("__hit.checked_value")
+                      .alias("checked_value")))
+    return counts.join(ranked, counts["rule"] == ranked["__rule"], "left").select(
+        "rule", "violation_count", "row_rank", "record_id", "checked_value")
 
 
 def violation_report(tables: dict[str, DataFrame], rules: list[Rule], n: int = 20) -> DataFrame:
-    return union_all([violation_sample(tables[r.table], r, n) for r in rules])
+    """Counts and samples of every rule, grouped so each table is read twice in total."""
+    by_table: dict[str, list[Rule]] = {}
+    for r in rules:
+        by_table.setdefault(r.table, []).append(r)
+    return union_all([violation_samples(tables[t], rs, n) for t, rs in by_table.items()])

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def exact_percentiles(values: DataFrame, probs=QUARTILES, ranges: int | None = N
     """Exact discrete percentiles of ``v`` per ``column_name``.
 
     ``values`` has columns (column_name, v) with no NULL ``v``.  Returns
-    (column_name, p, value).
+    (column_name, p, value), computed when called.
 
     1. Count rows per distinct value (map-side combined, so repeats cost nothing).
     2. Range-partition the distinct values and measure each range: count, low
@@ -48,7 +49,17 @@ def exact_percentiles(values: DataFrame, probs=QUARTILES, ranges: int | None = N
     """
     spark = values.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    # Distinct values with their counts are read three times below; keep them
+    # (memory, spilling to disk) for the duration of this call only.
+    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pick_ranks(spark, counts, probs, n_ranges)
+    finally:
+        counts.unpersist()
+
+
+def _pick_ranks(spark, counts: DataFrame, probs, n_ranges: int) -> DataFrame:
     stats = (counts.repartitionByRange(n_ranges, "column_name", "v")
              .withColumn("range_id", F.spark_partition_id())
              .groupBy("column_name", "range_id")
@@ -81,7 +92,9 @@ def exact_percentiles(values: DataFrame, probs=QUARTILES, ranges: int | None = N
                                                 F.col("t_lo").alias("w_lo"), "p", "target_rank")),
                       (F.col("column_name") == F.col("w_column")) & (F.col("t_lo") == F.col("w_lo"))) \
         .where(F.col("cum") >= F.col("target_rank"))
-    return picked.groupBy("column_name", "p").agg(F.min("v").alias("value"))
+    # At most columns x probabilities rows.
+    result = picked.groupBy("column_name", "p").agg(F.min("v").alias("value")).collect()
+    return spark.createDataFrame([tuple(r) for r in result], "column_name string, p double, value double")
 
 
 def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:

@@ -12,15 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import reasons, strict_date, strict_decimal, too_long
+from ..functions.columns import flags, strict_date, strict_decimal, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
-from ..operators.dedup import keep_first
 from ..session import work_dir
 from ..sources.feed import BRONZE_COLUMNS, BRONZE_SCHEMA, file_audit, infer_csv_types, parse_feed_lines
 from ..sources.tables import read_table
-from .layers import accepted_transactions, link_flag, write_by_outcome
+from .layers import accepted_transactions, classify, write_by_outcome
 
 FEED_LINES = "txn_feed_lines"
 
@@ -59,9 +57,9 @@ def conform(bronze: DataFrame) -> DataFrame:
         strict_decimal(F.col("amount")).alias("amount"),
         "channel", "status", "source_file", "line_no", "batch_id",
         F.col("transaction_date").alias("__date_text"), F.col("amount").alias("__amount_text"))
-    failed = F.array_sort(F.array_compact(F.array(
-        F.when(F.col("__amount_text").isNotNull() & F.col("amount").isNull(), F.lit("amount")),
-        F.when(F.col("__date_text").isNotNull() & F.col("transaction_date").isNull(), F.lit("transaction_date")))))
+    failed = flags(
+        ("amount", F.col("__amount_text").isNotNull() & F.col("amount").isNull()),
+        ("transaction_date", F.col("__date_text").isNotNull() & F.col("transaction_date").isNull()))
     return typed.withColumn("failed_columns", failed).select(*CONFORMED_COLUMNS)
 
 
@@ -100,25 +98,17 @@ FEED_SILVER_COLUMNS = ["source_file", "line_no"] + TRANSACTION_COLUMNS + ["outco
 
 def classify_feed(conformed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accepted and rejected feed rows with reasons; later copies of an id are dropped."""
-    checked = conformed.withColumn("reasons", reasons(
+    checked = conformed.withColumn("reasons", flags(
         ("type_failure", F.size("failed_columns") > 0),
         ("null_id", F.col("transaction_id").isNull()),
         ("null_account", F.col("account_id").isNull()),
         ("too_long", too_long(TRANSACTIONS.lengths)),
         ("bad_amount", F.col("amount") <= 0),
         ("null_date", F.col("transaction_date").isNull()),
-    ))
-    rejected = checked.where(F.size("reasons") > 0).withColumn("outcome", F.lit("rejected"))
-    valid = checked.where(F.size("reasons") == 0).drop("reasons", "failed_columns")
-    kept = keep_first(valid, ["transaction_id"], ["batch_id", "source_file", "line_no"])
-    linked = link_flag(kept, "account_id", accounts, "account_id", "__known")
-    decided = linked.select(
-        *[c for c in kept.columns],
-        F.when(F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(F.col("__known"), F.array().cast(T.ArrayType(T.StringType())))
-        .otherwise(F.array(F.lit("orphan_account"))).alias("reasons"))
-    cols = FEED_SILVER_COLUMNS + ["batch_id"]
-    return decided.select(*cols).unionByName(rejected.select(*cols))
+    )).drop("failed_columns")
+    return classify(checked, "transaction_id", ["batch_id", "source_file", "line_no"], accounts,
+                    FEED_SILVER_COLUMNS[:-2] + ["batch_id"]) \
+        .select(*FEED_SILVER_COLUMNS, "batch_id")
 
 
 def classified_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -11,49 +11,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import reasons, too_long
+from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
 from ..operators.dedup import keep_first
+from ..operators.quality import link_flag
 from ..session import work_dir
 from ..sources.tables import read_table
 
-OUTCOME_COLUMNS = ["outcome", "reasons"]
+def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame,
+             columns: list[str]) -> DataFrame:
+    """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
-
-def link_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the key equals some parent key exactly.
-
-    One left join against the distinct parent keys; adaptive execution splits
-    a hot child key across tasks.
+    One pass: rows with reasons get a unique copy key, so the keep-first
+    aggregate passes them through as their own groups, while valid rows
+    collapse to one per ``key``.  Then one left join against the distinct
+    account ids flags orphans.  ``columns`` are the output columns before
+    outcome and reasons.
     """
-    keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct() \
-        .withColumn(flag, F.lit(True))
-    return df.join(keys, df[key] == keys["__pk"], "left").drop("__pk") \
-        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    valid = F.size("reasons") == 0
+    keyed = checked.withColumn("__copy", F.when(valid, F.lit(None)).otherwise(F.monotonically_increasing_id()))
+    rest = [c for c in checked.columns if c != key and c not in order]
+    kept = keep_first(keyed, [key, "__copy"], order + rest)
+    linked = link_flag(kept, "account_id", accounts, "account_id", "__known")
+    is_valid = F.size("reasons") == 0
+    return linked.select(
+        *columns,
+        F.when(is_valid & F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(is_valid & ~F.col("__known"), F.array(F.lit("orphan_account"))).otherwise(F.col("reasons"))
+        .alias("reasons"))
 
 
 def classify_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The seven transaction columns plus ``outcome`` ('accepted'/'rejected') and sorted ``reasons``."""
     tx = transactions.select(*TRANSACTION_COLUMNS)
-    checked = tx.withColumn("reasons", reasons(
+    checked = tx.withColumn("reasons", flags(
         ("null_id", F.col("transaction_id").isNull()),
         ("null_account", F.col("account_id").isNull()),
         ("too_long", too_long(TRANSACTIONS.lengths)),
         ("bad_amount", F.col("amount") <= 0),
         ("null_date", F.col("transaction_date").isNull()),
     ))
-    rejected = checked.where(F.size("reasons") > 0).withColumn("outcome", F.lit("rejected"))
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    kept = keep_first(valid, ["transaction_id"])
-    linked = link_flag(kept, "account_id", accounts, "account_id", "__known")
-    decided = linked.select(
-        *TRANSACTION_COLUMNS,
-        F.when(F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(F.col("__known"), F.array().cast(T.ArrayType(T.StringType())))
-        .otherwise(F.array(F.lit("orphan_account"))).alias("reasons"))
-    return decided.unionByName(rejected.select(*TRANSACTION_COLUMNS, *OUTCOME_COLUMNS))
+    order = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
+    return classify(checked, "transaction_id", order, accounts, TRANSACTION_COLUMNS)
 
 
 def accepted_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_day_of_month, is_missing
-from ..model import CONTRACTS, LINKS, TABLE_NAMES
+from ..model import CITY_STATE, CONTRACTS, LINKS, TABLE_NAMES
 from ..operators.profiling import (approx_distinct, approx_distinct_count, frequencies, metrics_row, multi_frequencies,
                                    ranked_preview, row_counts, schema_profile, surplus_key_count,
                                    union_all)
-from ..operators.quality import orphans
+from ..operators.quality import link_flag
 from ..operators.summary import approx_percentiles, numeric_summary
 from ..sources.tables import load_tables, read_table
 from .rules import RULES, rule_frame
@@ -287,24 +287,52 @@ ORDER BY account_rank LIMIT 20
 def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
     """All profile measures of the five tables as one (table_name, metric, column_name, value) table.
 
-    Per table, one fused aggregate computes the row count, every column's
-    missing count, the surplus keys of the first column and the rule counts;
-    each broken link is one anti-join count.
+    Each table is read once: its links are flagged by left joins against the
+    distinct parent keys, then one fused aggregate computes the row count,
+    every column's missing count, the surplus keys of the first column, the
+    rule counts and the broken-link counts.
     """
     tables = load_tables(spark, root)
     frames = []
     for name in TABLE_NAMES:
         df = tables[name]
         key = df.columns[0]
+        source = rule_frame(df, name)
         metrics = [("row_count", "", F.count(F.lit(1)))]
         metrics += [("missing", c, F.count_if(is_missing(df, c))) for c in df.columns]
         metrics.append(("surplus_keys", key, surplus_key_count(df, [key])))
-        source = rule_frame(df, name)
         metrics += [("rule", r.column, F.count_if(r.condition())) for r in RULES if r.table == name]
+        for i, (child, column, parent, parent_column) in enumerate(LINKS):
+            if child == name:
+                source = link_flag(source, column, tables[parent], parent_column, f"__linked{i}")
+                metrics.append(("orphans", column, F.count_if(~F.col(f"__linked{i}"))))
         frames.append(metrics_row(source, name, metrics))
-    for child, column, parent, parent_column in LINKS:
-        broken = orphans(tables[child].select(column), tables[parent], column, parent_column)
-        frames.append(broken.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(
-            F.lit(child).alias("table_name"), F.lit("orphans").alias("metric"),
-            F.lit(column).alias("column_name"), "value"))
     return union_all(frames)
+
+
+def _raw_profile_sql() -> str:
+    parts = []
+    for name in TABLE_NAMES:
+        c = CONTRACTS[name]
+        t = c.file
+        parts.append(f"SELECT '{name}' AS table_name, 'row_count' AS metric, '' AS column_name, count(*) AS value FROM {t}")
+        parts += [f"SELECT '{name}', 'missing', '{col}', count(*) FILTER (WHERE {col} IS NULL) FROM {t}"
+                  for col in c.columns]
+        parts.append(f"SELECT '{name}', 'surplus_keys', '{c.key}', count(*) - count(DISTINCT coalesce({c.key}, "
+                     f"chr(0))) FROM {t}")
+        for r in RULES:
+            if r.table == name:
+                source = t if name != "branches" else (
+                    "(SELECT b.*, l.state AS expected_state FROM branches b LEFT JOIN (VALUES "
+                    + ", ".join(f"('{k}', '{v}')" for k, v in CITY_STATE.items())
+                    + ") AS l(city, state) ON b.city = l.city)")
+                parts.append(f"SELECT '{name}', 'rule', '{r.column}', count(*) FILTER (WHERE {r.predicate}) "
+                             f"FROM {source} x")
+        for child, column, parent, parent_column in LINKS:
+            if child == name:
+                parts.append(f"SELECT '{name}', 'orphans', '{column}', count(*) FROM {t} ch WHERE NOT EXISTS "
+                             f"(SELECT 1 FROM {CONTRACTS[parent].file} p WHERE p.{parent_column} = ch.{column})")
+    return " UNION ALL ".join(parts)
+
+
+RAW_PROFILE_METRICS_SQL = _raw_profile_sql()

@@ -228,3 +228,25 @@ def violation_report(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     tables = load_tables(spark, root)
     framed = {name: rule_frame(df, name) for name, df in tables.items()}
     return report(framed, RULES, n)
+
+
+def _violation_report_sql(n: int = 20) -> str:
+    parts = []
+    for r in RULES:
+        c = CONTRACTS[r.table]
+        source = c.file
+        if r.table == "branches":
+            source = (f"(SELECT b.*, l.state AS expected_state FROM branches b LEFT JOIN "
+                      f"(VALUES {CITY_STATE_VALUES_SQL}) AS l(city, state) ON b.city = l.city)")
+        order = ", ".join(f"{col} NULLS FIRST" for col in c.columns)
+        parts.append(f"""
+SELECT '{r.name}' AS rule, k.violation_count, s.row_rank, s.record_id, s.checked_value
+FROM (SELECT count(*) AS violation_count FROM {source} t WHERE {r.predicate}) k
+LEFT JOIN (SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS row_rank,
+           CAST({c.columns[0]} AS VARCHAR) AS record_id, CAST({r.column} AS VARCHAR) AS checked_value
+    FROM {source} t WHERE {r.predicate}) WHERE row_rank <= {n}) s ON true""")
+    return " UNION ALL ".join(parts)
+
+
+VIOLATION_REPORT_SQL = _violation_report_sql()

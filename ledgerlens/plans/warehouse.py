@@ -346,7 +346,7 @@ def suspected_duplicates_of(transactions: DataFrame) -> DataFrame:
     pairs = transactions.where(cond).select(*keys, "transaction_id").distinct()
     groups = pairs.groupBy(*keys).agg(
         F.count("transaction_id").cast("int").alias("id_count"),
-        F.array_sort(F.collect_list("transaction_id")).alias("transaction_ids"))
+        F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"))
     return groups.where(F.col("id_count") >= 2).select(*keys, "transaction_ids", "id_count")
 
 

@@ -29,6 +29,7 @@ CASES = {
     "amount_summary": (prof.amount_summary, prof.TRANSACTION_AMOUNT_SUMMARY_SQL, False),
     "monthly_active_accounts": (prof.monthly_active_accounts, prof.MONTHLY_ACTIVE_ACCOUNTS_SQL, False),
     "daily_channel_totals": (prof.daily_channel_totals, prof.DAILY_CHANNEL_TOTALS_SQL, False),
+    "raw_data_profile": (prof.raw_data_profile, prof.RAW_PROFILE_METRICS_SQL, False),
     "top_accounts_by_volume": (prof.top_accounts_by_volume, prof.TOP_ACCOUNTS_BY_VOLUME_SQL, True),
     "invalid_customer_age": (qual.invalid_customer_age, qual.INVALID_CUSTOMER_AGE_SQL, False),
     "negative_opening_balance": (qual.negative_opening_balance, qual.NEGATIVE_OPENING_BALANCE_SQL, False),
@@ -49,6 +50,7 @@ CASES = {
     "primary_key_violations": (qual.primary_key_violations, qual.PRIMARY_KEY_VIOLATIONS_SQL, False),
     "not_null_violations": (qual.not_null_violations, qual.NOT_NULL_VIOLATIONS_SQL, False),
     "length_violations": (qual.length_violations, qual.LENGTH_VIOLATIONS_SQL, False),
+    "violation_report": (qual.violation_report, qual.VIOLATION_REPORT_SQL, False),
     "silver_clean": (layers.silver_clean, layers.CLASSIFIED_TRANSACTIONS_SQL, False),
     "dim_branch": (wh.dim_branch, wh.CURRENT_BRANCHES_SQL, False),
     "dim_customer": (wh.dim_customer, wh.CURRENT_CUSTOMERS_SQL, False),
