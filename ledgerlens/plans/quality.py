@@ -250,3 +250,31 @@ LEFT JOIN (SELECT * FROM (
 
 
 VIOLATION_REPORT_SQL = _violation_report_sql()
+
+
+def conflicting_versions(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """Key values held by more than one distinct row version, with row and version counts.
+
+    Exact copies count as rows but not as versions.  Rows are first reduced
+    to distinct versions with their multiplicity (map-side), then grouped
+    per key, so a key repeated many times costs one row per version per task.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = versions.groupBy(key).agg(F.sum("__copies").alias("row_count"),
+                                        F.count(F.lit(1)).alias("version_count"))
+    return per_key.where(F.col("version_count") > 1).select(
+        F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
+        "row_count", "version_count")
+
+
+def conflicting_key_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key values whose rows disagree (a later version of a record), for the five tables."""
+    tables = load_tables(spark, root)
+    return union_all([conflicting_versions(df, name, CONTRACTS[name].key) for name, df in tables.items()])
+
+
+CONFLICTING_KEY_VERSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST({c.key} AS VARCHAR) AS key_value, count(*) AS row_count, "
+    f"count(DISTINCT ({', '.join(c.columns)})) AS version_count FROM {c.file} GROUP BY {c.key} "
+    f"HAVING count(DISTINCT ({', '.join(c.columns)})) > 1"
+    for name, c in CONTRACTS.items())

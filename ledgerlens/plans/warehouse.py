@@ -358,7 +358,12 @@ def suspected_duplicate_transactions(spark: SparkSession, root: str) -> DataFram
 
 
 def _with_base(body: str) -> str:
-    """Prefix ``body`` with the current dimensions, accepted silver rows and the loan fact."""
+    """Prefix ``body`` with the shared CTEs; a body starting with ',' adds CTEs of its own."""
+    return _base_ctes() + body
+
+
+def _base_ctes() -> str:
+    """The current dimensions, accepted silver rows, the loan fact and signed amounts as CTEs."""
     from .layers import CLASSIFIED_TRANSACTIONS_SQL
     return f"""
 WITH dim_branch AS ({CURRENT_BRANCHES_SQL}),
@@ -390,7 +395,7 @@ signed AS (
            AS signed_amount,
          coalesce(a.opening_balance, 0) AS opening
   FROM silver s LEFT JOIN dim_account a ON s.account_id = a.account_id)
-{body}"""
+"""
 
 
 FACT_LOANS_SQL = _with_base("SELECT * FROM fact_loans")
@@ -467,3 +472,36 @@ WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_ty
   AND amount IS NOT NULL AND channel IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5 HAVING count(DISTINCT transaction_id) >= 2
 """
+
+
+# --------------------------------------------------------------------------- month-end balances
+
+
+def month_end_balance_of(daily: DataFrame) -> DataFrame:
+    """Per account and calendar month with activity: transactions and the balance at month end.
+
+    Reads the end-of-day table (one row per account-day), so no transaction
+    row is touched again.
+    """
+    return daily.groupBy("account_id", first_day_of_month(F.col("transaction_date")).alias("month")).agg(
+        F.sum("day_transactions").cast("bigint").alias("month_transactions"),
+        F.max(F.struct("transaction_date", "closing_balance")).alias("__last")) \
+        .select("account_id", "month", "month_transactions",
+                F.col("__last.closing_balance").alias("closing_balance"))
+
+
+def account_month_end_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balance of each account for every month it has accepted transactions."""
+    return month_end_balance_of(account_daily_balance(spark, root))
+
+
+ACCOUNT_MONTH_END_BALANCE_SQL = _with_base("""
+, daily AS (
+  SELECT account_id, transaction_date, count(*) AS day_transactions,
+         CAST(max(opening) + sum(sum(signed_amount)) OVER (PARTITION BY account_id ORDER BY transaction_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25,2)) AS closing_balance
+  FROM signed GROUP BY account_id, transaction_date)
+SELECT account_id, date_trunc('month', transaction_date)::DATE AS month,
+       CAST(sum(day_transactions) AS BIGINT) AS month_transactions,
+       arg_max(closing_balance, transaction_date) AS closing_balance
+FROM daily GROUP BY 1, 2""")

@@ -72,6 +72,8 @@ CASES = {
     "loan_principal_per_customer": (wh.loan_principal_per_customer, wh.LOAN_PRINCIPAL_PER_CUSTOMER_SQL, False),
     "suspected_duplicate_transactions": (wh.suspected_duplicate_transactions, wh.SUSPECTED_DUPLICATES_SQL, False),
     "feed_file_audit": (feed.feed_file_audit, feed.FEED_FILE_AUDIT_SQL, False),
+    "account_month_end_balance": (wh.account_month_end_balance, wh.ACCOUNT_MONTH_END_BALANCE_SQL, False),
+    "conflicting_key_versions": (qual.conflicting_key_versions, qual.CONFLICTING_KEY_VERSIONS_SQL, False),
 }
 
 
