@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
-from ..operators.dedup import keep_first
 from ..operators.quality import link_flag
 from ..session import work_dir
 from ..sources.tables import read_table
@@ -23,16 +22,23 @@ def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame
              columns: list[str]) -> DataFrame:
     """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
-    One pass: rows with reasons get a unique copy key, so the keep-first
-    aggregate passes them through as their own groups, while valid rows
-    collapse to one per ``key``.  Then one left join against the distinct
-    account ids flags orphans.  ``columns`` are the output columns before
-    outcome and reasons.
+    One pass over the input: valid rows collapse to one per ``key`` (the
+    smallest by ``order``), while rows with reasons group by their whole
+    content and come back as many times as they occurred, so rejected copies
+    are all kept.  Every expression is deterministic, so Spark can reuse the
+    result's shuffle when a plan reads it twice.  Then one left join against
+    the distinct account ids flags orphans.  ``columns`` are the output
+    columns before outcome and reasons.
     """
     valid = F.size("reasons") == 0
-    keyed = checked.withColumn("__copy", F.when(valid, F.lit(None)).otherwise(F.monotonically_increasing_id()))
     rest = [c for c in checked.columns if c != key and c not in order]
-    kept = keep_first(keyed, [key, "__copy"], order + rest)
+    keyed = checked.withColumn("__copy", F.when(~valid, F.struct(*[F.col(c) for c in order + rest])))
+    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("__best")
+    grouped = keyed.groupBy(key, "__copy").agg(best, F.count(F.lit(1)).alias("__n"))
+    kept = grouped.select(
+        key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
+        F.explode(F.array_repeat(F.lit(True), F.when(F.col("__copy").isNull(), F.lit(1))
+                                 .otherwise(F.col("__n")).cast("int"))).alias("__one"))
     linked = link_flag(kept, "account_id", accounts, "account_id", "__known")
     is_valid = F.size("reasons") == 0
     return linked.select(
