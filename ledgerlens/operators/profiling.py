@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_missing
@@ -85,12 +85,6 @@ def surplus_key_count(df: DataFrame, keys: list[str]) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
 
 
-def value_range(df: DataFrame, column: str) -> DataFrame:
-    """(min, max, non-NULL count) of a column, NULLs ignored."""
-    return df.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"),
-                  F.count(column).alias("value_count"))
-
-
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """First ``n`` rows in a repeatable order (all columns ascending, NULLs first).
 
@@ -106,12 +100,11 @@ def ranked_preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None)
     cols = order_by or df.columns
     top = preview(df, n, cols)
     # The window runs over at most n rows left by the limit.
-    from pyspark.sql import Window
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     return top.select(F.row_number().over(w).cast("int").alias("row_rank"), *df.columns)
 
 
-def schema_profile(df: DataFrame, table_name: str, row_count_col: Column | None = None) -> DataFrame:
+def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_position, column_name, data_type, nullable."""
     spark = df.sparkSession
     rows = [(table_name, i + 1, f.name, f.dataType.simpleString(), f.nullable)

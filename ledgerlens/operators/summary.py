@@ -19,7 +19,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .profiling import union_all
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_SCHEMA = ("column_name string, value_count bigint, mean double, stddev double, "

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,56 @@ def test_upsert_equals_batch_by_batch_merge(spark, sf001):
     assert one_pass == stepwise
     again = feed.apply_batch(current, updates.where(F.col("batch_id") == batches[-1]), batches[-1])
     assert sorted(map(tuple, again.collect()), key=str) == stepwise
+
+
+def reference_feed_silver(rows, accounts):
+    conformed = ref.conform(ref.bronze(rows))
+    limits = {"transaction_id": 30, "account_id": 20, "transaction_type": 20, "channel": 30, "status": 20}
+    out, valid = [], []
+    for r in conformed:
+        tid, acc, date, ttype, amount, channel, status, name, no, batch, failed = r
+        values = dict(zip(ref.COLUMNS, (tid, acc, date, ttype, amount, channel, status)))
+        reasons = []
+        if failed:
+            reasons.append("type_failure")
+        if tid is None:
+            reasons.append("null_id")
+        if acc is None:
+            reasons.append("null_account")
+        if any(values[c] is not None and len(values[c]) > n for c, n in limits.items()):
+            reasons.append("too_long")
+        if amount is not None and amount <= 0:
+            reasons.append("bad_amount")
+        if date is None:
+            reasons.append("null_date")
+        row = (name, no, tid, acc, date, ttype, amount, channel, status)
+        if reasons:
+            out.append(row + ("rejected", sorted(reasons)))
+        else:
+            valid.append((batch, name, no, row))
+    first = {}
+    for batch, name, no, row in sorted(valid, key=lambda v: (v[0], v[1], v[2])):
+        first.setdefault(row[2], row)
+    for row in first.values():
+        if row[3] in accounts:
+            out.append(row + ("accepted", []))
+        else:
+            out.append(row + ("rejected", ["orphan_account"]))
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_feed_silver_matches_reference(spark, request, name):
+    root = request.getfixturevalue(name)
+    rows = lines_of(f"{root}/txn_feed_lines.parquet")
+    accounts = {r["account_id"] for r in pq.read_table(f"{root}/accounts.parquet").to_pylist()}
+    got = feed.feed_silver(spark, root).collect()
+    ok, msg = same_rows(normalized(got), normalized(reference_feed_silver(rows, accounts)))
+    assert ok, msg
+    late = feed.late_feed_rows(spark, root).collect()
+    want = [(n, no, tid, d, dt.date(int(b[:4]), int(b[4:6]), int(b[6:])),
+             (dt.date(int(b[:4]), int(b[4:6]), int(b[6:])) - d).days)
+            for tid, acc, d, t, a, c, s, n, no, b, f in ref.conform(ref.bronze(rows))
+            if d is not None and d < dt.date(int(b[:4]), int(b[4:6]), int(b[6:]))]
+    ok, msg = same_rows(normalized(late), normalized(want))
+    assert ok, msg

@@ -9,7 +9,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.streaming import jobs, messages as m
 import reference_impl as ref
