@@ -278,3 +278,30 @@ CONFLICTING_KEY_VERSIONS_SQL = " UNION ALL ".join(
     f"count(DISTINCT ({', '.join(c.columns)})) AS version_count FROM {c.file} GROUP BY {c.key} "
     f"HAVING count(DISTINCT ({', '.join(c.columns)})) > 1"
     for name, c in CONTRACTS.items())
+
+
+def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: rows, distinct primary-key values (NULL counting as one) and surplus rows.
+
+    Distinct keys are counted by a two-level aggregate (keys first, map-side),
+    so a key repeated many times is one row per task before the shuffle.
+    """
+    tables = load_tables(spark, root)
+    frames = []
+    for name, df in tables.items():
+        key = CONTRACTS[name].key
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        frames.append(per_key.agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys"))
+                      .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                              F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+                              F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
+                              (F.coalesce(F.col("row_count"), F.lit(0)) - F.col("distinct_keys"))
+                              .cast("bigint").alias("surplus_keys")))
+    return union_all(frames)
+
+
+DUPLICATE_KEY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c.key}' AS key_column, count(*) AS row_count, "
+    f"count(DISTINCT coalesce({c.key}, chr(0))) AS distinct_keys, "
+    f"count(*) - count(DISTINCT coalesce({c.key}, chr(0))) AS surplus_keys FROM {c.file}"
+    for name, c in CONTRACTS.items())

@@ -16,6 +16,7 @@ from ..model import TRANSACTION_COLUMNS
 from ..operators.dedup import keep_first
 from ..operators.running import BALANCE, daily_totals, running_total
 from ..session import work_dir
+from ..sources.sql import run_sql
 from ..sources.tables import read_table
 from .layers import accepted_transactions
 
@@ -321,8 +322,7 @@ def loan_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_principal_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """The SQL example: loan count and total principal per customer, run through Spark SQL."""
-    read_table(spark, root, "loans").createOrReplaceTempView("loans")
-    return spark.sql(LOAN_PRINCIPAL_PER_CUSTOMER_SQL)
+    return run_sql(spark, root, LOAN_PRINCIPAL_PER_CUSTOMER_SQL)
 
 
 # Valid in both Spark SQL and DuckDB.

@@ -74,6 +74,7 @@ CASES = {
     "feed_file_audit": (feed.feed_file_audit, feed.FEED_FILE_AUDIT_SQL, False),
     "account_month_end_balance": (wh.account_month_end_balance, wh.ACCOUNT_MONTH_END_BALANCE_SQL, False),
     "conflicting_key_versions": (qual.conflicting_key_versions, qual.CONFLICTING_KEY_VERSIONS_SQL, False),
+    "duplicate_key_counts": (qual.duplicate_key_counts, qual.DUPLICATE_KEY_COUNTS_SQL, False),
 }
 
 
