@@ -1,7 +1,7 @@
 """The banking data model: the five source tables and their declared constraints.
 
 Banking knowledge is kept here as data so the operators stay generic.  Each
-``TableContract`` lists the declared columns and types, the primary key,
+``TableSpec`` lists the declared columns and types, the primary key,
 the NOT NULL parent ids, the VARCHAR limits and the declared foreign keys.
 """
 
@@ -20,7 +20,7 @@ class ForeignKey:
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSpec:
     name: str                     # name in the source namespace and in reports
     file: str                     # name of the raw extract
     schema: T.StructType
@@ -41,14 +41,14 @@ def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
 S, I, D = T.StringType(), T.IntegerType(), T.DateType()
 MONEY, RATE = T.DecimalType(15, 2), T.DecimalType(5, 2)
 
-BRANCHES = TableContract(
+BRANCHES = TableSpec(
     "branches", "branches",
     _schema(("branch_id", S), ("branch_name", S), ("city", S), ("state", S)),
     key="branch_id",
     lengths={"branch_id": 20, "branch_name": 100, "city": 50, "state": 50},
 )
 
-CUSTOMERS = TableContract(
+CUSTOMERS = TableSpec(
     "customers", "customers",
     _schema(("customer_id", S), ("customer_name", S), ("gender", S), ("age", I),
             ("city", S), ("branch_id", S), ("customer_since", D)),
@@ -56,7 +56,7 @@ CUSTOMERS = TableContract(
     lengths={"customer_id": 20, "customer_name": 100, "gender": 10, "city": 50, "branch_id": 20},
 )
 
-ACCOUNTS = TableContract(
+ACCOUNTS = TableSpec(
     "accounts", "accounts",
     _schema(("account_id", S), ("customer_id", S), ("account_type", S), ("branch_id", S),
             ("opening_date", D), ("status", S), ("opening_balance", MONEY)),
@@ -66,7 +66,7 @@ ACCOUNTS = TableContract(
     foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),),
 )
 
-LOANS = TableContract(
+LOANS = TableSpec(
     "loans", "loans",
     _schema(("loan_id", S), ("customer_id", S), ("loan_type", S), ("principal_amount", MONEY),
             ("interest_rate", RATE), ("tenure_months", I), ("status", S)),
@@ -76,7 +76,7 @@ LOANS = TableContract(
     foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),),
 )
 
-TRANSACTIONS = TableContract(
+TRANSACTIONS = TableSpec(
     "transactions", "bank_transactions",
     _schema(("transaction_id", S), ("account_id", S), ("transaction_date", D),
             ("transaction_type", S), ("amount", MONEY), ("channel", S), ("status", S)),
@@ -87,10 +87,10 @@ TRANSACTIONS = TableContract(
 )
 
 # Parents before children: the order tables are created, loaded and published in.
-CONTRACTS: dict[str, TableContract] = {
+TABLE_SPECS: dict[str, TableSpec] = {
     c.name: c for c in (BRANCHES, CUSTOMERS, ACCOUNTS, LOANS, TRANSACTIONS)
 }
-TABLE_NAMES = tuple(CONTRACTS)
+TABLE_NAMES = tuple(TABLE_SPECS)
 
 # Many-to-one links between the raw tables that the profiler checks:
 # (child table, child column, parent table, parent column).

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_day_of_month, is_missing
-from ..model import CITY_STATE, CONTRACTS, LINKS, TABLE_NAMES
+from ..model import CITY_STATE, TABLE_SPECS, LINKS, TABLE_NAMES
 from ..operators.profiling import (approx_distinct, approx_distinct_count, frequencies, metrics_row, multi_frequencies,
                                    ranked_preview, row_counts, schema_profile, surplus_key_count,
                                    union_all)
@@ -105,7 +105,7 @@ def column_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 COLUMN_VALUE_FREQUENCIES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count "
-    f"FROM {CONTRACTS[t].file} GROUP BY {c}"
+    f"FROM {TABLE_SPECS[t].file} GROUP BY {c}"
     for t, cols in CATEGORY_COLUMNS.items() for c in cols)
 
 
@@ -312,7 +312,7 @@ def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
 def _raw_profile_sql() -> str:
     parts = []
     for name in TABLE_NAMES:
-        c = CONTRACTS[name]
+        c = TABLE_SPECS[name]
         t = c.file
         parts.append(f"SELECT '{name}' AS table_name, 'row_count' AS metric, '' AS column_name, count(*) AS value FROM {t}")
         parts += [f"SELECT '{name}', 'missing', '{col}', count(*) FILTER (WHERE {col} IS NULL) FROM {t}"
@@ -330,7 +330,7 @@ def _raw_profile_sql() -> str:
         for child, column, parent, parent_column in LINKS:
             if child == name:
                 parts.append(f"SELECT '{name}', 'orphans', '{column}', count(*) FROM {t} ch WHERE NOT EXISTS "
-                             f"(SELECT 1 FROM {CONTRACTS[parent].file} p WHERE p.{parent_column} = ch.{column})")
+                             f"(SELECT 1 FROM {TABLE_SPECS[parent].file} p WHERE p.{parent_column} = ch.{column})")
     return " UNION ALL ".join(parts)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import CITY_STATE, CONTRACTS
+from ..model import CITY_STATE, TABLE_SPECS
 from ..operators.profiling import union_all
 from ..operators.quality import (key_violations, length_violations as length_check, mapping_violations,
                                  orphans, required_violations, violation_report as report, violations,
@@ -142,7 +142,7 @@ def foreign_key_report(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root, ["customers", "accounts", "loans", "transactions"])
     rows = []
     for name in ("accounts", "loans", "transactions"):
-        for fk in CONTRACTS[name].foreign_keys:
+        for fk in TABLE_SPECS[name].foreign_keys:
             child = tables[name].select(fk.column)
             broken = orphans(child, tables[fk.parent], fk.column, fk.parent_column)
             rows.append(broken.agg(F.count(F.lit(1)).alias("orphan_count")).select(
@@ -176,7 +176,7 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root)
     frames = []
     for name, df in tables.items():
-        key = CONTRACTS[name].key
+        key = TABLE_SPECS[name].key
         frames.append(key_violations(df.select(key), [key]).select(
             F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count"))
     return union_all(frames)
@@ -185,7 +185,7 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {c.key} AS key_value, count(*) AS row_count FROM {c.file} "
     f"GROUP BY {c.key} HAVING {c.key} IS NULL OR count(*) > 1"
-    for name, c in CONTRACTS.items())
+    for name, c in TABLE_SPECS.items())
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -193,9 +193,9 @@ def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root, ["accounts", "loans", "transactions"])
     frames = []
     for name, df in tables.items():
-        contract = CONTRACTS[name]
+        spec = TABLE_SPECS[name]
         first = df.columns[0]
-        for column in contract.required:
+        for column in spec.required:
             frames.append(required_violations(df.select(first, column), [column]).select(
                 F.lit(name).alias("table_name"), F.col(first).cast("string").alias("record_id"),
                 F.lit(column).alias("column_name")))
@@ -214,13 +214,13 @@ def length_violations(spark: SparkSession, root: str) -> DataFrame:
     """Text longer than its declared VARCHAR limit, counted in characters."""
     tables = load_tables(spark, root)
     return union_all([
-        length_check(df, name, df.columns[0], CONTRACTS[name].lengths) for name, df in tables.items()])
+        length_check(df, name, df.columns[0], TABLE_SPECS[name].lengths) for name, df in tables.items()])
 
 
 LENGTH_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST({c.columns[0]} AS VARCHAR) AS record_id, '{col}' AS column_name, "
     f"CAST(length({col}) AS INTEGER) AS value_length, {n} AS max_length FROM {c.file} WHERE length({col}) > {n}"
-    for name, c in CONTRACTS.items() for col, n in c.lengths.items())
+    for name, c in TABLE_SPECS.items() for col, n in c.lengths.items())
 
 
 def violation_report(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -233,7 +233,7 @@ def violation_report(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def _violation_report_sql(n: int = 20) -> str:
     parts = []
     for r in RULES:
-        c = CONTRACTS[r.table]
+        c = TABLE_SPECS[r.table]
         source = c.file
         if r.table == "branches":
             source = (f"(SELECT b.*, l.state AS expected_state FROM branches b LEFT JOIN "
@@ -270,14 +270,14 @@ def conflicting_versions(df: DataFrame, table_name: str, key: str) -> DataFrame:
 def conflicting_key_versions(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key values whose rows disagree (a later version of a record), for the five tables."""
     tables = load_tables(spark, root)
-    return union_all([conflicting_versions(df, name, CONTRACTS[name].key) for name, df in tables.items()])
+    return union_all([conflicting_versions(df, name, TABLE_SPECS[name].key) for name, df in tables.items()])
 
 
 CONFLICTING_KEY_VERSIONS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST({c.key} AS VARCHAR) AS key_value, count(*) AS row_count, "
     f"count(DISTINCT ({', '.join(c.columns)})) AS version_count FROM {c.file} GROUP BY {c.key} "
     f"HAVING count(DISTINCT ({', '.join(c.columns)})) > 1"
-    for name, c in CONTRACTS.items())
+    for name, c in TABLE_SPECS.items())
 
 
 def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +289,7 @@ def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root)
     frames = []
     for name, df in tables.items():
-        key = CONTRACTS[name].key
+        key = TABLE_SPECS[name].key
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         frames.append(per_key.agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys"))
                       .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
@@ -304,4 +304,4 @@ DUPLICATE_KEY_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{c.key}' AS key_column, count(*) AS row_count, "
     f"count(DISTINCT coalesce({c.key}, chr(0))) AS distinct_keys, "
     f"count(*) - count(DISTINCT coalesce({c.key}, chr(0))) AS surplus_keys FROM {c.file}"
-    for name, c in CONTRACTS.items())
+    for name, c in TABLE_SPECS.items())

@@ -1,6 +1,6 @@
 """The source namespace in the session catalog.
 
-Tables are created from the declared contracts (ids and text as string,
+Tables are created from the declared specs (ids and text as string,
 counts as int, dates as date, money as decimal) and loaded by replacing
 their rows.  Keys are not enforced by Parquet tables, so every input row,
 repeats and rule breaks included, is stored; the checks live in the quality
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import CONTRACTS, TABLE_NAMES
+from ..model import TABLE_SPECS, TABLE_NAMES
 from ..operators.profiling import union_all
 
 
@@ -20,9 +20,9 @@ def create_source_tables(spark: SparkSession, namespace: str = "source", locatio
     """Create the namespace and the five typed tables, skipping any that exist."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
-    for contract in CONTRACTS.values():
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contract.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{contract.name}` ({columns}) USING parquet")
+    for spec in TABLE_SPECS.values():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{spec.name}` ({columns}) USING parquet")
 
 
 def load_source_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str = "source") -> DataFrame:
@@ -32,9 +32,9 @@ def load_source_tables(spark: SparkSession, tables: dict[str, DataFrame], namesp
     contents.  Returns (table_name, row_count) as read back from the tables.
     """
     for name in TABLE_NAMES:
-        contract = CONTRACTS[name]
+        spec = TABLE_SPECS[name]
         df = tables[name]
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.schema.fields])
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         typed.write.insertInto(f"`{namespace}`.`{name}`", overwrite=True)
     return stored_row_counts(spark, namespace, list(TABLE_NAMES))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..model import CONTRACTS, TABLE_NAMES
+from ..model import TABLE_SPECS, TABLE_NAMES
 
 
 def table_path(root: str, file: str, fmt: str = "parquet") -> str:
@@ -19,7 +19,7 @@ def table_path(root: str, file: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table by its model name ('transactions' reads bank_transactions)."""
-    file = CONTRACTS[name].file if name in CONTRACTS else name
+    file = TABLE_SPECS[name].file if name in TABLE_SPECS else name
     return spark.read.parquet(table_path(root, file))
 
 
@@ -34,9 +34,9 @@ def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
     Columns are selected by name and cast to the declared type, so an extract
     with extra or reordered columns still yields the declared shape.
     """
-    contract = CONTRACTS[name]
+    spec = TABLE_SPECS[name]
     df = read_table(spark, root, name)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in contract.schema.fields])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

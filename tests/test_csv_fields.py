@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import csv_fields
-import reference_impl as ref
+import plain_rules as ref
 
 # Lines over a small alphabet rich in separators and quotes; quotes are kept balanced.
 PIECES = st.lists(st.sampled_from(["a", "b", "1", ",", " ", '"', "é", "-"]), max_size=25).map("".join)

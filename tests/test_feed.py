@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import feed
 from ledgerlens.sources.feed import file_audit, infer_csv_types, parse_feed_lines
 from oracle import norm, same_rows
-import reference_impl as ref
+import plain_rules as ref
 
 HEADER = "transaction_id,account_id,transaction_date,transaction_type,amount,channel,status"
 

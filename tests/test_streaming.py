@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.streaming import jobs, messages as m
-import reference_impl as ref
+import plain_rules as ref
 
 
 def reference(root):
