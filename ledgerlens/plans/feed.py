@@ -186,3 +186,39 @@ SELECT file_name, count(*) AS line_count,
          AS malformed_lines
 FROM l GROUP BY file_name
 """
+
+
+# --------------------------------------------------------------------------- reconciliation
+
+
+def reconcile(bronze: DataFrame, classified: DataFrame, silver_ids: DataFrame) -> DataFrame:
+    """Per business date: files, data lines, accepted, rejected and dropped rows, and overlap with silver.
+
+    ``already_in_silver`` counts accepted feed rows whose id the silver
+    transactions already hold, i.e. rows the merge will replace rather than add.
+    """
+    lines = bronze.groupBy("batch_id").agg(F.count_distinct("source_file").alias("files"),
+                                           F.count(F.lit(1)).alias("data_lines"))
+    known = silver_ids.select(F.col("transaction_id").alias("__sid")).distinct().withColumn("__in", F.lit(True))
+    flagged = classified.join(known, classified["transaction_id"] == known["__sid"], "left")
+    outcomes = flagged.groupBy("batch_id").agg(
+        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+        F.count_if((F.col("outcome") == "accepted") & F.coalesce(F.col("__in"), F.lit(False)))
+        .alias("already_in_silver"))
+    out = lines.join(outcomes, "batch_id", "left")
+    zero = F.lit(0)
+    return out.select(
+        F.to_date("batch_id", "yyyyMMdd").alias("business_date"), "files", "data_lines",
+        F.coalesce("accepted", zero).cast("bigint").alias("accepted"),
+        F.coalesce("rejected", zero).cast("bigint").alias("rejected"),
+        (F.col("data_lines") - F.coalesce("accepted", zero) - F.coalesce("rejected", zero))
+        .cast("bigint").alias("dropped"),
+        F.coalesce("already_in_silver", zero).cast("bigint").alias("already_in_silver"))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reconciliation of the landed feed against what silver accepted and already holds."""
+    bronze = parse_feed_lines(read_table(spark, root, FEED_LINES))
+    classified = classify_feed(conform(bronze), read_table(spark, root, "accounts"))
+    return reconcile(bronze, classified, accepted_transactions(spark, root))

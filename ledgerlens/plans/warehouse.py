@@ -505,3 +505,37 @@ SELECT account_id, date_trunc('month', transaction_date)::DATE AS month,
        CAST(sum(day_transactions) AS BIGINT) AS month_transactions,
        arg_max(closing_balance, transaction_date) AS closing_balance
 FROM daily GROUP BY 1, 2""")
+
+
+# --------------------------------------------------------------------------- channel mix
+
+
+def channel_mix_of(enriched: DataFrame) -> DataFrame:
+    """Per branch, month and channel: transactions, amount and share of the branch-month amount.
+
+    Amounts are summed per (branch, month, channel) first; the share window
+    then runs over those few rows per branch-month.
+    """
+    per = enriched.groupBy(F.col("account_branch_id").alias("branch_id"),
+                           first_day_of_month(F.col("transaction_date")).alias("month"), "channel").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").cast(BALANCE).alias("total_amount"))
+    month_total = F.sum("total_amount").over(Window.partitionBy("branch_id", "month"))
+    return per.withColumn(
+        "amount_share",
+        F.when(month_total != 0, F.col("total_amount").cast("double") / month_total.cast("double")))
+
+
+def channel_mix_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return channel_mix_of(enriched_transactions(spark, root))
+
+
+CHANNEL_MIX_BY_BRANCH_SQL = _with_base("""
+, per AS (
+  SELECT account_branch_id AS branch_id, date_trunc('month', transaction_date)::DATE AS month, channel,
+         count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount
+  FROM enriched GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN sum(total_amount) OVER (PARTITION BY branch_id, month) <> 0
+               THEN CAST(total_amount AS DOUBLE) / CAST(sum(total_amount) OVER (PARTITION BY branch_id, month) AS DOUBLE)
+          END AS amount_share
+FROM per""")

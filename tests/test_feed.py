@@ -195,3 +195,22 @@ def test_feed_silver_matches_reference(spark, request, name):
             if d is not None and d < dt.date(int(b[:4]), int(b[4:6]), int(b[6:]))]
     ok, msg = same_rows(normalized(late), normalized(want))
     assert ok, msg
+
+
+def test_feed_reconciliation_adds_up(spark, odd):
+    rows = {r["business_date"]: r for r in feed.feed_reconciliation(spark, odd).collect()}
+    lines = lines_of(f"{odd}/txn_feed_lines.parquet")
+    bronze = ref.bronze(lines)
+    per_day = {}
+    for r in bronze:
+        per_day.setdefault(r[9], set()).add(r[7])
+    assert {d.strftime("%Y%m%d") for d in rows} == set(per_day)
+    accounts = {r["account_id"] for r in pq.read_table(f"{odd}/accounts.parquet").to_pylist()}
+    silver = reference_feed_silver(lines, accounts)
+    for day, r in rows.items():
+        key = day.strftime("%Y%m%d")
+        assert r["files"] == len(per_day[key])
+        assert r["data_lines"] == sum(1 for b in bronze if b[9] == key)
+        assert r["accepted"] + r["rejected"] + r["dropped"] == r["data_lines"]
+    assert sum(r["accepted"] for r in rows.values()) == sum(1 for s in silver if s[9] == "accepted")
+    assert sum(r["rejected"] for r in rows.values()) == sum(1 for s in silver if s[9] == "rejected")

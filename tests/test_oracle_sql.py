@@ -75,6 +75,7 @@ CASES = {
     "account_month_end_balance": (wh.account_month_end_balance, wh.ACCOUNT_MONTH_END_BALANCE_SQL, False),
     "conflicting_key_versions": (qual.conflicting_key_versions, qual.CONFLICTING_KEY_VERSIONS_SQL, False),
     "duplicate_key_counts": (qual.duplicate_key_counts, qual.DUPLICATE_KEY_COUNTS_SQL, False),
+    "channel_mix_by_branch": (wh.channel_mix_by_branch, wh.CHANNEL_MIX_BY_BRANCH_SQL, False),
 }
 
 
