@@ -32,6 +32,7 @@ def write_bronze(bronze: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bronze table back with its fixed schema."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
@@ -64,10 +65,12 @@ def conform(bronze: DataFrame) -> DataFrame:
 
 
 def conformed_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines of ``root`` parsed to bronze rows and typed, computed lazily."""
     return conform(parse_feed_lines(read_table(spark, root, FEED_LINES)))
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze feed rows cast to the declared types, with the columns whose text did not fit."""
     return conformed_feed(spark, root)
 
 
@@ -75,6 +78,7 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per landed feed file: line counts, header layout, BOM, line endings, malformed lines."""
     return file_audit(read_table(spark, root, FEED_LINES))
 
 
@@ -88,6 +92,7 @@ def late_rows(conformed: DataFrame) -> DataFrame:
 
 
 def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows dated before the business date of the file that brought them."""
     return late_rows(conformed_feed(spark, root))
 
 
@@ -112,6 +117,7 @@ def classify_feed(conformed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def classified_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and rejected feed rows of ``root`` (with batch_id), computed lazily."""
     return classify_feed(conformed_feed(spark, root), read_table(spark, root, "accounts"))
 
 

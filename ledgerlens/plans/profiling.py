@@ -34,6 +34,7 @@ def branches_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per gender value; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "customers"), "gender")
 
 
@@ -43,30 +44,37 @@ def customers_by_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accounts_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per account type; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "accounts"), "account_type")
 
 
 def accounts_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per status; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "accounts"), "status")
 
 
 def loans_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per loan type; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "loans"), "loan_type")
 
 
 def loans_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per status; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "loans"), "status")
 
 
 def transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per transaction type; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "transactions"), "transaction_type")
 
 
 def transactions_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per channel; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "transactions"), "channel")
 
 
 def transactions_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per status; NULL is its own group, values compare exactly."""
     return frequencies(read_table(spark, root, "transactions"), "status")
 
 
@@ -174,15 +182,18 @@ SELECT min(transaction_date) AS min_date, max(transaction_date) AS max_date,
 
 
 def balance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Eight statistics of account opening balance, with exact quartiles."""
     return numeric_summary(read_table(spark, root, "accounts"), ["opening_balance"])
 
 
 def loan_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Eight statistics of loan principal, interest rate and tenure, one row each."""
     return numeric_summary(read_table(spark, root, "loans"),
                            ["principal_amount", "interest_rate", "tenure_months"])
 
 
 def amount_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Eight statistics of transaction amount, with exact quartiles."""
     return numeric_summary(read_table(spark, root, "transactions"), ["amount"])
 
 

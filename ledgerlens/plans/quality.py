@@ -31,10 +31,12 @@ def invalid_customer_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negative_opening_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts opened with a negative balance; zero is valid, NULL passes."""
     return _rule_job(spark, root, "negative_opening_balance")
 
 
 def invalid_loan_principal(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose principal is zero or negative; NULL passes."""
     return _rule_job(spark, root, "invalid_loan_principal")
 
 
@@ -44,10 +46,12 @@ def invalid_interest_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_loan_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose tenure in months is zero or negative; NULL passes."""
     return _rule_job(spark, root, "invalid_loan_tenure")
 
 
 def invalid_transaction_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose amount is zero or negative; NULL passes."""
     return _rule_job(spark, root, "invalid_transaction_amount")
 
 
@@ -102,26 +106,31 @@ BRANCHES_IN_MAHARASHTRA_SQL = "SELECT * FROM branches WHERE state = 'Maharashtra
 
 
 def transactions_without_account(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose account id is NULL or matches no account exactly."""
     t = load_tables(spark, root, ["transactions", "accounts"])
     return orphans(t["transactions"], t["accounts"], "account_id")
 
 
 def accounts_without_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose customer id is NULL or matches no customer exactly."""
     t = load_tables(spark, root, ["accounts", "customers"])
     return orphans(t["accounts"], t["customers"], "customer_id")
 
 
 def accounts_without_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose branch id is NULL or matches no branch exactly."""
     t = load_tables(spark, root, ["accounts", "branches"])
     return orphans(t["accounts"], t["branches"], "branch_id")
 
 
 def customers_without_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose branch id is NULL or matches no branch exactly."""
     t = load_tables(spark, root, ["customers", "branches"])
     return orphans(t["customers"], t["branches"], "branch_id")
 
 
 def loans_without_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose customer id is NULL or matches no customer exactly."""
     t = load_tables(spark, root, ["loans", "customers"])
     return orphans(t["loans"], t["customers"], "customer_id")
 

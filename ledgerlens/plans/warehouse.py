@@ -24,15 +24,18 @@ from .layers import accepted_transactions
 
 
 def build_dim_branch(branches: DataFrame) -> DataFrame:
+    """One branch per id, the smallest by (name, city, state), NULLs first."""
     return keep_first(branches, ["branch_id"], ["branch_name", "city", "state"])
 
 
 def build_dim_customer(customers: DataFrame) -> DataFrame:
+    """One customer per id, the smallest by the other columns, NULLs first."""
     return keep_first(customers, ["customer_id"],
                       ["customer_name", "gender", "age", "city", "branch_id", "customer_since"])
 
 
 def build_dim_account(accounts: DataFrame) -> DataFrame:
+    """One account per id, the smallest by the other columns, NULLs first."""
     return keep_first(accounts, ["account_id"],
                       ["customer_id", "account_type", "branch_id", "opening_date", "status", "opening_balance"])
 
@@ -55,18 +58,22 @@ def build_dim_date(transactions: DataFrame) -> DataFrame:
 
 
 def dim_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state branch dimension."""
     return build_dim_branch(read_table(spark, root, "branches"))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state customer dimension."""
     return build_dim_customer(read_table(spark, root, "customers"))
 
 
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state account dimension."""
     return build_dim_account(read_table(spark, root, "accounts"))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension covering every day between the first and last transaction date."""
     return build_dim_date(read_table(spark, root, "transactions"))
 
 
@@ -103,6 +110,7 @@ def build_fact_loans(loans: DataFrame, customers_dim: DataFrame) -> DataFrame:
 
 
 def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame) -> DataFrame:
+    """Accepted transactions with date key and the account's customer and branch."""
     acc = accounts_dim.select(F.col("account_id").alias("__aid"), F.col("customer_id"), F.col("branch_id"))
     joined = accepted.join(acc, accepted["account_id"] == acc["__aid"], "left")
     return joined.select("transaction_id", date_key(F.col("transaction_date")).alias("date_key"), "account_id",
@@ -110,10 +118,12 @@ def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame) -> Dat
 
 
 def fact_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loan fact: one row per loan id with the customer's branch."""
     return build_fact_loans(read_table(spark, root, "loans"), dim_customer(spark, root))
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction fact: one row per accepted silver transaction with its dimension keys."""
     return build_fact_transactions(accepted_transactions(spark, root), dim_account(spark, root))
 
 
@@ -141,6 +151,7 @@ def enrich(accepted: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted silver transactions with account, customer and account-branch attributes."""
     profile = account_profile(dim_account(spark, root), dim_customer(spark, root), dim_branch(spark, root))
     return enrich(accepted_transactions(spark, root), profile)
 
@@ -176,6 +187,7 @@ def monthly_growth(gold: DataFrame) -> DataFrame:
 
 
 def branch_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch-month total with the previous calendar month's total and the change."""
     return monthly_growth(branch_monthly(enriched_transactions(spark, root)))
 
 
@@ -193,6 +205,7 @@ def running_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted transaction: its signed amount and the account's balance after it."""
     return running_balance_of(accepted_transactions(spark, root), dim_account(spark, root))
 
 
@@ -207,6 +220,7 @@ def daily_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed_a
 
 
 def account_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day with transactions: the day's row count and closing balance."""
     return daily_balance_of(accepted_transactions(spark, root), dim_account(spark, root))
 
 
@@ -229,6 +243,7 @@ def top_customers_of(enriched: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top ``n`` customers of each branch by total transaction amount."""
     return top_customers_of(enriched_transactions(spark, root), n)
 
 
@@ -317,6 +332,7 @@ def loan_portfolio(fact: DataFrame) -> DataFrame:
 
 
 def loan_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Loan counts, principal and mean rate per type and status, per type, and in total."""
     return loan_portfolio(fact_loans(spark, root))
 
 
@@ -351,6 +367,7 @@ def suspected_duplicates_of(transactions: DataFrame) -> DataFrame:
 
 
 def suspected_duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of distinct transaction ids sharing account, date, type, amount and channel."""
     return suspected_duplicates_of(read_table(spark, root, "transactions"))
 
 
@@ -527,6 +544,7 @@ def channel_mix_of(enriched: DataFrame) -> DataFrame:
 
 
 def channel_mix_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch, month and channel: transactions, amount and share of the branch-month amount."""
     return channel_mix_of(enriched_transactions(spark, root))
 
 
