@@ -81,7 +81,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def surplus_key_count(df: DataFrame, keys: list[str]) -> Column:
-    """Rows minus distinct keys; a NULL key counts as one value (struct keeps it)."""
+    """Rows minus distinct keys; a NULL key counts as one value (struct keeps it).
+
+    A distinct count shuffles every key; inside an aggregate with many other
+    measures it also carries their partial counters per key, so wide profiles
+    count keys in a separate key-only aggregate instead.
+    """
     return F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
 
 
