@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .profiling import union_all
+from .skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -58,15 +59,17 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.join(pk, child[key] == pk["__parent_key"], "left_anti")
 
 
-def link_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+def link_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str,
+              hot: list | None = None) -> DataFrame:
     """Add boolean ``flag``: the key equals some parent key exactly.
 
-    One left join against the distinct parent keys; adaptive execution splits
-    a hot child key across tasks.
+    One left join against the distinct parent keys.  That key set comes out
+    of an aggregate already partitioned by the key, so a hot child key is
+    split explicitly: pass its value in ``hot`` (see ``skew.hot_keys``).
     """
     keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct() \
         .withColumn(flag, F.lit(True))
-    return df.join(keys, df[key] == keys["__pk"], "left").drop("__pk") \
+    return salted_join(df, keys, key, "__pk", "left", hot).drop("__pk") \
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

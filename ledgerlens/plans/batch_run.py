@@ -20,6 +20,7 @@ from ..model import TABLE_NAMES, TRANSACTION_COLUMNS
 from ..session import work_dir
 from ..sources.feed import BRONZE_SCHEMA, parse_feed_lines
 from ..sources.tables import read_table
+from ..operators.skew import hot_keys
 from . import warehouse as wh
 from .feed import classify_feed, conform, merge_batches
 from .layers import classify_transactions
@@ -52,6 +53,11 @@ def _accepted(spark: SparkSession, lake: str, table: str) -> DataFrame:
     return _read(spark, lake, "silver", table).where(F.col("outcome") == "accepted")
 
 
+def _hot(spark: SparkSession, lake: str) -> list:
+    """Hot account ids of the bronze transactions, split across tasks in account joins."""
+    return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id")
+
+
 def _raw_copy(name: str):
     return lambda spark, root, lake: read_table(spark, root, name)
 
@@ -63,11 +69,12 @@ STEPS: list[Step] = [
          ("batch_id",), dynamic=True),
     Step("silver", "transactions",
          lambda spark, root, lake: classify_transactions(_read(spark, lake, "bronze", "transactions"),
-                                                         _read(spark, lake, "bronze", "accounts")),
+                                                         _read(spark, lake, "bronze", "accounts"),
+                                                         _hot(spark, lake)),
          ("outcome",)),
     Step("silver", "feed_transactions",
          lambda spark, root, lake: classify_feed(conform(_read(spark, lake, "bronze", "feed_transactions")),
-                                                 _read(spark, lake, "bronze", "accounts")),
+                                                 _read(spark, lake, "bronze", "accounts"), _hot(spark, lake)),
          ("outcome",)),
     Step("silver", "dim_branch", lambda spark, root, lake: wh.build_dim_branch(_read(spark, lake, "bronze", "branches"))),
     Step("silver", "dim_customer",
@@ -86,7 +93,8 @@ STEPS: list[Step] = [
              _accepted(spark, lake, "transactions").select(*TRANSACTION_COLUMNS),
              wh.account_profile(_read(spark, lake, "silver", "dim_account"),
                                 _read(spark, lake, "silver", "dim_customer"),
-                                _read(spark, lake, "silver", "dim_branch")))),
+                                _read(spark, lake, "silver", "dim_branch")),
+             _hot(spark, lake))),
          ("month",)),
     Step("gold", "loan_portfolio",
          lambda spark, root, lake: wh.loan_portfolio(_read(spark, lake, "silver", "fact_loans"))),

@@ -18,7 +18,7 @@ from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
 from ..session import work_dir
 from ..sources.feed import BRONZE_COLUMNS, BRONZE_SCHEMA, file_audit, infer_csv_types, parse_feed_lines
 from ..sources.tables import read_table
-from .layers import accepted_transactions, classify, write_by_outcome
+from .layers import accepted_transactions, classify, hot_accounts, write_by_outcome
 
 FEED_LINES = "txn_feed_lines"
 
@@ -101,7 +101,7 @@ def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 FEED_SILVER_COLUMNS = ["source_file", "line_no"] + TRANSACTION_COLUMNS + ["outcome", "reasons"]
 
 
-def classify_feed(conformed: DataFrame, accounts: DataFrame) -> DataFrame:
+def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
     """Accepted and rejected feed rows with reasons; later copies of an id are dropped."""
     checked = conformed.withColumn("reasons", flags(
         ("type_failure", F.size("failed_columns") > 0),
@@ -112,18 +112,18 @@ def classify_feed(conformed: DataFrame, accounts: DataFrame) -> DataFrame:
         ("null_date", F.col("transaction_date").isNull()),
     )).drop("failed_columns")
     return classify(checked, "transaction_id", ["batch_id", "source_file", "line_no"], accounts,
-                    FEED_SILVER_COLUMNS[:-2] + ["batch_id"]) \
+                    FEED_SILVER_COLUMNS[:-2] + ["batch_id"], hot) \
         .select(*FEED_SILVER_COLUMNS, "batch_id")
 
 
-def classified_feed(spark: SparkSession, root: str) -> DataFrame:
+def classified_feed(spark: SparkSession, root: str, hot: list | None = None) -> DataFrame:
     """Accepted and rejected feed rows of ``root`` (with batch_id), computed lazily."""
-    return classify_feed(conformed_feed(spark, root), read_table(spark, root, "accounts"))
+    return classify_feed(conformed_feed(spark, root), read_table(spark, root, "accounts"), hot)
 
 
 def feed_silver(spark: SparkSession, root: str) -> DataFrame:
     """Validate and deduplicate feed rows; write silver and quarantine by outcome; return both."""
-    written = write_by_outcome(classified_feed(spark, root),
+    written = write_by_outcome(classified_feed(spark, root, hot_accounts(spark, root)),
                                f"{work_dir(spark, 'feed_silver')}/feed_transactions")
     return written.select(*FEED_SILVER_COLUMNS)
 
@@ -162,8 +162,9 @@ def merge_batches(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Silver transactions after merging every day's accepted feed rows, in business-date order."""
-    target = accepted_transactions(spark, root)
-    updates = classified_feed(spark, root).where(F.col("outcome") == "accepted")
+    hot = hot_accounts(spark, root)
+    target = accepted_transactions(spark, root, hot)
+    updates = classified_feed(spark, root, hot).where(F.col("outcome") == "accepted")
     return merge_batches(target, updates)
 
 
@@ -226,5 +227,6 @@ def reconcile(bronze: DataFrame, classified: DataFrame, silver_ids: DataFrame) -
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Daily reconciliation of the landed feed against what silver accepted and already holds."""
     bronze = parse_feed_lines(read_table(spark, root, FEED_LINES))
-    classified = classify_feed(conform(bronze), read_table(spark, root, "accounts"))
-    return reconcile(bronze, classified, accepted_transactions(spark, root))
+    hot = hot_accounts(spark, root)
+    classified = classify_feed(conform(bronze), read_table(spark, root, "accounts"), hot)
+    return reconcile(bronze, classified, accepted_transactions(spark, root, hot))

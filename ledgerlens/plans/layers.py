@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
 from ..operators.quality import link_flag
+from ..operators.skew import hot_keys
 from ..session import work_dir
 from ..sources.tables import read_table
 
+def hot_accounts(spark: SparkSession, root: str, share: float = 0.01) -> list:
+    """Accounts holding more than ``share`` of all transactions (at most ``1 / share`` ids).
+
+    Reads only the account column of the transaction table.
+    """
+    return hot_keys(read_table(spark, root, "transactions").select("account_id"), "account_id", share)
+
+
 def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame,
-             columns: list[str]) -> DataFrame:
+             columns: list[str], hot: list | None = None) -> DataFrame:
     """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
     One pass over the input: valid rows collapse to one per ``key`` (the
@@ -28,7 +37,8 @@ def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame
     are all kept.  Every expression is deterministic, so Spark can reuse the
     result's shuffle when a plan reads it twice.  Then one left join against
     the distinct account ids flags orphans.  ``columns`` are the output
-    columns before outcome and reasons.
+    columns before outcome and reasons; ``hot`` lists account ids to split
+    in the account join.
     """
     valid = F.size("reasons") == 0
     rest = [c for c in checked.columns if c != key and c not in order]
@@ -39,7 +49,7 @@ def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame
         key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
         F.explode(F.array_repeat(F.lit(True), F.when(F.col("__copy").isNull(), F.lit(1))
                                  .otherwise(F.col("__n")).cast("int"))).alias("__one"))
-    linked = link_flag(kept, "account_id", accounts, "account_id", "__known")
+    linked = link_flag(kept, "account_id", accounts, "account_id", "__known", hot)
     is_valid = F.size("reasons") == 0
     return linked.select(
         *columns,
@@ -48,7 +58,7 @@ def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame
         .alias("reasons"))
 
 
-def classify_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def classify_transactions(transactions: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
     """The seven transaction columns plus ``outcome`` ('accepted'/'rejected') and sorted ``reasons``."""
     tx = transactions.select(*TRANSACTION_COLUMNS)
     checked = tx.withColumn("reasons", flags(
@@ -59,13 +69,13 @@ def classify_transactions(transactions: DataFrame, accounts: DataFrame) -> DataF
         ("null_date", F.col("transaction_date").isNull()),
     ))
     order = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    return classify(checked, "transaction_id", order, accounts, TRANSACTION_COLUMNS)
+    return classify(checked, "transaction_id", order, accounts, TRANSACTION_COLUMNS, hot)
 
 
-def accepted_transactions(spark: SparkSession, root: str) -> DataFrame:
+def accepted_transactions(spark: SparkSession, root: str, hot: list | None = None) -> DataFrame:
     """Accepted silver transactions, computed lazily from the raw tables."""
     classified = classify_transactions(read_table(spark, root, "transactions"),
-                                       read_table(spark, root, "accounts"))
+                                       read_table(spark, root, "accounts"), hot)
     return classified.where(F.col("outcome") == "accepted").select(*TRANSACTION_COLUMNS)
 
 
@@ -83,7 +93,7 @@ def write_by_outcome(df: DataFrame, path: str) -> DataFrame:
 def silver_clean(spark: SparkSession, root: str) -> DataFrame:
     """Validate and deduplicate transactions; write silver and quarantine; return both."""
     classified = classify_transactions(read_table(spark, root, "transactions"),
-                                       read_table(spark, root, "accounts"))
+                                       read_table(spark, root, "accounts"), hot_accounts(spark, root))
     return write_by_outcome(classified, f"{work_dir(spark, 'silver_clean')}/transactions")
 
 

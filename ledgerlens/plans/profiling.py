@@ -15,7 +15,7 @@ from ..model import CITY_STATE, TABLE_SPECS, LINKS, TABLE_NAMES
 from ..operators.profiling import (approx_distinct, approx_distinct_count, frequencies, metrics_row, multi_frequencies,
                                    ranked_preview, row_counts, schema_profile,
                                    union_all)
-from ..operators.quality import link_flag
+from ..operators.quality import orphans
 from ..operators.summary import approx_percentiles, numeric_summary
 from ..sources.tables import load_tables, read_table
 from .rules import RULES, rule_frame
@@ -297,12 +297,12 @@ ORDER BY account_rank LIMIT 20
 def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
     """All profile measures of the five tables as one (table_name, metric, column_name, value) table.
 
-    Per table: its links are flagged by left joins against the distinct
-    parent keys, then one fused aggregate computes the row count, every
-    column's missing count, the rule counts and the broken-link counts (a
-    hash aggregate merged into one row).  Surplus keys come from a separate
-    two-level count over the key column alone: a distinct count fused into
-    the wide aggregate would shuffle every key with all the other counters.
+    Per table, one fused aggregate computes the row count, every column's
+    missing count and the rule counts (a hash aggregate merged into one
+    row).  Surplus keys come from a separate two-level count over the key
+    column alone: a distinct count fused into the wide aggregate would
+    shuffle every key with all the other counters.  Broken links are anti
+    joins over the key columns alone.
     """
     tables = load_tables(spark, root)
     frames = []
@@ -313,16 +313,19 @@ def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
         metrics = [("row_count", "", F.count(F.lit(1)))]
         metrics += [("missing", c, F.count_if(is_missing(df, c))) for c in df.columns]
         metrics += [("rule", r.column, F.count_if(r.condition())) for r in RULES if r.table == name]
-        for i, (child, column, parent, parent_column) in enumerate(LINKS):
-            if child == name:
-                source = link_flag(source, column, tables[parent], parent_column, f"__linked{i}")
-                metrics.append(("orphans", column, F.count_if(~F.col(f"__linked{i}"))))
         frames.append(metrics_row(source, name, metrics))
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         frames.append(per_key.agg((F.coalesce(F.sum("__n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint")
                                   .alias("value"))
                       .select(F.lit(name).alias("table_name"), F.lit("surplus_keys").alias("metric"),
                               F.lit(key).alias("column_name"), "value"))
+    for child, column, parent, parent_column in LINKS:
+        # Anti join of the key columns alone: both sides arrive through fresh
+        # shuffles, so adaptive execution can split a hot child key.
+        broken = orphans(tables[child].select(column), tables[parent], column, parent_column)
+        frames.append(broken.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(
+            F.lit(child).alias("table_name"), F.lit("orphans").alias("metric"),
+            F.lit(column).alias("column_name"), "value"))
     return union_all(frames)
 
 

@@ -18,7 +18,8 @@ from ..operators.running import BALANCE, daily_totals, running_total
 from ..session import work_dir
 from ..sources.sql import run_sql
 from ..sources.tables import read_table
-from .layers import accepted_transactions
+from ..operators.skew import salted_join
+from .layers import accepted_transactions, hot_accounts
 
 # --------------------------------------------------------------------------- dimensions
 
@@ -109,10 +110,10 @@ def build_fact_loans(loans: DataFrame, customers_dim: DataFrame) -> DataFrame:
     return kept.join(cust, kept["customer_id"] == cust["__cid"], "left").drop("__cid")
 
 
-def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame) -> DataFrame:
-    """Accepted transactions with date key and the account's customer and branch."""
+def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame, hot: list | None = None) -> DataFrame:
+    """Accepted transactions with date key and the account's customer and branch (``hot`` accounts split)."""
     acc = accounts_dim.select(F.col("account_id").alias("__aid"), F.col("customer_id"), F.col("branch_id"))
-    joined = accepted.join(acc, accepted["account_id"] == acc["__aid"], "left")
+    joined = salted_join(accepted, acc, "account_id", "__aid", "left", hot)
     return joined.select("transaction_id", date_key(F.col("transaction_date")).alias("date_key"), "account_id",
                          "customer_id", "branch_id", "transaction_type", "channel", "status", "amount")
 
@@ -124,7 +125,8 @@ def fact_loans(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction fact: one row per accepted silver transaction with its dimension keys."""
-    return build_fact_transactions(accepted_transactions(spark, root), dim_account(spark, root))
+    hot = hot_accounts(spark, root)
+    return build_fact_transactions(accepted_transactions(spark, root, hot), dim_account(spark, root), hot)
 
 
 # --------------------------------------------------------------------------- enrichment and gold
@@ -142,18 +144,22 @@ def account_profile(accounts_dim: DataFrame, customers_dim: DataFrame, branches_
             .join(br, F.col("account_branch_id") == br["__bid"], "left").drop("__bid"))
 
 
-def enrich(accepted: DataFrame, profile: DataFrame) -> DataFrame:
-    """Accepted transactions plus account, customer and account-branch attributes (one join)."""
+def enrich(accepted: DataFrame, profile: DataFrame, hot: list | None = None) -> DataFrame:
+    """Accepted transactions plus account, customer and account-branch attributes (one join).
+
+    ``hot`` account ids are split across tasks (see ``operators.skew``).
+    """
     prof = profile.withColumnRenamed("account_id", "__aid")
-    return accepted.join(prof, accepted["account_id"] == prof["__aid"], "left").select(
+    return salted_join(accepted, prof, "account_id", "__aid", "left", hot).select(
         *TRANSACTION_COLUMNS, "customer_id", "account_type", "account_status", "account_branch_id",
         "customer_name", "customer_city", "branch_city", "branch_state")
 
 
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted silver transactions with account, customer and account-branch attributes."""
+    hot = hot_accounts(spark, root)
     profile = account_profile(dim_account(spark, root), dim_customer(spark, root), dim_branch(spark, root))
-    return enrich(accepted_transactions(spark, root), profile)
+    return enrich(accepted_transactions(spark, root, hot), profile, hot)
 
 
 def branch_monthly(enriched: DataFrame) -> DataFrame:
@@ -206,7 +212,7 @@ def running_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted transaction: its signed amount and the account's balance after it."""
-    return running_balance_of(accepted_transactions(spark, root), dim_account(spark, root))
+    return running_balance_of(accepted_transactions(spark, root, hot_accounts(spark, root)), dim_account(spark, root))
 
 
 def daily_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed_amount) -> DataFrame:
@@ -221,7 +227,7 @@ def daily_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed_a
 
 def account_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per account and day with transactions: the day's row count and closing balance."""
-    return daily_balance_of(accepted_transactions(spark, root), dim_account(spark, root))
+    return daily_balance_of(accepted_transactions(spark, root, hot_accounts(spark, root)), dim_account(spark, root))
 
 
 # --------------------------------------------------------------------------- rankings and portfolios
@@ -302,7 +308,7 @@ def branch_portfolio(spark: SparkSession, root: str) -> DataFrame:
     account_counts = accounts.groupBy(F.col("branch_id").alias("__b")).agg(F.count(F.lit(1)).alias("account_count"))
     loans = fact_loans(spark, root).groupBy(F.col("customer_branch_id").alias("__b")).agg(
         F.count(F.lit(1)).alias("loan_count"))
-    per_account = accepted_transactions(spark, root).groupBy(F.col("account_id").alias("__aid")).agg(
+    per_account = accepted_transactions(spark, root, hot_accounts(spark, root)).groupBy(F.col("account_id").alias("__aid")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     tx = per_account.join(accounts.select("account_id", "branch_id"),
                           per_account["__aid"] == F.col("account_id")) \

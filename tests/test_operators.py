@@ -113,3 +113,21 @@ def test_running_total_matches_plain_window(spark):
     for account, day, tid, amount in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         balance[account] = balance.get(account, start.get(account, Decimal(0))) + amount
         assert got[tid] == balance[account], tid
+
+
+def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
+    from ledgerlens.operators.skew import hot_keys, salted_join
+    # Made-up rows: one account holds a third of them.
+    big = spark.range(0, 9000, 1, 6).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("A%03d", F.col("id") % 50))
+        .alias("account_id"))
+    small = spark.createDataFrame([("HOT", "x")] + [(f"A{i:03d}", "y") for i in range(40)], "aid string, tag string")
+    hot = hot_keys(big, "account_id", share=0.1)
+    assert hot == ["HOT"]
+    for how in ("left", "inner", "left_anti"):
+        plain = sorted(map(tuple, big.join(small, big["account_id"] == small["aid"], how).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(big, small, "account_id", "aid", how, hot, salts=6).collect()), key=str)
+        assert salted == plain, how
+    spread = salted_join(big, small, "account_id", "aid", "left", hot, salts=6) \
+        .where("account_id = 'HOT'").select(F.pmod(F.xxhash64("id", "account_id"), F.lit(6)).alias("s")).distinct()
+    assert spread.count() == 6

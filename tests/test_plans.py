@@ -34,6 +34,13 @@ def test_state_filter_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,Maharashtra)]" in text
 
 
-def test_raw_profile_scans_each_table_once_for_its_measures(spark, sf001):
+def test_raw_profile_reads_each_table_in_full_once(spark, sf001):
+    """Wide measures share one scan per table; key and link checks read a single column."""
+    import re
     text = plan_of(prof.raw_data_profile(spark, sf001))
-    assert text.count("FileScan parquet") <= 5 + 2 * 5
+    wide = {}
+    for cols, location in re.findall(r"FileScan parquet \[([^\]]*)\].*?Location: [^\[]*\[([^\]]*)\]", text):
+        if "," in cols:
+            table = location.rsplit("/", 1)[-1]
+            wide[table] = wide.get(table, 0) + 1
+    assert wide == {f"{t}.parquet": 1 for t in ("branches", "customers", "accounts", "loans", "bank_transactions")}
