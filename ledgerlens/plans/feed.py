@@ -230,3 +230,57 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     hot = hot_accounts(spark, root)
     classified = classify_feed(conform(bronze), read_table(spark, root, "accounts"), hot)
     return reconcile(bronze, classified, accepted_transactions(spark, root, hot))
+
+
+# --------------------------------------------------------------------------- incremental merge on Parquet
+
+MERGED_SCHEMA = ("transaction_id string, account_id string, transaction_date date, transaction_type string, "
+                 "amount decimal(15,2), channel string, status string, last_batch_id string, key_bucket int")
+
+
+def key_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(buckets)).cast("int")
+
+
+def create_merge_target(target: DataFrame, path: str, buckets: int = 64) -> None:
+    """Write the silver transactions as a merge target partitioned by a hash bucket of the id."""
+    (target.select(*TRANSACTION_COLUMNS, F.lit(None).cast("string").alias("last_batch_id"))
+     .withColumn("key_bucket", key_bucket(buckets))
+     .write.mode("overwrite").partitionBy("key_bucket").parquet(path))
+
+
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, batch_id: str, buckets: int = 64) -> None:
+    """Upsert one batch into the target at ``path`` by transaction_id, rewriting only touched buckets.
+
+    Rows of the batch replace rows with the same id or are inserted; running
+    the same batch again leaves the table unchanged.  The touched buckets
+    (at most ``buckets`` values) are read with partition pruning, merged,
+    checkpointed (they are read from the partitions about to be replaced),
+    then swapped in with a dynamic partition overwrite.
+    """
+    incoming = batch.select(*TRANSACTION_COLUMNS, F.lit(batch_id).cast("string").alias("last_batch_id")) \
+        .withColumn("key_bucket", key_bucket(buckets))
+    touched = [r[0] for r in incoming.select("key_bucket").distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.schema(MERGED_SCHEMA).parquet(path).where(F.col("key_bucket").isin(touched))
+    ids = incoming.select(F.col("transaction_id").alias("__id"))
+    merged = current.join(ids, current["transaction_id"] == ids["__id"], "left_anti").unionByName(incoming)
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_bucket").parquet(path))
+
+
+def read_merge_target(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(*TRANSACTION_COLUMNS, "last_batch_id")
+
+
+def merge_daily_batches(spark: SparkSession, root: str, path: str, buckets: int = 64) -> DataFrame:
+    """Create the target from accepted silver transactions, then merge each feed batch in business-date order."""
+    hot = hot_accounts(spark, root)
+    create_merge_target(accepted_transactions(spark, root, hot), path, buckets)
+    updates = write_by_outcome(classified_feed(spark, root, hot), f"{path}_feed_silver") \
+        .where(F.col("outcome") == "accepted")
+    for batch_id in sorted(r[0] for r in updates.select("batch_id").distinct().collect()):
+        merge_into(spark, path, updates.where(F.col("batch_id") == batch_id), batch_id, buckets)
+    return read_merge_target(spark, path)

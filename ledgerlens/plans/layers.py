@@ -19,6 +19,7 @@ from ..operators.skew import hot_keys
 from ..session import work_dir
 from ..sources.tables import read_table
 
+
 def hot_accounts(spark: SparkSession, root: str, share: float = 0.01) -> list:
     """Accounts holding more than ``share`` of all transactions (at most ``1 / share`` ids).
 
@@ -87,7 +88,7 @@ def write_by_outcome(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = df.sparkSession
-    return spark.read.parquet(path).select(*[c for c in df.columns])
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def silver_clean(spark: SparkSession, root: str) -> DataFrame:

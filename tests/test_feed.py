@@ -214,3 +214,14 @@ def test_feed_reconciliation_adds_up(spark, odd):
         assert r["accepted"] + r["rejected"] + r["dropped"] == r["data_lines"]
     assert sum(r["accepted"] for r in rows.values()) == sum(1 for s in silver if s[9] == "accepted")
     assert sum(r["rejected"] for r in rows.values()) == sum(1 for s in silver if s[9] == "rejected")
+
+
+def test_incremental_merge_equals_one_pass_and_is_idempotent(spark, sf001, tmp_path):
+    path = str(tmp_path / "merged")
+    merged = sorted(map(tuple, feed.merge_daily_batches(spark, sf001, path, buckets=8).collect()), key=str)
+    one_pass = sorted(map(tuple, feed.transactions_upsert(spark, sf001).collect()), key=str)
+    assert merged == one_pass
+    last = feed.classified_feed(spark, sf001).where("outcome = 'accepted'")
+    batch_id = max(r[0] for r in last.select("batch_id").distinct().collect())
+    feed.merge_into(spark, path, last.where(F.col("batch_id") == batch_id), batch_id, buckets=8)
+    assert sorted(map(tuple, feed.read_merge_target(spark, path).collect()), key=str) == merged
