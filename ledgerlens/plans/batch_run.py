@@ -55,7 +55,8 @@ def _accepted(spark: SparkSession, lake: str, table: str) -> DataFrame:
 
 def _hot(spark: SparkSession, lake: str) -> list:
     """Hot account ids of the bronze transactions, split across tasks in account joins."""
-    return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id")
+    share = min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id", share)
 
 
 def _raw_copy(name: str):

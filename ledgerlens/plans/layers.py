@@ -20,11 +20,15 @@ from ..session import work_dir
 from ..sources.tables import read_table
 
 
-def hot_accounts(spark: SparkSession, root: str, share: float = 0.01) -> list:
+def hot_accounts(spark: SparkSession, root: str, share: float | None = None) -> list:
     """Accounts holding more than ``share`` of all transactions (at most ``1 / share`` ids).
 
-    Reads only the account column of the transaction table.
+    By default a key is hot once it outgrows an average shuffle partition
+    (``1 / spark.sql.shuffle.partitions``, at most 1%), so the list holds at
+    most max(100, shuffle partitions) ids.  Reads only the account column.
     """
+    if share is None:
+        share = min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
     return hot_keys(read_table(spark, root, "transactions").select("account_id"), "account_id", share)
 
 
