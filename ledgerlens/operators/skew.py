@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hot_share(spark) -> float:
+    """Default threshold: a key is hot once it outgrows an average shuffle partition (at most 1%)."""
+    return min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Non-NULL keys holding more than ``share`` of the rows (at most ``1 / share`` keys).
 

@@ -20,7 +20,7 @@ from ..model import TABLE_NAMES, TRANSACTION_COLUMNS
 from ..session import work_dir
 from ..sources.feed import BRONZE_SCHEMA, parse_feed_lines
 from ..sources.tables import read_table
-from ..operators.skew import hot_keys
+from ..operators.skew import hot_keys, hot_share
 from . import warehouse as wh
 from .feed import classify_feed, conform, merge_batches
 from .layers import classify_transactions
@@ -55,8 +55,13 @@ def _accepted(spark: SparkSession, lake: str, table: str) -> DataFrame:
 
 def _hot(spark: SparkSession, lake: str) -> list:
     """Hot account ids of the bronze transactions, split across tasks in account joins."""
-    share = min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id", share)
+    return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id",
+                    hot_share(spark))
+
+
+def _hot_customers(spark: SparkSession, lake: str, table: str) -> list:
+    """Hot customer ids of a bronze table (loans or accounts), split in customer joins."""
+    return hot_keys(_read(spark, lake, "bronze", table).select("customer_id"), "customer_id", hot_share(spark))
 
 
 def _raw_copy(name: str):
@@ -84,7 +89,8 @@ STEPS: list[Step] = [
          lambda spark, root, lake: wh.build_dim_account(_read(spark, lake, "bronze", "accounts"))),
     Step("silver", "fact_loans",
          lambda spark, root, lake: wh.build_fact_loans(_read(spark, lake, "bronze", "loans"),
-                                                       _read(spark, lake, "silver", "dim_customer"))),
+                                                       _read(spark, lake, "silver", "dim_customer"),
+                                                       _hot_customers(spark, lake, "loans"))),
     Step("gold", "transactions_merged",
          lambda spark, root, lake: merge_batches(
              _accepted(spark, lake, "transactions").select(*TRANSACTION_COLUMNS),
@@ -94,7 +100,8 @@ STEPS: list[Step] = [
              _accepted(spark, lake, "transactions").select(*TRANSACTION_COLUMNS),
              wh.account_profile(_read(spark, lake, "silver", "dim_account"),
                                 _read(spark, lake, "silver", "dim_customer"),
-                                _read(spark, lake, "silver", "dim_branch")),
+                                _read(spark, lake, "silver", "dim_branch"),
+                                _hot_customers(spark, lake, "accounts")),
              _hot(spark, lake))),
          ("month",)),
     Step("gold", "loan_portfolio",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
 from ..operators.quality import link_flag
-from ..operators.skew import hot_keys
+from ..operators.skew import hot_keys, hot_share
 from ..session import work_dir
 from ..sources.tables import read_table
 
@@ -27,8 +27,7 @@ def hot_accounts(spark: SparkSession, root: str, share: float | None = None) ->
     (``1 / spark.sql.shuffle.partitions``, at most 1%), so the list holds at
     most max(100, shuffle partitions) ids.  Reads only the account column.
     """
-    if share is None:
-        share = min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = share if share is not None else hot_share(spark)
     return hot_keys(read_table(spark, root, "transactions").select("account_id"), "account_id", share)
 
 

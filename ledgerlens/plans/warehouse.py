@@ -18,7 +18,7 @@ from ..operators.running import BALANCE, daily_totals, running_total
 from ..session import work_dir
 from ..sources.sql import run_sql
 from ..sources.tables import read_table
-from ..operators.skew import salted_join
+from ..operators.skew import hot_keys, hot_share, salted_join
 from .layers import accepted_transactions, hot_accounts
 
 # --------------------------------------------------------------------------- dimensions
@@ -102,12 +102,15 @@ FROM (SELECT unnest(generate_series(min(transaction_date), max(transaction_date)
 # --------------------------------------------------------------------------- facts
 
 
-def build_fact_loans(loans: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """One row per non-NULL loan id with the customer's branch from the customer dimension."""
+def build_fact_loans(loans: DataFrame, customers_dim: DataFrame, hot: list | None = None) -> DataFrame:
+    """One row per non-NULL loan id with the customer's branch from the customer dimension.
+
+    ``hot`` customer ids (a customer holding a large share of loans) are split across tasks.
+    """
     kept = keep_first(loans.where(F.col("loan_id").isNotNull()), ["loan_id"],
                       ["customer_id", "loan_type", "principal_amount", "interest_rate", "tenure_months", "status"])
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("branch_id").alias("customer_branch_id"))
-    return kept.join(cust, kept["customer_id"] == cust["__cid"], "left").drop("__cid")
+    return salted_join(kept, cust, "customer_id", "__cid", "left", hot).drop("__cid")
 
 
 def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame, hot: list | None = None) -> DataFrame:
@@ -120,7 +123,9 @@ def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame, hot: l
 
 def fact_loans(spark: SparkSession, root: str) -> DataFrame:
     """Loan fact: one row per loan id with the customer's branch."""
-    return build_fact_loans(read_table(spark, root, "loans"), dim_customer(spark, root))
+    loans = read_table(spark, root, "loans")
+    hot = hot_keys(loans.select("customer_id"), "customer_id", hot_share(spark))
+    return build_fact_loans(loans, dim_customer(spark, root), hot)
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -132,15 +137,19 @@ def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- enrichment and gold
 
 
-def account_profile(accounts_dim: DataFrame, customers_dim: DataFrame, branches_dim: DataFrame) -> DataFrame:
-    """Account-sized table: each account with its customer and its own branch."""
+def account_profile(accounts_dim: DataFrame, customers_dim: DataFrame, branches_dim: DataFrame,
+                    hot_customers: list | None = None) -> DataFrame:
+    """Account-sized table: each account with its customer and its own branch.
+
+    ``hot_customers`` (customers holding a large share of accounts) are split across tasks.
+    """
     acc = accounts_dim.select("account_id", "customer_id", "account_type",
                               F.col("status").alias("account_status"), F.col("branch_id").alias("account_branch_id"))
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("customer_name"),
                                 F.col("city").alias("customer_city"))
     br = branches_dim.select(F.col("branch_id").alias("__bid"), F.col("city").alias("branch_city"),
                              F.col("state").alias("branch_state"))
-    return (acc.join(cust, acc["customer_id"] == cust["__cid"], "left").drop("__cid")
+    return (salted_join(acc, cust, "customer_id", "__cid", "left", hot_customers).drop("__cid")
             .join(br, F.col("account_branch_id") == br["__bid"], "left").drop("__bid"))
 
 
@@ -158,7 +167,10 @@ def enrich(accepted: DataFrame, profile: DataFrame, hot: list | None = None) ->
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted silver transactions with account, customer and account-branch attributes."""
     hot = hot_accounts(spark, root)
-    profile = account_profile(dim_account(spark, root), dim_customer(spark, root), dim_branch(spark, root))
+    accounts = dim_account(spark, root)
+    hot_customers = hot_keys(read_table(spark, root, "accounts").select("customer_id"), "customer_id",
+                             hot_share(spark))
+    profile = account_profile(accounts, dim_customer(spark, root), dim_branch(spark, root), hot_customers)
     return enrich(accepted_transactions(spark, root, hot), profile, hot)
 
 
@@ -258,7 +270,8 @@ def branch_path_disagreement(spark: SparkSession, root: str) -> DataFrame:
     acc = dim_account(spark, root)
     cust = dim_customer(spark, root).select(F.col("customer_id").alias("__cid"),
                                             F.col("branch_id").alias("customer_branch_id"))
-    joined = acc.join(cust, acc["customer_id"] == cust["__cid"])
+    hot = hot_keys(read_table(spark, root, "accounts").select("customer_id"), "customer_id", hot_share(spark))
+    joined = salted_join(acc, cust, "customer_id", "__cid", "inner", hot)
     return joined.where(F.col("branch_id").isNotNull() & F.col("customer_branch_id").isNotNull()
                         & (F.col("branch_id") != F.col("customer_branch_id"))) \
         .select("account_id", "customer_id", F.col("branch_id").alias("account_branch_id"), "customer_branch_id")
