@@ -131,3 +131,26 @@ def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
     spread = salted_join(big, small, "account_id", "aid", "left", hot, salts=6) \
         .where("account_id = 'HOT'").select(F.pmod(F.xxhash64("id", "account_id"), F.lit(6)).alias("s")).distinct()
     assert spread.count() == 6
+
+
+def test_running_total_splits_a_hot_day_and_stays_exact(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(6000):
+        if i % 3 == 0:
+            account, day = "HOT", "2024-01-02"        # made-up: one account-day with a third of the rows
+        else:
+            account, day = f"A{rng.randint(1, 40)}", f"2024-01-{rng.randint(1, 6):02d}"
+        rows.append((account, day, f"T{rng.randint(0, 10**9):010d}-{i}", Decimal(rng.randint(-900, 900)) / 100))
+    df = spark.createDataFrame(rows, "account string, day string, tid string, amount decimal(15,2)") \
+        .withColumn("day", F.to_date("day"))
+    opening = spark.createDataFrame([("HOT", Decimal("5.00"))], "account string, opening decimal(15,2)")
+    result = running_total(df, "account", "day", "tid", "amount", "balance", opening)
+    got = {r["tid"]: r["balance"] for r in result.collect()}
+    assert len(got) == len(rows)
+    balance = {}
+    for account, day, tid, amount in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        balance[account] = balance.get(account, Decimal("5.00") if account == "HOT" else Decimal(0)) + amount
+        assert got[tid] == balance[account], tid
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan.lower()
