@@ -33,6 +33,7 @@ class Step:
     build: Callable[[SparkSession, str, str], DataFrame]   # (spark, root, lake) -> rows to write
     partition_by: tuple[str, ...] = ()
     dynamic: bool = False
+    compact: bool = False       # small table: one writer per partition value
 
 
 class StepFailed(RuntimeError):
@@ -103,7 +104,7 @@ STEPS: list[Step] = [
                                 _read(spark, lake, "silver", "dim_branch"),
                                 _hot_customers(spark, lake, "accounts")),
              _hot(spark, lake))),
-         ("month",)),
+         ("month",), compact=True),
     Step("gold", "loan_portfolio",
          lambda spark, root, lake: wh.loan_portfolio(_read(spark, lake, "silver", "fact_loans"))),
 ]
@@ -134,7 +135,10 @@ def run_batch_layers(spark: SparkSession, root: str, lake: str, run_id: str | No
         if (step.layer, step.table) in done:
             report.append((step.layer, step.table, None, "skipped"))
             continue
-        writer = step.build(spark, root, lake).write.mode("overwrite")
+        rows_out = step.build(spark, root, lake)
+        if step.compact and step.partition_by:
+            rows_out = rows_out.repartition(*step.partition_by)
+        writer = rows_out.write.mode("overwrite")
         if step.partition_by:
             writer = writer.partitionBy(*step.partition_by)
         if step.dynamic:

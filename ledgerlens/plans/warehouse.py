@@ -187,7 +187,8 @@ def gold_branch_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Build the branch-month gold table, write it partitioned by month and read it back."""
     gold = branch_monthly(enriched_transactions(spark, root))
     path = f"{work_dir(spark, 'gold_branch_monthly')}/branch_monthly"
-    gold.write.mode("overwrite").partitionBy("month").parquet(path)
+    # Gold holds one row per branch and month, so one writer per month avoids many small files.
+    gold.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.parquet(path).select("branch_id", "month", "transaction_count", "total_amount",
                                            "distinct_accounts")
 
