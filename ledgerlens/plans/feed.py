@@ -26,8 +26,13 @@ FEED_LINES = "txn_feed_lines"
 
 
 def write_bronze(bronze: DataFrame, path: str) -> None:
-    """Write bronze rows partitioned by batch_id, replacing only the batches present."""
-    (bronze.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write bronze rows partitioned by batch_id, replacing only the batches present.
+
+    The rebalance hint groups rows by batch into tasks of the advisory size
+    (splitting a large day), so each day is written as a few full files
+    rather than one small file per task.
+    """
+    (bronze.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 

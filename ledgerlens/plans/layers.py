@@ -89,7 +89,9 @@ def write_by_outcome(df: DataFrame, path: str) -> DataFrame:
     ``outcome=accepted`` is the silver table and ``outcome=rejected`` the
     quarantine; readers of either prune to their partition.
     """
-    df.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # Rebalance: rows grouped by outcome into advisory-sized tasks, the large
+    # accepted side split, so each outcome is written as a few full files.
+    df.hint("rebalance", "outcome").write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
