@@ -99,8 +99,12 @@ def length_violations(df: DataFrame, table_name: str, record_id: str, lengths: d
                         F.lit(n).cast("int").alias("max_length")))
         for c, n in lengths.items()
     ])
-    hits = df.select(F.col(record_id).cast("string").alias("record_id"),
-                     F.explode(checks).alias("v")).where(F.col("v").isNotNull())
+    any_long = F.lit(False)
+    for c, n in lengths.items():
+        any_long = any_long | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
+    # Only offending rows are expanded into one row per long column.
+    hits = df.where(any_long).select(F.col(record_id).cast("string").alias("record_id"),
+                                     F.explode(checks).alias("v")).where(F.col("v").isNotNull())
     return hits.select(F.lit(table_name).alias("table_name"), "record_id",
                        "v.column_name", "v.value_length", "v.max_length")
 
@@ -121,7 +125,10 @@ def violation_samples(df: DataFrame, rules: list[Rule], n: int = 20) -> DataFram
     counts = counts.select(F.explode(F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violation_count"))
         for i, r in enumerate(rules)])).alias("r")).select("r.*")
-    tagged = df.select(
+    broken = F.lit(False)
+    for r in rules:
+        broken = broken | F.coalesce(r.condition(), F.lit(False))
+    tagged = df.where(broken).select(
         F.explode(F.array(*[
             F.when(F.coalesce(r.condition(), F.lit(False)),
                    F.struct(F.lit(r.name).alias("rule"), F.col(r.column).cast("string").alias("checked_value")))

@@ -44,3 +44,12 @@ def test_raw_profile_reads_each_table_in_full_once(spark, sf001):
             table = location.rsplit("/", 1)[-1]
             wide[table] = wide.get(table, 0) + 1
     assert wide == {f"{t}.parquet": 1 for t in ("branches", "customers", "accounts", "loans", "bank_transactions")}
+
+
+def test_library_does_not_depend_on_entry_points():
+    """The library stands alone: no module imports the entry-point script or the timing folder."""
+    import pathlib
+    root = pathlib.Path(__file__).resolve().parents[1] / "ledgerlens"
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert "_checks" not in text and "__spark_entry__" not in text, path
