@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 
 def hot_share(spark) -> float:
     """Default threshold: a key is hot once it outgrows an average shuffle partition (at most 1%)."""
-    return min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(0.01, 1.0 / shuffle_partitions(spark))
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
@@ -45,7 +46,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
-    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts or shuffle_partitions(big.sparkSession)
     hot = list(hot)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     b = big.withColumn("__salt", F.when(F.col(big_key).isin(hot), spread).otherwise(F.lit(0)).cast("int"))

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_SCHEMA = ("column_name string, value_count bigint, mean double, stddev double, "
@@ -47,7 +48,7 @@ def exact_percentiles(values: DataFrame, probs=QUARTILES, ranges: int | None = N
        bounded by the range size).
     """
     spark = values.sparkSession
-    n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = ranges or shuffle_partitions(spark)
     # Distinct values with their counts are read three times below; keep them
     # (memory, spilling to disk) for the duration of this call only.
     counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")) \

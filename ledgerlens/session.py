@@ -78,3 +78,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for APIs that need a plain local path (embedded Derby)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a plain number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return default
