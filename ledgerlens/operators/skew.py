@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
 
+
 def hot_share(spark) -> float:
     """Default threshold: a key is hot once it outgrows an average shuffle partition (at most 1%)."""
     return min(0.01, 1.0 / shuffle_partitions(spark))
