@@ -154,3 +154,11 @@ def test_running_total_splits_a_hot_day_and_stays_exact(spark):
         assert got[tid] == balance[account], tid
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan.lower()
+
+
+def test_shuffle_partition_helpers(spark):
+    from ledgerlens.operators.skew import hot_share
+    from ledgerlens.session import shuffle_partitions
+    n = shuffle_partitions(spark)
+    assert n == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert hot_share(spark) == min(0.01, 1.0 / n)
