@@ -53,3 +53,11 @@ def test_library_does_not_depend_on_entry_points():
     for path in root.rglob("*.py"):
         text = path.read_text()
         assert "_checks" not in text and "__spark_entry__" not in text, path
+
+
+def test_hot_account_is_salted_in_the_enrichment_join(spark, sf001):
+    """The settlement account holds about a tenth of all transactions, so the account joins salt it."""
+    from ledgerlens.plans.layers import hot_accounts
+    assert hot_accounts(spark, sf001), "the data has a hot account"
+    text = plan_of(wh.enriched_transactions(spark, sf001))
+    assert "xxhash64" in text and "sequence" in text
