@@ -60,4 +60,4 @@ def test_hot_account_is_salted_in_the_enrichment_join(spark, sf001):
     from ledgerlens.plans.layers import hot_accounts
     assert hot_accounts(spark, sf001), "the data has a hot account"
     text = plan_of(wh.enriched_transactions(spark, sf001))
-    assert "xxhash64" in text and "sequence" in text
+    assert "xxhash64" in text and "Generate" in text
