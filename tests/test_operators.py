@@ -6,6 +6,9 @@ import math
 import random
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import keep_first
@@ -162,3 +165,13 @@ def test_shuffle_partition_helpers(spark):
     n = shuffle_partitions(spark)
     assert n == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert hot_share(spark) == min(0.01, 1.0 / n)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.integers(-50, 50), st.just(7)), min_size=1, max_size=300))
+def test_exact_percentiles_property(spark, values):
+    df = spark.createDataFrame([("c", float(v)) for v in values], "column_name string, v double")
+    probs = (0.25, 0.5, 0.75, 0.99)
+    got = {r["p"]: r["value"] for r in exact_percentiles(df, probs, ranges=3).collect()}
+    for p in probs:
+        assert got[p] == discrete_percentile([float(v) for v in values], p)
