@@ -1,0 +1,18 @@
+"""Intermediate tables that survive the loss of any executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    Later steps neither repeat the work behind it nor depend on any executor,
+    and joins see its true size.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
