@@ -74,7 +74,8 @@ def _sketches(batches):
     """Per document the size of its set, the set's digest (two numbers) and its band hashes."""
     weight = powers(ROWS + 1)[1:]
     for batch in batches:
-        for part in slices(batch, "text"):
+        for start, stop in slices(batch.column("text")):
+            part = batch.slice(start, stop - start)
             sets = shingle_sets(part.column("text"))
             size = np.array([len(s) for s in sets], np.int64)
             some = [s for s in sets if len(s)]
@@ -108,7 +109,8 @@ def _confirmed(batches):
 def _all_shingles(batches):
     """One row for each shingle of each document."""
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for start, stop in slices(batch.column("text"), 1 << 20):
+            part = batch.slice(start, stop - start)
             sets = shingle_sets(part.column("text"))
             of = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
             yield pa.RecordBatch.from_arrays(

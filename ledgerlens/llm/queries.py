@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_duplicates import exact_duplicates
+from .language_id import language, language_model
+from .line_dedup import without_boilerplate
 from .near_duplicates import near_duplicates
 from .packing import packed_sequences
+from .quality_classifier import LEAST_QUALITY, with_quality
+from .quality_rules import rated
+from .sentence_pieces import decoded, encoded
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +37,36 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed_sequences(_table(spark, root, "documents")).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def rate_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it is kept."""
+    return rated(_table(spark, root, "documents"))
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document by its text and its source, and whether it is kept."""
+    return with_quality(_table(spark, root, "documents"), _table(spark, root, "labels")).select(
+        "doc_id", "text_quality", "site_quality", "quality", (F.col("quality") >= LEAST_QUALITY).alias("kept"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of those with a known one."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = language_model(docs.where("not held_out"))
+    return docs.select("doc_id", "held_out", language(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def cut_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without the lines that many sources share."""
+    return without_boilerplate(_table(spark, root, "documents")).select("doc_id", "source", "text", "lines_cut")
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Sentence pieces of each document, and whether they give back its text."""
+    coded = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "pieces", encoded(F.col("text")))
+    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
+                        (decoded(F.col("pieces")) == F.col("text")).alias("restored"), "pieces")

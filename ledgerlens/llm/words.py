@@ -90,11 +90,8 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20):
-    """Cut a batch into slices of about ``size`` bytes of text, so that memory stays bounded."""
-    length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(length) // size
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
+def slices(texts: pa.Array, size: int = 4 << 20, row_size: int = 0):
+    """Ranges (start, stop) of about ``size`` bytes, so that memory stays bounded; each row adds ``row_size``."""
+    length = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + row_size
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(length) // size)) + 1).tolist(), len(texts)]
+    return [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
