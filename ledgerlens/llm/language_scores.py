@@ -31,6 +31,7 @@ from .words import BASE, mix, slices, words
 
 END = np.uint64(1)  # stands for the end of a text, and for what precedes its first word
 LEAST_SHARE = 100_000  # a predecessor holds at least one in so many tokens
+CONTEXT_RANGE = 1024  # predecessors whose sums travel in one row
 HIGHEST_DISCOUNTED = 5
 NO_CONTEXT = -1
 
@@ -212,10 +213,18 @@ def katz_model(texts: DataFrame) -> KatzModel:
         size = len(frequent.words)
         sums = [np.bincount(context, x, minlength=size) for x in (n, discounted(n, pair_discounts), base)]
         there = np.flatnonzero(sums[0])
-        return pa.table({"context": there} | {k: s[there] for k, s in zip(("n", "kept", "base"), sums)})
-
-    sums = ngrams.groupBy("bucket").applyInArrow(context_sums, "context long, n double, kept double, base double").groupBy(
-        "context").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("base").alias("base")).toPandas()
+        ranges = np.unique(there // CONTEXT_RANGE)
+        parts = [there[there // CONTEXT_RANGE == r] for r in ranges]
+        return pa.table({"range": ranges, "context": pa.array(parts, pa.list_(pa.int64()))} | {
+            k: pa.array([s[p] for p in parts], pa.list_(pa.float64())) for k, s in zip(("n", "kept", "base"), sums)})
+
+    def summed_range(group: pa.Table) -> pa.Table:
+        context, at = np.unique(_flat(group, "context"), return_inverse=True)
+        return pa.table({"context": context} | {k: np.bincount(at, _flat(group, k)) for k in ("n", "kept", "base")})
+
+    sums = ngrams.groupBy("bucket").applyInArrow(
+        context_sums, "range long, context array<long>, n array<double>, kept array<double>, base array<double>").groupBy(
+        "range").applyInArrow(summed_range, "context long, n double, kept double, base double").toPandas()
     factor, backoff = np.ones(len(frequent.words)), np.ones(len(frequent.words))
     n, kept, base = (sums[c].to_numpy(float) for c in ("n", "kept", "base"))
     left = np.maximum(n - kept, n / (n + 1)) / n
