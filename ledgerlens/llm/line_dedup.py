@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 LEAST_SITES = 5
 SKETCH_SIZE = 12  # log2 of its registers: a standard error of 1.6 %
 
 
 def _line_key(line: Column) -> Column:
     """A hash of the line without white space at its ends; NULL for a blank line."""
-    bare = F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+$", "")
+    bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -31,14 +33,14 @@ def _lines(docs: DataFrame) -> DataFrame:
         "line", _line_key(F.col("line"))).where("line is not null")
 
 
-def boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+def boilerplate(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """(line, first_id) for lines on ``least_sites`` sites or more; first_id is the smallest doc_id with the line."""
-    lines = _lines(docs)
-    spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_SIZE)).alias("sites"), F.min("doc_id").alias("first_id"))
     margin = 1 + least_sites // 10  # six standard errors
+    spread = stored(lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_SIZE)).alias("sites"),
+        F.min("doc_id").alias("first_id")).where(F.col("sites") >= least_sites - margin), "spread")
     clear = spread.where(F.col("sites") > least_sites + margin)
-    near = spread.where(F.col("sites").between(least_sites - margin, least_sites + margin))
+    near = spread.where(F.col("sites") <= least_sites + margin)
     exact = lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct().groupBy("line").count()
     return clear.select("line", "first_id").union(near.join(
         exact.where(F.col("count") >= least_sites), "line").select("line", "first_id"))
@@ -50,7 +52,8 @@ def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     All rows and other columns stay; a text may end up empty, and NULL stays
     NULL.  Documents without a doc_id never count as the first with a line.
     """
-    found = _lines(docs).join(boilerplate(docs, least_sites), "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    own = stored(_lines(docs), "lines")
+    found = own.join(boilerplate(own, least_sites), "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     cuts = found.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_cut")).toDF("_id", "_key", "_cut")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_cut", _line_key(x)), F.lit(False)))
