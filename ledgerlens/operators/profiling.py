@@ -123,9 +123,10 @@ def approx_distinct_count(c: Column, lg_k: int = 14) -> Column:
 
     The sketch (Apache DataSketches HLL, 2**lg_k buckets) has a relative
     standard error of about 1.04 / sqrt(2**lg_k): 0.8% at lg_k 14, 0.4% at 16.
-    Values are sketched as text, so every type is counted by exact value.
+    Values are sketched as text, so every type is counted by exact value; a
+    prefix keeps the empty string, which sketches would leave out.
     """
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), lg_k)), F.lit(0))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k)), F.lit(0))
 
 
 def approx_distinct(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:

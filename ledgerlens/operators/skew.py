@@ -8,7 +8,7 @@ split is explicit:
 
 * ``hot_keys`` finds the keys holding more than ``share`` of all rows; there
   are at most ``1 / share`` of them, so the list is small by construction;
-* ``salted_join`` spreads the rows of those keys over ``salts`` sub-keys with
+* ``salted_join`` spreads the rows of those keys, and rows without a key, over ``salts`` sub-keys with
   a deterministic hash of the row, and repeats the matching dimension rows
   once per sub-key; all other keys join as before.
 """
@@ -22,8 +22,8 @@ from ..session import shuffle_partitions
 
 
 def hot_share(spark) -> float:
-    """Default threshold: a key is hot once it outgrows an average shuffle partition (at most 1%)."""
-    return min(0.01, 1.0 / shuffle_partitions(spark))
+    """Default threshold: a key is hot once it outgrows an average shuffle partition, within 0.1% and 1%."""
+    return max(0.001, min(0.01, 1.0 / shuffle_partitions(spark)))
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
@@ -45,12 +45,13 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     ``how`` must keep every ``big`` row or drop non-matching ones (inner,
     left, left_semi, left_anti); ``small`` must not hold column ``__salt``.
     """
-    if not hot:
+    hot = list(hot or [])
+    if not hot and how in ("inner", "left_semi"):
         return big.join(small, big[big_key] == small[small_key], how)
     salts = salts or shuffle_partitions(big.sparkSession)
-    hot = list(hot)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
-    b = big.withColumn("__salt", F.when(F.col(big_key).isin(hot), spread).otherwise(F.lit(0)).cast("int"))
+    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    b = big.withColumn("__salt", F.when(F.col(big_key).isNull(), F.pmod(row, F.lit(1 << 20)))  # these match nothing
+                       .when(F.col(big_key).isin(hot), F.pmod(row, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     s = small.withColumn("__salt_s", F.explode(copies))
     joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt_s"]), how)

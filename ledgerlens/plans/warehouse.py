@@ -189,7 +189,7 @@ def gold_branch_monthly(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work_dir(spark, 'gold_branch_monthly')}/branch_monthly"
     # Gold holds one row per branch and month, so one writer per month avoids many small files.
     gold.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
-    return spark.read.parquet(path).select("branch_id", "month", "transaction_count", "total_amount",
+    return spark.read.schema(gold.schema).parquet(path).select("branch_id", "month", "transaction_count", "total_amount",
                                            "distinct_accounts")
 
 
@@ -358,7 +358,7 @@ def loan_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_principal_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """The SQL example: loan count and total principal per customer, run through Spark SQL."""
-    return run_sql(spark, root, LOAN_PRINCIPAL_PER_CUSTOMER_SQL)
+    return run_sql(spark, root, LOAN_PRINCIPAL_PER_CUSTOMER_SQL, tables=["loans"])
 
 
 # Valid in both Spark SQL and DuckDB.

@@ -1,14 +1,16 @@
 """Readers for the raw extracts.
 
-Raw tables live in one root folder as ``<file>.parquet`` (or ``<file>.csv`` for
-the CSV reader).  Parquet reads are lazy: Catalyst prunes unused columns and
+Raw tables live in one root folder as ``<file>.parquet`` or, where there is
+none, as ``<file>.csv``.  Parquet reads are lazy: Catalyst prunes unused columns and
 pushes filters into the scan, so a job that needs two columns reads two.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ..model import TABLE_SPECS, TABLE_NAMES
 
@@ -18,9 +20,23 @@ def table_path(root: str, file: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table by its model name ('transactions' reads bank_transactions)."""
+    """Read one raw table by its model name ('transactions' reads bank_transactions), from Parquet or else CSV."""
     file = TABLE_SPECS[name].file if name in TABLE_SPECS else name
-    return spark.read.parquet(table_path(root, file))
+    try:
+        return spark.read.parquet(table_path(root, file))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in TABLE_SPECS:
+            raise
+    return read_csv_extract(spark, table_path(root, file, "csv"), TABLE_SPECS[name].schema)
+
+
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files and bind their columns to ``schema`` by header name, in any order.
+
+    Extra columns are left out; an empty field, or one that its type cannot hold, is NULL.
+    """
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    return text.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_tables(spark: SparkSession, root: str, names=TABLE_NAMES) -> dict[str, DataFrame]:

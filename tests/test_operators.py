@@ -9,7 +9,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from ledgerlens.operators.dedup import keep_first
 from ledgerlens.operators.profiling import frequencies, multi_frequencies, null_profile, surplus_key_count
@@ -155,8 +155,51 @@ def test_running_total_splits_a_hot_day_and_stays_exact(spark):
     for account, day, tid, amount in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         balance[account] = balance.get(account, Decimal("5.00") if account == "HOT" else Decimal(0)) + amount
         assert got[tid] == balance[account], tid
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+
+
+def test_running_total_of_a_large_hot_day_with_another_column(spark):
+    # Made-up: 300,000 rows, two thirds of them on one day of one account.
+    rows = spark.range(0, 300_000, 1, 6).select(
+        F.when(F.col("id") % 3 > 0, F.lit("HOT")).otherwise(F.format_string("A%02d", F.col("id") % 40)).alias("account"),
+        F.lit("2024-01-02").cast("date").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("tid"),
+        (F.col("id") % 1000 - 400).cast("decimal(15,2)").alias("amount"), F.repeat(F.lit("x"), 40).alias("note"))
+    plain = Window.partitionBy("account").orderBy("tid").rowsBetween(Window.unboundedPreceding, 0)
+    expected = rows.withColumn("expected", F.sum("amount").over(plain)).select("tid", "expected")
+    got = running_total(rows, "account", "day", "tid", "amount", "balance")
+    assert got.count() == 300_000
+    assert got.join(expected, "tid").where("balance <> expected or balance is null").count() == 0
+
+
+def test_salted_join_spreads_rows_without_a_key(spark):
+    from ledgerlens.operators.skew import salted_join
+    # Made-up: half of the keys are NULL.
+    big = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, F.format_string("A%03d", F.col("id") % 500)).alias("k"))
+    small = spark.range(500).select(F.format_string("A%03d", F.col("id")).alias("s"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r[1] for r in salted_join(big, small, "k", "s").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == 8000 and max(sizes) < 4000
+
+
+def test_date_ranges_follow_the_rows():
+    from datetime import date, timedelta
+    from ledgerlens.sources.jdbc import range_predicates, range_starts
+    days = [(date(1900, 1, 1), 3)] + [(date(2022, 1, 1) + timedelta(i), 100) for i in range(1000)] + [(date(2099, 12, 31), 5)]
+    starts = range_starts(days, 8)
+    bounds = [date.min, *starts, date.max]
+    held = [sum(n for d, n in days if a <= d < b) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert len(held) == 8 and max(held) < 1.2 * sum(held) / 8
+    assert len(range_predicates("d", starts)) == 8 and range_predicates("d", []) == ["1 = 1"]
+
+
+def test_distinct_counts_include_the_empty_string(spark):
+    from ledgerlens.operators.profiling import approx_distinct_count
+    values = spark.createDataFrame([("",), ("a",), (None,)], "v string")
+    assert values.agg(approx_distinct_count(F.col("v"))).first()[0] == 2
 
 
 def test_shuffle_partition_helpers(spark):

@@ -46,3 +46,16 @@ def test_csv_parquet_round_trip_keeps_values(spark, sf001, tmp_path):
     # CSV cannot tell an empty string from NULL; compare with empty strings as NULL.
     want = sorted((tuple(v if v != "" else None for v in r) for r in branches.collect()), key=str)
     assert sorted(map(tuple, back.collect()), key=str) == want
+
+
+def test_jobs_give_the_same_from_csv_extracts(spark, sf001, tmp_path):
+    from ledgerlens.model import TABLE_SPECS
+    from ledgerlens.plans import profiling, quality
+    for name, spec in TABLE_SPECS.items():
+        table = spark.read.parquet(f"{sf001}/{spec.file}.parquet")
+        table.select(*reversed(table.columns)).write.option("header", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / f"{spec.file}.csv"))
+    for job in (profiling.column_frequencies, profiling.transaction_date_range, quality.violation_report,
+                quality.transactions_without_account):
+        parquet, csv = (sorted(map(str, job(spark, str(root)).collect())) for root in (sf001, tmp_path))
+        assert csv == parquet, job.__name__

@@ -125,3 +125,36 @@ def test_late_redelivery_is_not_counted_twice(spark, tmp_path):
     ids = sorted(r["transaction_id"] for r in rows)
     assert ids.count("T9") == 1 and "T10" in ids
     assert [r["amount"] for r in rows if r["transaction_id"] == "T9"] == [Decimal("5.01")]
+
+
+def test_table_of_several_files_gives_the_same_messages(spark, sf001, tmp_path):
+    for name in ("txn_messages", "accounts"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.message_bronze, jobs.message_silver, jobs.message_quarantine, jobs.message_gold, jobs.message_publish):
+        one, several = (sorted(map(str, job(spark, str(root)).collect())) for root in (sf001, tmp_path))
+        assert several == one and one, job.__name__
+
+
+def test_event_dated_far_ahead_does_not_make_later_ones_late(spark, tmp_path):
+    # Made-up events: the first run meets one of 2099, the second a normal one.
+    accounts = spark.createDataFrame([("A1",)], "account_id string")
+    t0 = dt.datetime(2025, 2, 1, 10, 0, 0)
+    event = {"account_id": "A1", "amount": "0.004", "channel": "WEB", "status": "SUCCESS"}
+    silver, gold, ckpt, source = (str(tmp_path / x) for x in ("silver", "gold", "ckpt", "source"))
+    for run, when in enumerate(("2099-12-31T09:00:00.000Z", "2025-02-01T09:00:00.000Z")):
+        own = event | {"transaction_id": f"T{run}", "event_time": when}
+        _messages(spark, [("A1", own, 0, run, t0 + dt.timedelta(minutes=run))]).transform(m.bronze_records).write.parquet(
+            f"{source}/{run}")
+        stream = spark.readStream.schema(m.BRONZE_SCHEMA).parquet(f"{source}/*")
+        for q in m.stream_silver(stream, accounts, silver, str(tmp_path / "q"), ckpt):
+            q.awaitTermination()
+        m.stream_gold(spark.readStream.schema(m.SILVER_STREAM_SCHEMA).parquet(silver), gold, f"{ckpt}/gold").awaitTermination()
+    rows = spark.read.schema(m.SILVER_SCHEMA).parquet(silver).collect()
+    assert sorted((r["transaction_id"], r["amount"]) for r in rows) == [("T0", Decimal("0.00")), ("T1", Decimal("0.00"))]
+    assert m.read_gold(spark, gold).count() == 2
+
+
+def test_invalid_utf8_is_kept(spark):
+    # Made-up record whose value is no valid UTF-8.
+    records = spark.createDataFrame([(b"A1", b"\xff{", "t", 0, 0, dt.datetime(2025, 2, 1))], m.MESSAGE_SCHEMA)
+    assert m.bronze_records(records).first()["payload"] == "�{"
