@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -21,7 +22,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how vocabularies write a space
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000  # checked before each text
+
+
+class _Known(dict):
+    """What a function gives for each word met so far."""
+
+    def __init__(self, function):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, word: str) -> bytes:
+        own = self[word] = self._function(word)
+        return own
 
 
 class PieceCoder:
@@ -50,47 +63,33 @@ class PieceCoder:
         self._byte_score = lowest - 10.0
         # If no piece has a space after a letter, the best pieces of a text are those of its words.
         self._words = re.compile(r"(?s).+" if inner_space else r" *[^ ]+| +").findall
-        self._known: dict[str, bytes] = {}
+        self._known = _Known(lambda word: array("i", self.best_pieces(word)).tobytes())
 
     def best_pieces(self, text: str) -> list[int]:
         """The pieces of the highest total score."""
-        size = len(text)
-        best, last = [0.0] + [-np.inf] * size, [(0, -1)] * (size + 1)
-        settled = 0
-
-        def settle(until: int) -> None:
-            """Let each position up to ``until`` also be reached by the bytes of one character."""
-            nonlocal settled
-            while settled < until:
-                settled += 1
-                score = best[settled - 1] + self._byte_score
-                if score > best[settled]:
-                    best[settled], last[settled] = score, (1, -1)
-
-        for end, (length, score, piece) in self._automaton.iter(text):
-            settle(end)
-            score += best[end + 1 - length]
-            if score > best[end + 1]:
-                best[end + 1], last[end + 1] = score, (length, piece)
-        settle(size)
+        size, by_bytes = len(text), (1, self._byte_score, -1)
+        best, last = [0.0], [by_bytes]
+        for end, piece in self._automaton.iter(text):
+            end += 1
+            while len(best) <= end:  # whatever else ends here, one more character can always be its bytes
+                best.append(best[-1] + self._byte_score)
+                last.append(by_bytes)
+            score = best[end - piece[0]] + piece[1]
+            if score > best[end]:
+                best[end], last[end] = score, piece
+        last += [by_bytes] * (size + 1 - len(last))
         out, at = [], size
         while at:
-            length, piece = last[at]
+            length, _, piece = last[at]
             at -= length
             out.extend([piece] if piece >= 0 else [self._bytes[b] for b in reversed(text[at].encode())])
         return out[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids as 32-bit numbers; none for NULL and empty texts."""
-        out, known = [], self._known
-        for word in self._words(" " + text) if text else ():
-            own = known.get(word)
-            if own is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                own = known[word] = np.array(self.best_pieces(word), np.int32).tobytes()
-            out.append(own)
-        return b"".join(out)
+        if len(self._known) >= CACHED_WORDS:
+            self._known.clear()
+        return b"".join(map(self._known.__getitem__, self._words(" " + text))) if text else b""
 
     def decode(self, pieces: list[int]) -> str:
         return b"".join([self._texts[i] for i in pieces])[1:].decode()
