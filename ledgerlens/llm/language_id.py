@@ -57,32 +57,36 @@ def profiles(texts: pa.Array) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def fit_machine(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss, by dual coordinate descent."""
+def fit_machine(x: np.ndarray, own: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss, by dual coordinate descent.
+
+    It learns from the rows ``own`` of ``x``, without a copy of them.
+    """
     sign = np.where(positive, 1.0, -1.0)
-    weights, dual = np.zeros(x.shape[1], np.float32), np.zeros(len(x))
+    weights, dual = np.zeros(x.shape[1], np.float32), np.zeros(len(own))
     order = np.random.default_rng(1)
     for _ in range(rounds):
-        for i in order.permutation(len(x)):
-            slope = sign[i] * (weights @ x[i]) - 1 + dual[i] / (2 * cost)
+        for i in order.permutation(len(own)):
+            row = x[own[i]]
+            slope = sign[i] * (weights @ row) - 1 + dual[i] / (2 * cost)
             new = max(0.0, dual[i] - slope / (1 + 1 / (2 * cost)))
-            weights += np.float32((new - dual[i]) * sign[i]) * x[i]
+            weights += np.float32((new - dual[i]) * sign[i]) * row
             dual[i] = new
     return weights
 
 
-def _fit_choice(x: np.ndarray, names: np.ndarray) -> Choice:
-    known = sorted(set(names.tolist()))
+def _fit_choice(x: np.ndarray, rows: np.ndarray, names: np.ndarray) -> Choice:
+    known = sorted(set(names[rows].tolist()))
     pairs = list(combinations(range(len(known)), 2))
-    weights = [fit_machine(x[own], names[own] == known[a]) for a, b in pairs
-               for own in [np.isin(names, [known[a], known[b]])]]
+    weights = [fit_machine(x, own, names[own] == known[a]) for a, b in pairs
+               for own in [rows[np.isin(names[rows], [known[a], known[b]])]]]
     return Choice(known, pairs, np.array(weights, np.float32).reshape(-1, x.shape[1]))
 
 
 def fit_languages(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
     families = np.array([FAMILIES.get(name, name) for name in languages.tolist()], object)
-    return LanguageModel(_fit_choice(x, families), {
-        name: _fit_choice(x[families == name], languages[families == name]) for name in set(families.tolist())})
+    return LanguageModel(_fit_choice(x, np.arange(len(x)), families), {
+        name: _fit_choice(x, np.flatnonzero(families == name), languages) for name in set(families.tolist())})
 
 
 def _chosen(x: np.ndarray, choice: Choice) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +129,13 @@ def language_model(examples: DataFrame) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v.tobytes() for v in x], pa.binary()), batch.column("lang").slice(a, b - a)], ["x", "lang"])
 
-    found = rows.mapInArrow(vectors, "x binary, lang string").collect()
-    x = np.array([np.frombuffer(r[0], np.float32) for r in found]).reshape(-1, FEATURES)
-    return fit_languages(x, np.array([r[1] for r in found], object))
+    found = rows.mapInArrow(vectors, "x binary, lang string").toArrow()
+    x = np.empty((found.num_rows, FEATURES), np.float32)
+    for i, vector in enumerate(found.column("x")):
+        x[i] = np.frombuffer(vector.as_buffer(), np.float32)
+    languages = np.array(found.column("lang").to_pylist(), object)
+    del found
+    return fit_languages(x, languages)
 
 
 def language(text: Column, model: LanguageModel) -> Column:
