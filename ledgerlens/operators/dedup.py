@@ -1,4 +1,4 @@
-"""Keep one row per key.
+"""Keep one row per key, and bring counted copies back.
 
 The kept row is the smallest by an ordering of the other columns (NULLs
 first).  It is computed as ``min(struct(order..., rest...))`` per key: an
@@ -25,3 +25,13 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] | None = None) -
     kept = df.groupBy(*keys).agg(best)
     return kept.select(*[F.col(k) for k in keys], *[F.col(f"__best.{c}").alias(c) for c in order + rest]) \
         .select(*df.columns)
+
+
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says (1 or more), without that column.
+
+    Copies are made in two steps, so a row repeated a billion times needs arrays of some ten thousand values only.
+    """
+    blocks = df.withColumn("__block", F.explode(F.expr(f"sequence(0L, ({times} - 1) div 65536)")))
+    return blocks.withColumn("__copy_no", F.explode(
+        F.expr(f"sequence(1L, least(65536L, {times} - 65536 * __block))"))).drop(times, "__block", "__copy_no")

@@ -60,12 +60,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
 
 
 def link_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str,
-              hot: list | None = None) -> DataFrame:
+              hot: dict | None = None) -> DataFrame:
     """Add boolean ``flag``: the key equals some parent key exactly.
 
     One left join against the distinct parent keys.  That key set comes out
     of an aggregate already partitioned by the key, so a hot child key is
-    split explicitly: pass its value in ``hot`` (see ``skew.hot_keys``).
+    split explicitly: pass it in ``hot`` (see ``skew.hot_keys``).
     """
     keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct() \
         .withColumn(flag, F.lit(True))

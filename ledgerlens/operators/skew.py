@@ -6,53 +6,64 @@ aggregate (deduplicated accounts, distinct key sets) is already partitioned
 by the key, so the hot key of the fact side would stay in one task.  Here the
 split is explicit:
 
-* ``hot_keys`` finds the keys holding more than ``share`` of all rows; there
-  are at most ``1 / share`` of them, so the list is small by construction;
-* ``salted_join`` spreads the rows of those keys, and rows without a key, over ``salts`` sub-keys with
-  a deterministic hash of the row, and repeats the matching dimension rows
-  once per sub-key; all other keys join as before.
+* ``hot_keys`` finds the keys holding more than ``share`` of all rows, and how
+  many parts of that size each fills; there are at most ``1 / share`` keys and
+  about as many parts, whatever the size of the table or of the cluster;
+* ``salted_join`` spreads the rows of a hot key over its parts with a
+  deterministic hash of the row, and repeats the matching dimension row once
+  per part.  Rows without a key match nothing and are spread freely; all other
+  keys join as before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
 
 
 def hot_share(spark) -> float:
-    """Default threshold: a key is hot once it outgrows an average shuffle partition, within 0.1% and 1%."""
-    return max(0.001, min(0.01, 1.0 / shuffle_partitions(spark)))
+    """Default threshold: a key is hot once it outgrows an average shuffle partition, within 0.01% and 1%."""
+    return max(0.0001, min(0.01, 1.0 / shuffle_partitions(spark)))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Non-NULL keys holding more than ``share`` of the rows (at most ``1 / share`` keys).
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> dict:
+    """Non-NULL keys holding more than ``share`` of the rows (at most ``1 / share``), each with its number of parts.
 
     Two small jobs: a row count and a per-key count filtered to the hot ones.
     """
-    total = df.count()
-    if total == 0:
-        return []
+    most = share * df.count()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[0] for r in counts.where(F.col("__n") > share * total).select(key).collect()]
+    return {r[0]: math.ceil(r[1] / most) for r in counts.where(F.col("__n") > most).collect()} if most else {}
+
+
+def _parts(key: Column, hot: dict) -> Column:
+    """How many parts the rows of a key are spread over: a power of two, 1 for keys that are not hot."""
+    sizes: dict[int, list] = {}
+    for value, parts in hot.items():
+        sizes.setdefault(1 << (parts - 1).bit_length(), []).append(value)
+    out = F.lit(1)
+    for parts, values in sizes.items():
+        out = F.when(key.isin(values), parts).otherwise(out)
+    return out
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                hot: list | None = None, salts: int | None = None) -> DataFrame:
-    """``big`` joined to ``small`` on ``big_key == small_key``, with hot keys split ``salts`` ways.
+                hot: dict | None = None) -> DataFrame:
+    """``big`` joined to ``small`` on ``big_key == small_key``, with the keys of ``hot`` split (see ``hot_keys``).
 
     ``how`` must keep every ``big`` row or drop non-matching ones (inner,
     left, left_semi, left_anti); ``small`` must not hold column ``__salt``.
     """
-    hot = list(hot or [])
+    hot = hot or {}
     if not hot and how in ("inner", "left_semi"):
         return big.join(small, big[big_key] == small[small_key], how)
-    salts = salts or shuffle_partitions(big.sparkSession)
     row = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.withColumn("__salt", F.when(F.col(big_key).isNull(), F.pmod(row, F.lit(1 << 20)))  # these match nothing
-                       .when(F.col(big_key).isin(hot), F.pmod(row, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    s = small.withColumn("__salt_s", F.explode(copies))
+                       .otherwise(F.pmod(row, _parts(F.col(big_key), hot))).cast("int"))
+    s = small.withColumn("__salt_s", F.explode(F.sequence(F.lit(0), _parts(F.col(small_key), hot) - 1)))
     joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt_s"]), how)
     return joined.drop("__salt", "__salt_s")

@@ -2,9 +2,10 @@
 
 Each step reads the tables written by the previous layer (not the raw
 plan), so lineage is cut at every layer and a lost executor costs only the
-step it was running.  A step is recorded in the lake's run log after its
-table is fully written; a rerun after a failure skips recorded steps and
-redoes the rest, overwriting any partial output of the failed step.
+step it was running.  A step is recorded in the lake's run log, under the id
+of its run, after its table is fully written.  Resuming a failed run by its id
+skips recorded steps and redoes the rest, overwriting any partial output of the
+failed step.  A run with a new id, such as the next day's, takes in all data anew.
 """
 
 from __future__ import annotations
@@ -54,13 +55,13 @@ def _accepted(spark: SparkSession, lake: str, table: str) -> DataFrame:
     return _read(spark, lake, "silver", table).where(F.col("outcome") == "accepted")
 
 
-def _hot(spark: SparkSession, lake: str) -> list:
+def _hot(spark: SparkSession, lake: str) -> dict:
     """Hot account ids of the bronze transactions, split across tasks in account joins."""
     return hot_keys(_read(spark, lake, "bronze", "transactions").select("account_id"), "account_id",
                     hot_share(spark))
 
 
-def _hot_customers(spark: SparkSession, lake: str, table: str) -> list:
+def _hot_customers(spark: SparkSession, lake: str, table: str) -> dict:
     """Hot customer ids of a bronze table (loans or accounts), split in customer joins."""
     return hot_keys(_read(spark, lake, "bronze", table).select("customer_id"), "customer_id", hot_share(spark))
 
@@ -112,11 +113,11 @@ STEPS: list[Step] = [
 RUN_LOG_SCHEMA = "run_id string, layer string, table_name string, row_count bigint, finished_at timestamp"
 
 
-def completed(spark: SparkSession, lake: str) -> set[tuple[str, str]]:
-    """(layer, table) of steps recorded as finished in the lake's run log (a bounded, tiny table)."""
+def completed(spark: SparkSession, lake: str, run_id: str) -> set[tuple[str, str]]:
+    """(layer, table) of the steps that the lake's run log records as finished in this run."""
     try:
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{lake}/_run_log")
-        return {(r["layer"], r["table_name"]) for r in log.select("layer", "table_name").distinct().collect()}
+        return {(r["layer"], r["table_name"]) for r in log.where(F.col("run_id") == run_id).collect()}
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return set()
@@ -125,9 +126,9 @@ def completed(spark: SparkSession, lake: str) -> set[tuple[str, str]]:
 
 def run_batch_layers(spark: SparkSession, root: str, lake: str, run_id: str | None = None,
                      stop_after: str | None = None) -> DataFrame:
-    """Run every step not yet recorded; return this run's report (layer, table, row_count, status)."""
+    """Run every step that run ``run_id`` (by default a new one) has not finished; report (layer, table, row_count, status)."""
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    done = completed(spark, lake)
+    done = completed(spark, lake, run_id)
     report = []
     for step in STEPS:
         name = f"{step.layer}.{step.table}"

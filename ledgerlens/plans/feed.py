@@ -106,7 +106,7 @@ def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 FEED_SILVER_COLUMNS = ["source_file", "line_no"] + TRANSACTION_COLUMNS + ["outcome", "reasons"]
 
 
-def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
+def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: dict | None = None) -> DataFrame:
     """Accepted and rejected feed rows with reasons; later copies of an id are dropped."""
     checked = conformed.withColumn("reasons", flags(
         ("type_failure", F.size("failed_columns") > 0),
@@ -121,7 +121,7 @@ def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: list | None =
         .select(*FEED_SILVER_COLUMNS, "batch_id")
 
 
-def classified_feed(spark: SparkSession, root: str, hot: list | None = None) -> DataFrame:
+def classified_feed(spark: SparkSession, root: str, hot: dict | None = None) -> DataFrame:
     """Accepted and rejected feed rows of ``root`` (with batch_id), computed lazily."""
     return classify_feed(conformed_feed(spark, root), read_table(spark, root, "accounts"), hot)
 

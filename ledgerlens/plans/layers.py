@@ -14,73 +14,77 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
+from ..operators.dedup import keep_first, repeated
 from ..operators.quality import link_flag
-from ..operators.skew import hot_keys, hot_share
+from ..operators.skew import hot_keys, hot_share, salted_join
 from ..session import work_dir
 from ..sources.tables import read_table
 
 
-def hot_accounts(spark: SparkSession, root: str, share: float | None = None) -> list:
-    """Accounts holding more than ``share`` of all transactions (at most ``1 / share`` ids).
-
-    By default a key is hot once it outgrows an average shuffle partition
-    (``1 / spark.sql.shuffle.partitions``, at most 1%), so the list holds at
-    most max(100, shuffle partitions) ids.  Reads only the account column.
-    """
+def hot_accounts(spark: SparkSession, root: str, share: float | None = None) -> dict:
+    """Accounts holding more than ``share`` of all transactions, for ``salted_join``.  Reads only the account column."""
     share = share if share is not None else hot_share(spark)
     return hot_keys(read_table(spark, root, "transactions").select("account_id"), "account_id", share)
 
 
 def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame,
-             columns: list[str], hot: list | None = None) -> DataFrame:
+             columns: list[str], hot: dict | None = None) -> DataFrame:
     """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
     One pass over the input: valid rows collapse to one per ``key`` (the
     smallest by ``order``), while rows with reasons group by their whole
-    content and come back as many times as they occurred, so rejected copies
-    are all kept.  Every expression is deterministic, so Spark can reuse the
-    result's shuffle when a plan reads it twice.  Then one left join against
-    the distinct account ids flags orphans.  ``columns`` are the output
-    columns before outcome and reasons; ``hot`` lists account ids to split
-    in the account join.
+    content with a count.  Then one left join against the distinct account ids
+    flags orphans, and rejected rows come back as many times as they occurred.
+    Every expression is deterministic, so Spark can reuse the result's shuffle
+    when a plan reads it twice.  ``columns`` are the output columns before
+    outcome and reasons; ``hot`` lists account ids to split in the account join.
     """
     valid = F.size("reasons") == 0
     rest = [c for c in checked.columns if c != key and c not in order]
-    keyed = checked.withColumn("__copy", F.when(~valid, F.struct(*[F.col(c) for c in order + rest])))
-    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("__best")
-    grouped = keyed.groupBy(key, "__copy").agg(best, F.count(F.lit(1)).alias("__n"))
-    kept = grouped.select(
-        key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
-        F.explode(F.array_repeat(F.lit(True), F.when(F.col("__copy").isNull(), F.lit(1))
-                                 .otherwise(F.col("__n")).cast("int"))).alias("__one"))
+    content = F.struct(*[F.col(c) for c in order + rest])
+    grouped = checked.withColumn("__copy", F.when(~valid, content)).groupBy(key, "__copy").agg(
+        F.min(content).alias("__best"), F.count(F.lit(1)).alias("__n"))
+    kept = grouped.select(key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
+                          F.when(F.col("__copy").isNull(), F.lit(1)).otherwise(F.col("__n")).alias("__times"))
     linked = link_flag(kept, "account_id", accounts, "account_id", "__known", hot)
-    is_valid = F.size("reasons") == 0
-    return linked.select(
+    return repeated(linked.select(
         *columns,
-        F.when(is_valid & F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(is_valid & ~F.col("__known"), F.array(F.lit("orphan_account"))).otherwise(F.col("reasons"))
-        .alias("reasons"))
+        F.when(valid & F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(valid & ~F.col("__known"), F.array(F.lit("orphan_account"))).otherwise(F.col("reasons"))
+        .alias("reasons"), "__times"), "__times")
 
 
-def classify_transactions(transactions: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
-    """The seven transaction columns plus ``outcome`` ('accepted'/'rejected') and sorted ``reasons``."""
-    tx = transactions.select(*TRANSACTION_COLUMNS)
-    checked = tx.withColumn("reasons", flags(
+def _checked(transactions: DataFrame) -> DataFrame:
+    """The transaction columns and the ``reasons`` that a row's own values give to reject it."""
+    return transactions.select(*TRANSACTION_COLUMNS).withColumn("reasons", flags(
         ("null_id", F.col("transaction_id").isNull()),
         ("null_account", F.col("account_id").isNull()),
         ("too_long", too_long(TRANSACTIONS.lengths)),
         ("bad_amount", F.col("amount") <= 0),
         ("null_date", F.col("transaction_date").isNull()),
     ))
+
+
+def classify_transactions(transactions: DataFrame, accounts: DataFrame, hot: dict | None = None) -> DataFrame:
+    """The seven transaction columns plus ``outcome`` ('accepted'/'rejected') and sorted ``reasons``."""
     order = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    return classify(checked, "transaction_id", order, accounts, TRANSACTION_COLUMNS, hot)
+    return classify(_checked(transactions), "transaction_id", order, accounts, TRANSACTION_COLUMNS, hot)
 
 
-def accepted_transactions(spark: SparkSession, root: str, hot: list | None = None) -> DataFrame:
+def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One valid row per transaction id, whether its account exists or not.
+
+    An inner join with a table of one row per account leaves the accepted
+    transactions, so jobs that need account columns join accounts once.
+    """
+    valid = _checked(read_table(spark, root, "transactions")).where(F.size("reasons") == 0)
+    return keep_first(valid.drop("reasons"), ["transaction_id"])
+
+
+def accepted_transactions(spark: SparkSession, root: str, hot: dict | None = None) -> DataFrame:
     """Accepted silver transactions, computed lazily from the raw tables."""
-    classified = classify_transactions(read_table(spark, root, "transactions"),
-                                       read_table(spark, root, "accounts"), hot)
-    return classified.where(F.col("outcome") == "accepted").select(*TRANSACTION_COLUMNS)
+    accounts = read_table(spark, root, "accounts").select(F.col("account_id").alias("__aid")).distinct()
+    return salted_join(valid_transactions(spark, root), accounts, "account_id", "__aid", "left_semi", hot)
 
 
 def write_by_outcome(df: DataFrame, path: str) -> DataFrame:

@@ -17,9 +17,9 @@ from ..operators.dedup import keep_first
 from ..operators.running import BALANCE, daily_totals, running_total
 from ..session import work_dir
 from ..sources.sql import run_sql
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored
 from ..operators.skew import hot_keys, hot_share, salted_join
-from .layers import accepted_transactions, hot_accounts
+from .layers import accepted_transactions, hot_accounts, valid_transactions
 
 # --------------------------------------------------------------------------- dimensions
 
@@ -102,21 +102,26 @@ FROM (SELECT unnest(generate_series(min(transaction_date), max(transaction_date)
 # --------------------------------------------------------------------------- facts
 
 
-def build_fact_loans(loans: DataFrame, customers_dim: DataFrame, hot: list | None = None) -> DataFrame:
+def current_loans(loans: DataFrame) -> DataFrame:
+    """One row per non-NULL loan id, the smallest by the other columns, NULLs first."""
+    return keep_first(loans.where(F.col("loan_id").isNotNull()), ["loan_id"],
+                      ["customer_id", "loan_type", "principal_amount", "interest_rate", "tenure_months", "status"])
+
+
+def build_fact_loans(loans: DataFrame, customers_dim: DataFrame, hot: dict | None = None) -> DataFrame:
     """One row per non-NULL loan id with the customer's branch from the customer dimension.
 
     ``hot`` customer ids (a customer holding a large share of loans) are split across tasks.
     """
-    kept = keep_first(loans.where(F.col("loan_id").isNotNull()), ["loan_id"],
-                      ["customer_id", "loan_type", "principal_amount", "interest_rate", "tenure_months", "status"])
+    kept = current_loans(loans)
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("branch_id").alias("customer_branch_id"))
     return salted_join(kept, cust, "customer_id", "__cid", "left", hot).drop("__cid")
 
 
-def build_fact_transactions(accepted: DataFrame, accounts_dim: DataFrame, hot: list | None = None) -> DataFrame:
-    """Accepted transactions with date key and the account's customer and branch (``hot`` accounts split)."""
+def build_fact_transactions(valid: DataFrame, accounts_dim: DataFrame, hot: dict | None = None) -> DataFrame:
+    """Valid transactions of known accounts with date key and the account's customer and branch (``hot`` accounts split)."""
     acc = accounts_dim.select(F.col("account_id").alias("__aid"), F.col("customer_id"), F.col("branch_id"))
-    joined = salted_join(accepted, acc, "account_id", "__aid", "left", hot)
+    joined = salted_join(valid, acc, "account_id", "__aid", "inner", hot)
     return joined.select("transaction_id", date_key(F.col("transaction_date")).alias("date_key"), "account_id",
                          "customer_id", "branch_id", "transaction_type", "channel", "status", "amount")
 
@@ -130,15 +135,14 @@ def fact_loans(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction fact: one row per accepted silver transaction with its dimension keys."""
-    hot = hot_accounts(spark, root)
-    return build_fact_transactions(accepted_transactions(spark, root, hot), dim_account(spark, root), hot)
+    return build_fact_transactions(valid_transactions(spark, root), dim_account(spark, root), hot_accounts(spark, root))
 
 
 # --------------------------------------------------------------------------- enrichment and gold
 
 
 def account_profile(accounts_dim: DataFrame, customers_dim: DataFrame, branches_dim: DataFrame,
-                    hot_customers: list | None = None) -> DataFrame:
+                    hot_customers: dict | None = None) -> DataFrame:
     """Account-sized table: each account with its customer and its own branch.
 
     ``hot_customers`` (customers holding a large share of accounts) are split across tasks.
@@ -153,25 +157,24 @@ def account_profile(accounts_dim: DataFrame, customers_dim: DataFrame, branches_
             .join(br, F.col("account_branch_id") == br["__bid"], "left").drop("__bid"))
 
 
-def enrich(accepted: DataFrame, profile: DataFrame, hot: list | None = None) -> DataFrame:
-    """Accepted transactions plus account, customer and account-branch attributes (one join).
+def enrich(valid: DataFrame, profile: DataFrame, hot: dict | None = None) -> DataFrame:
+    """Valid transactions of known accounts plus account, customer and account-branch attributes (one join).
 
     ``hot`` account ids are split across tasks (see ``operators.skew``).
     """
     prof = profile.withColumnRenamed("account_id", "__aid")
-    return salted_join(accepted, prof, "account_id", "__aid", "left", hot).select(
+    return salted_join(valid, prof, "account_id", "__aid", "inner", hot).select(
         *TRANSACTION_COLUMNS, "customer_id", "account_type", "account_status", "account_branch_id",
         "customer_name", "customer_city", "branch_city", "branch_state")
 
 
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted silver transactions with account, customer and account-branch attributes."""
-    hot = hot_accounts(spark, root)
     accounts = dim_account(spark, root)
     hot_customers = hot_keys(read_table(spark, root, "accounts").select("customer_id"), "customer_id",
                              hot_share(spark))
     profile = account_profile(accounts, dim_customer(spark, root), dim_branch(spark, root), hot_customers)
-    return enrich(accepted_transactions(spark, root, hot), profile, hot)
+    return enrich(valid_transactions(spark, root), profile, hot_accounts(spark, root))
 
 
 def branch_monthly(enriched: DataFrame) -> DataFrame:
@@ -218,7 +221,7 @@ def running_balance_of(accepted: DataFrame, accounts_dim: DataFrame, sign=signed
     signed = accepted.select("account_id", "transaction_id", "transaction_date",
                              sign(F.col("transaction_type"), F.col("amount")).alias("signed_amount"))
     opening = accounts_dim.select("account_id", F.col("opening_balance").alias("opening"))
-    return running_total(signed, "account_id", "transaction_date", "transaction_id", "signed_amount",
+    return running_total(stored(signed, "signed-transactions"), "account_id", "transaction_date", "transaction_id", "signed_amount",
                          out="balance", opening=opening) \
         .select("account_id", "transaction_id", "transaction_date", "signed_amount", "balance")
 
@@ -296,7 +299,7 @@ def customer_holdings(spark: SparkSession, root: str) -> DataFrame:
     cust = dim_customer(spark, root).select("customer_id")
     acc = dim_account(spark, root).groupBy(F.col("customer_id").alias("__a")).agg(
         F.count(F.lit(1)).alias("account_count"), F.sum("opening_balance").alias("total_opening_balance"))
-    loans = fact_loans(spark, root).groupBy(F.col("customer_id").alias("__l")).agg(
+    loans = current_loans(read_table(spark, root, "loans")).groupBy(F.col("customer_id").alias("__l")).agg(
         F.count(F.lit(1)).alias("loan_count"), F.sum("principal_amount").alias("total_principal"))
     out = cust.join(acc, cust["customer_id"] == acc["__a"], "left").join(
         loans, cust["customer_id"] == loans["__l"], "left")
@@ -322,7 +325,7 @@ def branch_portfolio(spark: SparkSession, root: str) -> DataFrame:
     account_counts = accounts.groupBy(F.col("branch_id").alias("__b")).agg(F.count(F.lit(1)).alias("account_count"))
     loans = fact_loans(spark, root).groupBy(F.col("customer_branch_id").alias("__b")).agg(
         F.count(F.lit(1)).alias("loan_count"))
-    per_account = accepted_transactions(spark, root, hot_accounts(spark, root)).groupBy(F.col("account_id").alias("__aid")).agg(
+    per_account = valid_transactions(spark, root).groupBy(F.col("account_id").alias("__aid")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     tx = per_account.join(accounts.select("account_id", "branch_id"),
                           per_account["__aid"] == F.col("account_id")) \

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -30,17 +32,32 @@ def test_silver_accounts_for_every_input_row(spark, odd):
     assert classified.where("outcome = 'accepted'").select("transaction_id").distinct().count() == accepted
 
 
-def test_batch_flow_restarts_after_a_failure(spark, sf001, tmp_path):
+def test_batch_flow_resumes_a_failed_run(spark, sf001, tmp_path):
     lake = str(tmp_path / "lake")
     with pytest.raises(batch_run.StepFailed):
-        batch_run.run_batch_layers(spark, sf001, lake, stop_after="silver.transactions")
+        batch_run.run_batch_layers(spark, sf001, lake, run_id="first", stop_after="silver.transactions")
     report = {(r["layer"], r["table_name"]): r["status"]
-              for r in batch_run.run_batch_layers(spark, sf001, lake).collect()}
+              for r in batch_run.run_batch_layers(spark, sf001, lake, run_id="first").collect()}
     assert report[("silver", "transactions")] == "skipped"
     assert report[("gold", "branch_monthly")] == "written"
-    again = batch_run.run_batch_layers(spark, sf001, lake).collect()
+    again = batch_run.run_batch_layers(spark, sf001, lake, run_id="first").collect()
     assert all(r["status"] == "skipped" for r in again)
     raw = pq.ParquetFile(f"{sf001}/bank_transactions.parquet").metadata.num_rows
     assert spark.read.parquet(f"{lake}/bronze/transactions").count() == raw
-    months = spark.read.parquet(f"{lake}/gold/branch_monthly").select("month").distinct().count()
-    assert months > 0
+
+
+def test_batch_flow_takes_in_the_next_day(spark, sf001, tmp_path):
+    root, lake = tmp_path / "root", str(tmp_path / "lake")
+    shutil.copytree(sf001, root)
+
+    def counted() -> int:
+        batch_run.run_batch_layers(spark, str(root), lake)
+        return spark.read.parquet(f"{lake}/gold/branch_monthly").agg(F.sum("transaction_count")).first()[0]
+
+    first = counted()
+    old = read_table(spark, sf001, "transactions")
+    good = layers.accepted_transactions(spark, sf001).limit(5)
+    new = good.withColumn("transaction_id", F.concat(F.lit("new-"), F.substring("transaction_id", 1, 20)))  # made-up
+    (root / "bank_transactions.parquet").unlink()
+    old.unionByName(new).write.parquet(str(root / "bank_transactions.parquet"))
+    assert counted() == first + 5

@@ -126,14 +126,44 @@ def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
         .alias("account_id"))
     small = spark.createDataFrame([("HOT", "x")] + [(f"A{i:03d}", "y") for i in range(40)], "aid string, tag string")
     hot = hot_keys(big, "account_id", share=0.1)
-    assert hot == ["HOT"]
+    before = {name: spark.conf.get(name) for name in (
+        "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    assert hot == {"HOT": 4}
     for how in ("left", "inner", "left_anti"):
         plain = sorted(map(tuple, big.join(small, big["account_id"] == small["aid"], how).collect()), key=str)
-        salted = sorted(map(tuple, salted_join(big, small, "account_id", "aid", how, hot, salts=6).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(big, small, "account_id", "aid", how, hot).collect()), key=str)
         assert salted == plain, how
-    spread = salted_join(big, small, "account_id", "aid", "left", hot, salts=6) \
-        .where("account_id = 'HOT'").select(F.pmod(F.xxhash64("id", "account_id"), F.lit(6)).alias("s")).distinct()
-    assert spread.count() == 6
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        joined = salted_join(big, small, "account_id", "aid", "left", hot).where("account_id = 'HOT'")
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 3000 and max(sizes) < 2000 and 2 <= len(sizes) <= 4, "parts follow the key, not the partitions"
+
+
+def test_copies_of_hot_keys_do_not_grow_with_the_cluster(spark):
+    from ledgerlens.operators.skew import hot_keys, hot_share
+    rows = spark.range(20_000).select((F.col("id") % 7).cast("string").alias("k"))  # made-up: every key is hot
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "800000")
+    try:
+        share = hot_share(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    hot = hot_keys(rows, "k", share)
+    assert len(hot) == 7 and sum(hot.values()) <= 1 / share + len(hot)
+    assert hot_keys(rows.limit(0), "k", share) == {}
+
+
+def test_repeated_rows_come_back_as_often_as_counted(spark):
+    from ledgerlens.operators.dedup import repeated
+    counted = spark.createDataFrame([("a", 1), ("b", 65536), ("c", 65537), ("d", 200_000)], "k string, n long")
+    got = {r["k"]: r["count"] for r in repeated(counted, "n").groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 65536, "c": 65537, "d": 200_000}
 
 
 def test_running_total_splits_a_hot_day_and_stays_exact(spark):

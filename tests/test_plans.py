@@ -61,3 +61,10 @@ def test_hot_account_is_salted_in_the_enrichment_join(spark, sf001):
     assert hot_accounts(spark, sf001), "the data has a hot account"
     text = plan_of(wh.enriched_transactions(spark, sf001))
     assert "xxhash64" in text and "Generate" in text
+
+
+def test_enrichment_reads_accounts_once_for_the_transactions(spark, sf001):
+    """Existence and attributes of an account come from one join; the accounts are scanned for nothing else."""
+    import re
+    text = plan_of(wh.enriched_transactions(spark, sf001))
+    assert len(re.findall(r"FileScan parquet .*?/accounts\.parquet", text)) == 1

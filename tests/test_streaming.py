@@ -158,3 +158,28 @@ def test_invalid_utf8_is_kept(spark):
     # Made-up record whose value is no valid UTF-8.
     records = spark.createDataFrame([(b"A1", b"\xff{", "t", 0, 0, dt.datetime(2025, 2, 1))], m.MESSAGE_SCHEMA)
     assert m.bronze_records(records).first()["payload"] == "�{"
+
+
+def test_feed_stream_restarts_and_numbers_lines_over_splits(spark, tmp_path):
+    """Each line of each landed file is in bronze once, with its number, however the files are cut for reading."""
+    from ledgerlens.streaming.feed import read_feed_bronze, stream_feed_files
+    landing, bronze, checkpoint = tmp_path / "landing", str(tmp_path / "bronze"), str(tmp_path / "checkpoint")
+    landing.mkdir()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    expected = set()
+    try:
+        for day, count in ((1, 400), (2, 3), (3, 150)):  # made-up files
+            name = f"txn_2025010{day}.csv"
+            rows = [f"T{day}-{i},A{i % 5},2025-01-0{day},CREDIT,{i}.50,UPI,SUCCESS" for i in range(count)]
+            header = "transaction_id,account_id,transaction_date,transaction_type,amount,channel,status"
+            (landing / name).write_text("\n".join([header, *rows]) + "\n")
+            expected |= {(f"T{day}-{i}", name, i + 2) for i in range(count)}
+            stream_feed_files(spark, str(landing), bronze, checkpoint).awaitTermination()
+        stream_feed_files(spark, str(landing), bronze, checkpoint).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    found = [(r["transaction_id"], r["source_file"], r["line_no"]) for r in read_feed_bronze(spark, bronze).collect()]
+    assert len(found) == len(expected) and set(found) == expected
