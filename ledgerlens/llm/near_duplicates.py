@@ -178,11 +178,14 @@ def _missed_links(members: DataFrame, texts: DataFrame, found: DataFrame, id_typ
     ranked = rows.join(common, "shingle").withColumn(
         "place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("spread", "shingle")))
     leading = stored(ranked.where(f"place <= size - ceil({PERCENT} * size / 100) + 1").drop("spread"), "leading")
-    a, b = (leading.select(*(F.col(c).alias(f"{c}_{x}") for c in leading.columns)) for x in "ab")
-    pairs = a.join(b, (F.col("shingle_a") == F.col("shingle_b")) & F.expr(
-        f"""node_a < node_b and component_a <> component_b
-            and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)
-            and {100 + PERCENT} * (1 + least(size_a - place_a, size_b - place_b)) >= {PERCENT} * (size_a + size_b)"""))
+    a, b = (leading.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "node", "size", "place")))
+            for x in "ab")
+    # Components meet first, so that the members of one, however many, are never paired with each other.
+    between = a.select("shingle", "component_a").distinct().join(
+        b.select("shingle", "component_b").distinct(), "shingle").where("component_a < component_b")
+    pairs = between.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(
+        f"""100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)
+            and {100 + PERCENT} * (1 + least(size_a - place_a, size_b - place_b)) >= {PERCENT} * (size_a + size_b)""")
     links = _confirm(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), texts, id_type)
     of = unsettled.select("node", "component")
     return links.join(of.toDF("a", "from"), "a").join(of.toDF("b", "to"), "b").select(
