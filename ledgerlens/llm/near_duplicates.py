@@ -180,9 +180,16 @@ def _missed_links(members: DataFrame, texts: DataFrame, found: DataFrame, id_typ
     leading = stored(ranked.where(f"place <= size - ceil({PERCENT} * size / 100) + 1").drop("spread"), "leading")
     a, b = (leading.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "node", "size", "place")))
             for x in "ab")
-    # Components meet first, so that the members of one, however many, are never paired with each other.
-    between = a.select("shingle", "component_a").distinct().join(
-        b.select("shingle", "component_b").distinct(), "shingle").where("component_a < component_b")
+    # Components meet first, within the bounds that their members allow, so that the members of one, however many,
+    # are never paired with each other.
+    groups = leading.groupBy("shingle", "component").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max(F.col("size") - F.col("place")).alias("rest"))
+    left, right = (groups.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "low", "high", "rest")))
+                   for x in "ab")
+    between = left.join(right, "shingle").where(
+        f"""component_a < component_b and 100 * least(high_a, high_b) >= {PERCENT} * greatest(low_a, low_b)
+            and {100 + PERCENT} * (1 + least(rest_a, rest_b)) >= {PERCENT} * (low_a + low_b)""").select(
+        "shingle", "component_a", "component_b")
     pairs = between.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(
         f"""100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)
             and {100 + PERCENT} * (1 + least(size_a - place_a, size_b - place_b)) >= {PERCENT} * (size_a + size_b)""")
