@@ -15,7 +15,7 @@ from ledgerlens.llm.line_dedup import without_boilerplate
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import packed_sequences
 from ledgerlens.llm.quality_classifier import LEAST_QUALITY, with_quality
-from ledgerlens.llm.tables import stored
+from ledgerlens.sources.tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

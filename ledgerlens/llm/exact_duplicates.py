@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .fuse_filter import FuseFilter, build, maybe_in
-from .tables import stored
+from ..sources.tables import stored
 
 KEYS_PER_FILTER = 50_000
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
-from .tables import stored
+from ..sources.tables import stored
 from .words import BASE, mix, slices, words
 
 END = np.uint64(1)  # stands for the end of a text, and for what precedes its first word

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 
 LEAST_SITES = 5
 SKETCH_SIZE = 12  # log2 of its registers: a standard error of 1.6 %

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import stored
+from ..sources.tables import stored
 from .words import mix, powers, slices, windows, words
 
 SHINGLE_WORDS = 5

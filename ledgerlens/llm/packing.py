@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 from .token_ids import word_tokenizer
 
 LENGTH = 4096

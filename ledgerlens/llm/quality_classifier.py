@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .style import COUNTS, style
-from .tables import stored
+from ..sources.tables import stored
 
 MOST_LABELS = 20_000  # labelled documents to fit on, taken by a hash of their ids
 MOST_BROADCAST_SITES = 100_000

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .style import COUNTS, style
-from .tables import stored
+from ..sources.tables import stored
 
 # name: (votes good if, votes bad if); neither: abstains.  That one flaw is absent says little, so most
 # rules can only vote bad.
