@@ -27,17 +27,17 @@ def hot_accounts(spark: SparkSession, root: str, share: float | None = None) ->
     return hot_keys(read_table(spark, root, "transactions").select("account_id"), "account_id", share)
 
 
-def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame,
-             columns: list[str], hot: dict | None = None) -> DataFrame:
+def classify(checked: DataFrame, key: str, order: list[str], parents: DataFrame | None, columns: list[str],
+             hot: dict | None = None, link: str = "account_id", orphan: str = "orphan_account") -> DataFrame:
     """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
     One pass over the input: valid rows collapse to one per ``key`` (the
     smallest by ``order``), while rows with reasons group by their whole
-    content with a count.  Then one left join against the distinct account ids
-    flags orphans, and rejected rows come back as many times as they occurred.
+    content with a count.  Then one left join against the distinct ``link`` ids of
+    ``parents`` flags orphans (none without ``parents``), and rejected rows come back as many times as they occurred.
     Every expression is deterministic, so Spark can reuse the result's shuffle
     when a plan reads it twice.  ``columns`` are the output columns before
-    outcome and reasons; ``hot`` lists account ids to split in the account join.
+    outcome and reasons; ``hot`` lists parent ids to split in that join.
     """
     valid = F.size("reasons") == 0
     rest = [c for c in checked.columns if c != key and c not in order]
@@ -46,11 +46,12 @@ def classify(checked: DataFrame, key: str, order: list[str], accounts: DataFrame
         F.min(content).alias("__best"), F.count(F.lit(1)).alias("__n"))
     kept = grouped.select(key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
                           F.when(F.col("__copy").isNull(), F.lit(1)).otherwise(F.col("__n")).alias("__times"))
-    linked = link_flag(kept, "account_id", accounts, "account_id", "__known", hot)
+    linked = (kept.withColumn("__known", F.lit(True)) if parents is None else
+              link_flag(kept, link, parents, link, "__known", hot))
     return repeated(linked.select(
         *columns,
         F.when(valid & F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(valid & ~F.col("__known"), F.array(F.lit("orphan_account"))).otherwise(F.col("reasons"))
+        F.when(valid & ~F.col("__known"), F.array(F.lit(orphan))).otherwise(F.col("reasons"))
         .alias("reasons"), "__times"), "__times")
 
 

@@ -6,10 +6,12 @@ which, like Spark's anti join, reports a NULL child key as broken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import CITY_STATE, TABLE_SPECS
+from ..model import CITY_STATE, LINKS, TABLE_SPECS
 from ..operators.profiling import union_all
 from ..operators.quality import (key_violations, length_violations as length_check, mapping_violations,
                                  orphans, required_violations, violation_report as report, violations,
@@ -314,3 +316,45 @@ DUPLICATE_KEY_COUNTS_SQL = " UNION ALL ".join(
     f"count(DISTINCT coalesce({c.key}, chr(0))) AS distinct_keys, "
     f"count(*) - count(DISTINCT coalesce({c.key}, chr(0))) AS surplus_keys FROM {c.file}"
     for name, c in TABLE_SPECS.items())
+
+
+def _bare(value: Column) -> Column:
+    """An id without spaces at its ends, with A-Z in lower case."""
+    return F.translate(F.btrim(value, F.lit(" ")), ascii_uppercase, ascii_lowercase)
+
+
+def link_repairs(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
+    """(broken_value, proposed_id, row_count) for each value of ``column`` that equals no parent id.
+
+    The proposal is the one parent id that differs only in case or outer spaces; NULL if there is none or several.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("broken_value")).agg(
+        F.count("*").alias("row_count"))
+    ids = parent.select(F.col(parent_column).alias("id")).where(F.col("id").isNotNull()).distinct()
+    broken = values.join(ids, F.col("broken_value") == F.col("id"), "left_anti")
+    near = ids.groupBy(_bare(F.col("id")).alias("bare")).agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        F.col("first") == F.col("last"))
+    return broken.join(near, _bare(F.col("broken_value")) == F.col("bare"), "left").select(
+        "broken_value", F.col("first").alias("proposed_id"), "row_count")
+
+
+def broken_link_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Broken parent ids of all links, with the real id where only case or outer spaces differ."""
+    tables = load_tables(spark, root)
+    return union_all([
+        link_repairs(tables[child], tables[parent], column, parent_column).select(
+            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "broken_value", "proposed_id", "row_count")
+        for child, column, parent, parent_column in LINKS])
+
+
+def _bare_sql(value: str) -> str:
+    return f"translate(trim({value}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+BROKEN_LINK_REPAIRS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, {column} AS broken_value, "
+    f"(SELECT CASE WHEN count(DISTINCT p.{key}) = 1 THEN min(p.{key}) END FROM {TABLE_SPECS[parent].file} p "
+    f"WHERE {_bare_sql(f'p.{key}')} = {_bare_sql(f'c.{column}')}) AS proposed_id, count(*) AS row_count "
+    f"FROM {TABLE_SPECS[child].file} c WHERE {column} IS NOT NULL AND {column} NOT IN "
+    f"(SELECT {key} FROM {TABLE_SPECS[parent].file} WHERE {key} IS NOT NULL) GROUP BY {column}"
+    for child, column, parent, key in LINKS)

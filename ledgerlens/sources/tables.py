@@ -1,7 +1,7 @@
 """Readers for the raw extracts.
 
 Raw tables live in one root folder as ``<file>.parquet`` or, where there is
-none, as ``<file>.csv``.  Parquet reads are lazy: Catalyst prunes unused columns and
+none, as ``<name>.csv`` (transactions.csv for bank_transactions).  Parquet reads are lazy: Catalyst prunes unused columns and
 pushes filters into the scan, so a job that needs two columns reads two.
 """
 
@@ -28,16 +28,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND" or name not in TABLE_SPECS:
             raise
-    return read_csv_extract(spark, table_path(root, file, "csv"), TABLE_SPECS[name].schema)
+    return read_csv_extract(spark, table_path(root, name, "csv"), TABLE_SPECS[name].schema)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files and bind their columns to ``schema`` by header name, in any order.
 
     Extra columns are left out; an empty field, or one that its type cannot hold, is NULL.
+    Files are cut at line ends and read in parallel, unless a line has an odd number of
+    quotes: then some value holds a line break, and each file is read as a whole.
     """
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
-    return text.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    quotes = F.regexp_count("value", F.lit('"'))
+    whole = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    text = spark.read.options(header=True, escape='"', multiLine=whole).csv(path)
+    return text.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

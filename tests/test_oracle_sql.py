@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import feed, layers, profiling as prof, quality as qual, warehouse as wh
+from ledgerlens.plans import activity, feed, layers, masters, profiling as prof, quality as qual, warehouse as wh
 from oracle import duck, rows_of_spark, rows_of_sql, same_rows
 
 # (job, reference SQL, whether row order is part of the result)
@@ -76,6 +76,11 @@ CASES = {
     "conflicting_key_versions": (qual.conflicting_key_versions, qual.CONFLICTING_KEY_VERSIONS_SQL, False),
     "duplicate_key_counts": (qual.duplicate_key_counts, qual.DUPLICATE_KEY_COUNTS_SQL, False),
     "channel_mix_by_branch": (wh.channel_mix_by_branch, wh.CHANNEL_MIX_BY_BRANCH_SQL, False),
+    "silver_masters": (masters.silver_masters, masters.CLASSIFIED_MASTERS_SQL, False),
+    "dormant_accounts": (activity.dormant_accounts, activity.DORMANT_ACCOUNTS_SQL, False),
+    "unusual_transactions": (activity.unusual_transactions, activity.UNUSUAL_TRANSACTIONS_SQL, False),
+    "customer_segments": (activity.customer_segments, activity.CUSTOMER_SEGMENTS_SQL, False),
+    "broken_link_repairs": (qual.broken_link_repairs, qual.BROKEN_LINK_REPAIRS_SQL, False),
 }
 
 

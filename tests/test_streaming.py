@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.streaming import jobs, messages as m
+from ledgerlens.streaming import alerts, jobs, messages as m
 import plain_rules as ref
 
 
@@ -183,3 +183,38 @@ def test_feed_stream_restarts_and_numbers_lines_over_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     found = [(r["transaction_id"], r["source_file"], r["line_no"]) for r in read_feed_bronze(spark, bronze).collect()]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def _alerts(silver, least=5):
+    """Count and total of each (account, hour) with enough transactions; hours start every ten minutes."""
+    found = defaultdict(lambda: [0, Decimal(0)])
+    for _, account, time, _, amount, _, _ in silver:
+        slot = time.replace(minute=time.minute // 10 * 10, second=0, microsecond=0)
+        for i in range(6):
+            found[account, slot - dt.timedelta(minutes=10 * i)][0] += 1
+            found[account, slot - dt.timedelta(minutes=10 * i)][1] += amount
+    return {k: v for k, v in found.items() if v[0] >= least}
+
+
+def test_burst_alerts_match_reference(spark, flow):
+    root, (_, silver) = flow
+    for least in (2, 5):
+        got = {(r["account_id"], r["window_start"]): [r["transaction_count"], r["total_amount"]]
+               for r in alerts.message_burst_alerts(spark, root, least).collect()}
+        assert got == _alerts(silver.values(), least)
+
+
+def test_burst_alert_grows_over_a_restart(spark, tmp_path):
+    # Made-up transactions around midnight: three in the first run, two in the second, one dated days ahead.
+    start = dt.datetime(2025, 2, 1, 23, 50)
+    rows = [(f"T{i}", "A1", start + dt.timedelta(minutes=5 * i), None, Decimal(i + 1), None, None) for i in range(5)]
+    rows.append(("T9", "A1", start + dt.timedelta(days=9), None, Decimal(1), None, None))
+    silver, path, checkpoint = (str(tmp_path / x) for x in ("silver", "activity", "checkpoint"))
+    for run, own in enumerate((rows[:3] + rows[5:], rows[3:5], [])):
+        spark.createDataFrame([(*r, min(r[2], start + dt.timedelta(hours=1))) for r in own], m.SILVER_STREAM_SCHEMA).write.parquet(
+            f"{silver}/{run}")
+        alerts.stream_activity(spark.readStream.schema(m.SILVER_STREAM_SCHEMA).parquet(f"{silver}/*"), path, checkpoint).awaitTermination()
+        got = {(r["account_id"], r["window_start"]): [r["transaction_count"], r["total_amount"]]
+               for r in alerts.read_alerts(spark, path).collect()}
+        assert got == (_alerts(rows) if run else {})
+    assert got
