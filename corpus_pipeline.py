@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.language_id import UNDETERMINED, language, language_model
+from ledgerlens.llm.language_id import language, language_model
 from ledgerlens.llm.line_dedup import without_boilerplate
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import packed_sequences
@@ -19,9 +19,14 @@ from ledgerlens.sources.tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without any go."""
-    found = docs.withColumn("lang", language(F.col("text"), language_model(docs))["lang"])
-    return found.where(F.col("lang") != UNDETERMINED).select(docs.columns)
+    """Set ``lang`` to the language of the text; texts without letters go.
+
+    Where no document has a language to learn from, ``lang`` stays as it is.
+    """
+    written, model = docs.where(F.col("text").rlike(r"\p{L}")), language_model(docs)
+    if not model.family.names:
+        return written
+    return written.withColumn("lang", language(F.col("text"), model)["lang"]).select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlens.llm import (chat_format, exact_duplicates, fuse_filter, language_id, language_scores, line_dedup,
                             near_duplicates, packing, quality_classifier, quality_rules, sentence_pieces, token_ids)
 from ledgerlens.llm.components import components
@@ -206,6 +207,12 @@ def test_languages_on_held_out_texts(spark, sf01):
     assert {r[0].lang for r in odd.select(language_id.language(odd["text"], model)).collect()} == {"und"}
 
 
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    rows = [(1, "river stone", None), (2, "日本語", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
+
+
 def test_word_probabilities_add_up_to_one(spark, docs, empty):
     model = language_scores.katz_model(docs)
     tables = model.ngrams.toPandas()
