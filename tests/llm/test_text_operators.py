@@ -213,6 +213,15 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark):
     assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
 
 
+def test_pipeline_keeps_one_row_of_each_class(spark):
+    # Made-up rows: repeated ones, copies without an id, and an id that stands for two texts.
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, a + " more"), (None, c), (None, c), (3, d), (None, d), (None, None), (None, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(
+        map(str, [(1, a), (2, b), (None, c), (3, d), (None, None), (None, None)]))
+
+
 def test_word_probabilities_add_up_to_one(spark, docs, empty):
     model = language_scores.katz_model(docs)
     tables = model.ngrams.toPandas()
