@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .words import slices, text_bytes
 
 FEATURES = 4096
-MOST_EXAMPLES = 4000  # labelled texts to learn from, taken by a hash of the text
+EXAMPLES = 1000  # distinct texts to learn each language from, about; all of them if it has fewer
 UNDETERMINED = "und"
 # Close relatives by language code; a language not listed is a family of its own.
 FAMILIES = {"en": "germanic", "de": "germanic", "nl": "germanic", "sv": "germanic", "da": "germanic", "no": "germanic",
@@ -115,21 +116,30 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
     return names.tolist(), scores
 
 
+def chosen_examples(examples: DataFrame) -> DataFrame:
+    """(lang, key, text): for each language about EXAMPLES distinct texts, taken by their hash ``key``."""
+    rows = examples.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("key"), "text")
+    share = rows.groupBy("lang").agg((EXAMPLES / F.approx_count_distinct("key")).alias("share"))
+    drawn = rows.join(F.broadcast(share), "lang").where(F.pmod("key", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    return drawn.groupBy("lang", "key").agg(F.min("text").alias("text"))
+
+
 def language_model(examples: DataFrame) -> LanguageModel:
-    """Learn from rows (text, lang); those without text or lang are left out."""
-    rows = examples.where("text is not null and lang is not null").select("text", "lang")
-    share = MOST_EXAMPLES / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    """Learn from rows (text, lang); those without text or lang are left out.
 
+    Every language is learnt, however rare.  What is gathered grows with the
+    number of languages, not with that of the texts.
+    """
     def vectors(batches):
         for batch in batches:
             for a, b in slices(batch.column("text"), row_size=FEATURES):
                 x = profiles(batch.column("text").slice(a, b - a))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([v.tobytes() for v in x], pa.binary()), batch.column("lang").slice(a, b - a)], ["x", "lang"])
+                    [pa.array([v.tobytes() for v in x], pa.binary()), *(batch.column(c).slice(a, b - a) for c in ("lang", "key"))],
+                    ["x", "lang", "key"])
 
-    found = rows.mapInArrow(vectors, "x binary, lang string").toArrow()
+    found = chosen_examples(examples).mapInArrow(vectors, "x binary, lang string, key long").toArrow()
+    found = found.take(pc.sort_indices(found.select(["lang", "key"]), [("lang", "ascending"), ("key", "ascending")]))
     x = np.empty((found.num_rows, FEATURES), np.float32)
     for i, vector in enumerate(found.column("x")):
         x[i] = np.frombuffer(vector.as_buffer(), np.float32)

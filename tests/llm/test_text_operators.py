@@ -222,6 +222,17 @@ def test_pipeline_keeps_one_row_of_each_class(spark):
         map(str, [(1, a), (2, b), (None, c), (3, d), (None, None), (None, None)]))
 
 
+def test_rare_languages_are_learnt_and_copies_count_once(spark):
+    # Made-up corpus: one common language, one with three texts, and one text that fills a third of the rows.
+    rows = [(f"river stone number {i}", "en") for i in range(40_000)] + [(f"żółć gęślą jaźń {i}", "pl") for i in range(3)]
+    docs = spark.createDataFrame(rows + [("the same again", "en")] * 20_000, "text string, lang string")
+    chosen = language_id.chosen_examples(docs).collect()
+    assert sum(r.lang == "pl" for r in chosen) == 3 and 800 < len(chosen) < 1200
+    assert len({(r.lang, r.text) for r in chosen}) == len(chosen)
+    found = spark.createDataFrame([("żółć gęślą jaźń 9",)], "text string")
+    assert found.select(language_id.language(found["text"], language_id.language_model(docs))["lang"]).first()[0] == "pl"
+
+
 def test_word_probabilities_add_up_to_one(spark, docs, empty):
     model = language_scores.katz_model(docs)
     tables = model.ngrams.toPandas()
