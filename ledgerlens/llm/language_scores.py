@@ -8,10 +8,11 @@ predecessor add up to one, words never seen included (as one class).
 
 Everything is keyed by word.  Word and pair counts lie in a table partitioned
 by buckets of words, and a text is scored by sending its words to their
-buckets and adding up what comes back.  A predecessor is told apart if it makes
-up at least a 100,000th of the corpus; there can be no more than 100,000 such
-words, so what is known about each fits in every task.  After a rarer one the
-model backs off at once.
+buckets and adding up what comes back.  Words and pairs that make up at least a
+100,000th of the corpus would fill a bucket; there can be no more than 100,000 of
+each, so every task has a copy of what is known about them.  All pairs after a
+rarer predecessor lie in its own bucket, as what they add to the score of the
+word alone ("gains").
 """
 
 from __future__ import annotations
@@ -24,20 +25,23 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..session import shuffle_partitions
 from ..sources.tables import stored
 from .words import BASE, mix, slices, words
 
 END = np.uint64(1)  # stands for the end of a text, and for what precedes its first word
-LEAST_SHARE = 100_000  # a predecessor holds at least one in so many tokens
+LEAST_SHARE = 100_000  # a frequent word or pair holds at least one in so many tokens
 CONTEXT_RANGE = 1024  # predecessors whose sums travel in one row
 HIGHEST_DISCOUNTED = 5
 NO_CONTEXT = -1
+RARE = np.uint64(1 << 63)  # marks the hash of a rare predecessor, which makes it a negative number
+COUNTS, AFTER_RARE, HOT, GAINS = range(4)  # what a row of the model holds
 
 
 class Frequent(NamedTuple):
-    """Words that count as predecessors, sorted, and their counts."""
+    """Frequent words, sorted, and their counts."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -96,7 +100,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _buckets(token: np.ndarray, context: np.ndarray, frequent: Frequent, buckets: int) -> np.ndarray:
     """Rare words go by themselves; frequent ones by what precedes them, so that none fills a bucket."""
-    spread = np.where(frequent.find(token) >= 0, context + 2, 0).astype(np.uint64)
+    spread = np.where(frequent.find(token) >= 0, context.astype(np.int64) + 2, 0).astype(np.uint64)
     return (mix(token + spread * BASE) % np.uint64(buckets)).astype(np.int64)
 
 
@@ -108,37 +112,45 @@ def _summed(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.nd
     return word[first], context[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def _row(bucket: int, word: np.ndarray, context: np.ndarray, n: np.ndarray) -> dict:
-    return {"bucket": [bucket], "word": [word.view(np.int64)], "context": [context.astype(np.int32)], "n": [n]}
+def _row(bucket: int, word: np.ndarray, context: np.ndarray, n: np.ndarray, kind: int = COUNTS) -> dict:
+    return {"bucket": [bucket], "kind": [kind], "word": [word.view(np.int64)], "context": [context.astype(np.int64)], "n": [n]}
 
 
-_NGRAMS = pa.schema([("bucket", pa.int64()), ("word", pa.list_(pa.int64())), ("context", pa.list_(pa.int32())),
-                     ("n", pa.list_(pa.int64()))])
-_NGRAM_TYPES = "bucket long, word array<long>, context array<int>, n array<long>"
+_NGRAMS = pa.schema([("bucket", pa.int64()), ("kind", pa.int32()), ("word", pa.list_(pa.int64())),
+                     ("context", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
+_NGRAM_TYPES = "bucket long, kind int, word array<long>, context array<long>, n array<long>"
 
 
 def _flat(table: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(table.column(column)).to_numpy()
 
 
-def ngram_counts(texts: DataFrame, frequent: Frequent | None, buckets: int) -> DataFrame:
-    """(bucket, word, context, n), one row of lists per bucket: counts of words, or of pairs if ``frequent`` is given."""
+def ngram_counts(texts: DataFrame, frequent: Frequent | None, buckets: int, tokens: int = 0) -> DataFrame:
+    """(bucket, kind, word, context, n), rows of lists: counts of words, or of all pairs if ``frequent`` is given.
+
+    The context is the index of a frequent predecessor or the marked hash of a
+    rare one; these have rows of their own.  HOT rows repeat the frequent pairs.
+    """
     none = Frequent(np.empty(0, np.uint64), np.empty(0, np.int64))
 
     def counted(batches):
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 token, before, _ = _tokens(batch.column("text").slice(a, b - a))
-                context = np.full(len(token), NO_CONTEXT, np.int32)
+                context = np.full(len(token), NO_CONTEXT, np.int64)
                 if frequent:
                     context = frequent.find(before)
-                    token, context = token[context >= 0], context[context >= 0]
+                    context = np.where(context >= 0, context, (before | RARE).view(np.int64))
                 own = _summed(token, context, np.ones(len(token), np.int64))
                 yield from _by_bucket(own, _buckets(own[0], own[1], frequent or none, buckets))
 
     def merged(table: pa.Table) -> pa.Table:
-        own = _summed(_flat(table, "word").view(np.uint64), _flat(table, "context"), _flat(table, "n"))
-        return pa.table(_row(table.column("bucket")[0].as_py(), *own), schema=_NGRAMS)
+        own, bucket = _sorted_ngrams(table), table.column("bucket")[0].as_py()
+        if not frequent:
+            return pa.table(_row(bucket, *own), schema=_NGRAMS)
+        known = own[1] >= 0
+        return pa.concat_tables(pa.table(_row(bucket, *(c[rows] for c in own), kind), schema=_NGRAMS) for kind, rows in (
+            (COUNTS, known), (AFTER_RARE, ~known), (HOT, known & (own[2] * LEAST_SHARE >= tokens))) if rows.any())
 
     return texts.select("text").mapInArrow(counted, _NGRAM_TYPES).groupBy("bucket").applyInArrow(merged, _NGRAM_TYPES)
 
@@ -158,7 +170,8 @@ def _counts_of_counts(ngrams: DataFrame) -> tuple[int, int, dict[int, int]]:
 
 
 class KatzModel(NamedTuple):
-    """Counts by bucket, and what every task knows: unigrams, predecessors and their factors and backoff weights."""
+    """Counts and gains by bucket, and what every task knows: unigrams, frequent words with their factors and
+    backoff weights as predecessors, and frequent pairs (word, context, n)."""
 
     ngrams: DataFrame
     buckets: int
@@ -169,6 +182,13 @@ class KatzModel(NamedTuple):
     pair_discounts: np.ndarray
     factor: np.ndarray
     backoff: np.ndarray
+    hot: tuple
+
+
+def _weights(n: np.ndarray, kept: np.ndarray, base: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray]:
+    """Factor and backoff weight of predecessors, from the sums over the pairs that follow them."""
+    left = np.maximum(n - kept, n / (n + 1)) / n
+    return (1 - left) / kept, left / np.maximum(1 - base, unseen)
 
 
 def _word_counts(word: np.ndarray, own: tuple, frequent: Frequent) -> np.ndarray:
@@ -201,9 +221,11 @@ def katz_model(texts: DataFrame) -> KatzModel:
         F.col("n") * LEAST_SHARE >= tokens).toPandas()
     order = np.argsort(common["word"].to_numpy(np.int64).view(np.uint64))
     frequent = Frequent(common["word"].to_numpy(np.int64).view(np.uint64)[order], common["n"].to_numpy(np.int64)[order])
-    pairs = stored(ngram_counts(texts, frequent, buckets), "pairs")
-    pair_discounts = discounts(_counts_of_counts(pairs)[2])
-    ngrams = single.union(pairs)
+    pairs = stored(ngram_counts(texts, frequent, buckets, tokens), "pairs")
+    pair_discounts = discounts(_counts_of_counts(pairs.where(F.col("kind") != HOT))[2])
+    ngrams = single.union(pairs.where(F.col("kind") == COUNTS))
+    hot = pairs.where(F.col("kind") == HOT).toArrow()
+    hot = _flat(hot, "word").view(np.uint64), _flat(hot, "context"), _flat(hot, "n")
 
     def context_sums(group: pa.Table) -> pa.Table:
         own = _sorted_ngrams(group)
@@ -227,20 +249,63 @@ def katz_model(texts: DataFrame) -> KatzModel:
         "range").applyInArrow(summed_range, "context long, n double, kept double, base double").toPandas()
     factor, backoff = np.ones(len(frequent.words)), np.ones(len(frequent.words))
     n, kept, base = (sums[c].to_numpy(float) for c in ("n", "kept", "base"))
-    left = np.maximum(n - kept, n / (n + 1)) / n
     at = sums["context"].to_numpy(np.int64)
-    factor[at], backoff[at] = (1 - left) / kept, left / np.maximum(1 - base, unseen)
-    return KatzModel(ngrams, buckets, tokens, kinds, unigrams, frequent, pair_discounts, factor, backoff)
+    factor[at], backoff[at] = _weights(n, kept, base, unseen)
+
+    def moved(group: pa.Table) -> pa.Table:
+        """Pairs after rare predecessors, with the count of the word, to the bucket of the predecessor."""
+        own = _sorted_ngrams(group)
+        rare = own[1] < NO_CONTEXT
+        word, context, n = (c[rare] for c in own)
+        context, count = context.view(np.uint64), _word_counts(word, own, frequent)
+        bucket = (mix(context) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        numbers, first = np.unique(bucket[order], return_index=True)
+        parts = np.split(order, first[1:]) if len(order) else []
+        return pa.table({"bucket": numbers} | {k: pa.array([c[p] for p in parts], pa.list_(pa.int64())) for k, c in (
+            ("context", context.view(np.int64)), ("word", word.view(np.int64)), ("n", n), ("count", count))})
+
+    def gained(group: pa.Table) -> pa.Table:
+        """By predecessor the log of its backoff weight, and by pair what it has beyond that and the word alone."""
+        context, at = np.unique(_flat(group, "context").view(np.uint64), return_inverse=True)
+        n, base = _flat(group, "n"), unigrams.probability(_flat(group, "count"))
+        kept = discounted(n, pair_discounts)
+        own_factor, own_backoff = _weights(*(np.bincount(at, x) for x in (n, kept, base)), unseen)
+        key = np.concatenate((context, _pair_keys(_flat(group, "word").view(np.uint64), context[at])))
+        gain = np.concatenate((np.log10(own_backoff), np.log10(own_factor[at] * kept / (own_backoff[at] * base))))
+        order = np.argsort(key)
+        return pa.table({"bucket": group.column("bucket")[:1], "kind": pa.array([GAINS], pa.int32()), "word": [
+            key[order].view(np.int64)], "gain": [gain[order]]})
+
+    gains = single.union(pairs.where(F.col("kind") == AFTER_RARE)).groupBy("bucket").applyInArrow(
+        moved, "bucket long, context array<long>, word array<long>, n array<long>, count array<long>").groupBy(
+        "bucket").applyInArrow(gained, "bucket long, kind int, word array<long>, gain array<double>")
+    return KatzModel(ngrams.unionByName(gains, allowMissingColumns=True), buckets, tokens, kinds, unigrams, frequent,
+                     pair_discounts, factor, backoff, hot)
+
+
+def _pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return mix(word + context.astype(np.uint64) * BASE)
+
+
+def _gains(word: np.ndarray, context: np.ndarray, known: pa.Table) -> np.ndarray:
+    """What each rare predecessor adds to the log probability of the word alone; nothing if it was never seen."""
+    key, gain = _flat(known, "word").view(np.uint64), _flat(known, "gain")
+    out = np.zeros(len(word))
+    for wanted in (context, _pair_keys(word, context)):
+        at = Frequent(key, gain).find(wanted)
+        out[at >= 0] += gain[at[at >= 0]]
+    return out
 
 
 def log_probability(word: np.ndarray, context: np.ndarray, own: tuple, model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
     """log10 of the model's probability of each word after its context, and the word's count in the corpus."""
     count = _word_counts(word, own, model.frequent)
     pair = own[1] >= 0
-    keys = mix(own[0][pair] + own[1][pair].astype(np.uint64) * BASE)
+    keys = _pair_keys(own[0][pair], own[1][pair])
     order = np.argsort(keys)
     found = Frequent(keys[order], own[2][pair][order])
-    at = found.find(mix(word + context.astype(np.uint64) * BASE))
+    at = found.find(_pair_keys(word, context))
     seen = (at >= 0) & (context >= 0)
     chance = model.unigrams.probability(count) * np.where(context >= 0, model.backoff[context] if len(model.backoff) else 1, 1)
     chance[seen] = model.factor[context[seen]] * discounted(found.counts[at[seen]], model.pair_discounts)
@@ -257,6 +322,12 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
     shared, buckets = model._replace(ngrams=None), model.buckets
     kind = docs.schema["doc_id"].dataType.simpleString()
     meta = f"ids array<{kind}>, held_out array<boolean>, n_tokens array<long>"
+    sums = ("known", "base", "score")
+
+    def totals(word, context, text, own, size):
+        log, count = log_probability(word, context, own, shared)
+        base = np.log10((count + 1) / (shared.tokens + shared.kinds + 1))
+        return [np.bincount(text, x, minlength=size) for x in (count > 0, base, log)]
 
     def sent(batches):
         part = 0
@@ -264,40 +335,64 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
             for a, b in slices(batch.column("text"), row_size=256):  # so at most 16,384 texts
                 rows = batch.slice(a, b - a)
                 token, before, owner = _tokens(rows.column("text"))
-                context = shared.frequent.find(before)
-                # A frequent word after a rare one needs no bucket's counts, so any will do.
-                bucket = _buckets(token, np.where(context >= 0, context, owner), shared.frequent, buckets)
-                order = np.lexsort((token, bucket))
-                numbers, first = np.unique(bucket[order], return_index=True)
+                context, common = shared.frequent.find(before), shared.frequent.find(token) >= 0
                 name = (TaskContext.get().partitionId() << 32) + part
                 part += 1
-                for i, (number, own) in enumerate(zip(numbers.tolist(), np.split(order, first[1:]))):
-                    distinct, runs = np.unique(token[own], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([number]), pa.array([name]), pa.array([len(rows)]), pa.array([distinct.view(np.int64)]),
-                        pa.array([runs.astype(np.int32)]), pa.array([context[own]]), pa.array([owner[own].astype(np.int16)]),
-                        *(pa.array([x if i == 0 else None], pa.list_(t)) for x, t in (
-                            (rows.column("doc_id").to_pylist(), rows.schema.field("doc_id").type),
-                            (rows.column("held_out").to_pylist(), pa.bool_()),
-                            (np.bincount(owner, minlength=len(rows)).tolist(), pa.int64())))],
-                        ["bucket", "part", "size", "word", "runs", "context", "text", "ids", "held_out", "n_tokens"])
+                # What every task knows is added up here: frequent pairs, and frequent words by themselves.
+                hot = Frequent(hot_keys, hot_keys).find(_pair_keys(token, context)) >= 0
+                here = common & (hot | (context < 0))
+                own = totals(token[here], context[here], owner[here], shared.hot, len(rows))
+                lists = [rows.column("doc_id").to_pylist(), rows.column("held_out").to_pylist(),
+                         np.bincount(owner, minlength=len(rows)).tolist(), *own]
+                yield row(name % buckets, name, len(rows), [None] * 5, lists)
+                away, rare = ~here, context < 0
+                bucket = _buckets(token[away], context[away], shared.frequent, buckets)
+                yield from asked(bucket, token[away], context[away], owner[away], None, name, len(rows))
+                marked = before[rare] | RARE
+                bucket = (mix(marked) % np.uint64(buckets)).astype(np.int64)
+                yield from asked(bucket, marked, None, owner[rare], token[rare].view(np.int64), name, len(rows))
+
+    hot_keys = np.sort(_pair_keys(*model.hot[:2]))
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    list_types = [*map(pa.list_, (pa.int64(), pa.int32(), pa.int32(), pa.int16(), pa.int64(), id_type, pa.bool_(), pa.int64())),
+                  *[pa.list_(pa.float64())] * 3]
+
+    def row(bucket, name, size, asks, lists):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([bucket]), pa.array([name]), pa.array([size]), *(pa.array([x], t) for x, t in zip([*asks, *lists], list_types))],
+            ["bucket", "part", "size", "word", "runs", "context", "text", "follower", "ids", "held_out", "n_tokens", *sums])
+
+    def asked(bucket, word, context, text, follower, name, size):
+        """A row for each bucket; with followers, the words are rare predecessors."""
+        order = np.lexsort((word, bucket))
+        numbers, first = np.unique(bucket[order], return_index=True)
+        for number, own in zip(numbers.tolist(), np.split(order, first[1:])):
+            distinct, runs = np.unique(word[own], return_counts=True)
+            yield row(number, name, size, [distinct.view(np.int64), runs.astype(np.int32), *(
+                None if x is None else x[own].astype(t) for x, t in ((context, np.int32), (text, np.int16), (follower, np.int64)))],
+                [None] * 6)
 
     def looked_up(rows: pa.Table, ngrams: pa.Table) -> pa.Table:
-        own, out = _sorted_ngrams(ngrams), []
+        gains = pc.equal(ngrams.column("kind"), GAINS)
+        own, known, out = _sorted_ngrams(ngrams.filter(pc.invert(gains))), ngrams.filter(gains), []
         for i in range(rows.num_rows):
-            row = rows.slice(i, 1)
-            word, context, text = np.repeat(_flat(row, "word").view(np.uint64), _flat(row, "runs")), _flat(
-                row, "context"), _flat(row, "text")
-            log, count = log_probability(word, context, own, shared)
-            base = np.log10((count + 1) / (shared.tokens + shared.kinds + 1))
-            size = row.column("size")[0].as_py()
-            out.append([np.bincount(text, x, minlength=size) for x in (count > 0, base, log)])
+            asks = rows.slice(i, 1)
+            size = asks.column("size")[0].as_py()
+            if asks.column("ids")[0].is_valid:
+                out.append([_flat(asks, c) for c in sums])
+                continue
+            word, text = np.repeat(_flat(asks, "word").view(np.uint64), _flat(asks, "runs")), _flat(asks, "text")
+            if asks.column("follower")[0].is_valid:
+                gain = _gains(_flat(asks, "follower").view(np.uint64), word, known)
+                out.append([np.zeros(size), np.zeros(size), np.bincount(text, gain, minlength=size)])
+            else:
+                out.append(totals(word, _flat(asks, "context"), text, own, size))
         return pa.table({c: rows.column(c) for c in ("part", "ids", "held_out", "n_tokens")} | {
-            c: pa.array([x[i] for x in out], pa.list_(pa.float64())) for i, c in enumerate(("known", "base", "score"))})
+            c: pa.array([x[i] for x in out], pa.list_(pa.float64())) for i, c in enumerate(sums)})
 
     def added(rows: pa.Table) -> pa.Table:
         first = rows.filter(pc.is_valid(rows.column("ids")))
-        total = {c: np.sum([x.values.to_numpy() for x in rows.column(c)], axis=0) for c in ("known", "base", "score")}
+        total = {c: np.sum([x.values.to_numpy() for x in rows.column(c)], axis=0) for c in sums}
         return pa.table({
             "doc_id": pc.list_flatten(first.column("ids")), "held_out": pc.list_flatten(first.column("held_out")),
             "n_tokens": pc.list_flatten(first.column("n_tokens")), "n_known": total["known"].round().astype(np.int64),
@@ -305,7 +400,7 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     rows = docs.select("doc_id", "held_out", "text").mapInArrow(
         sent, "bucket long, part long, size long, word array<long>, runs array<int>, context array<int>, "
-              f"text array<short>, {meta}")
+              f"text array<short>, follower array<long>, {meta}, known array<double>, base array<double>, score array<double>")
     return rows.groupBy("bucket").cogroup(model.ngrams.groupBy("bucket")).applyInArrow(
         looked_up, f"part long, {meta}, known array<double>, base array<double>, score array<double>").groupBy(
         "part").applyInArrow(added, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")

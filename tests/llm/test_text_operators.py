@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -246,3 +247,40 @@ def test_word_probabilities_add_up_to_one(spark, docs, empty):
     assert len(scored) == docs.count() and all(r.score < 0 for r in scored)
     nothing = language_scores.katz_model(empty)
     assert language_scores.scored(empty.selectExpr("doc_id", "true as held_out", "text"), nothing).count() == 0
+
+
+def test_scores_use_pairs_after_rare_words(spark):
+    # Made-up corpus of more than 200,000 words, so that words seen once or twice are rare.
+    pick = random.Random(5)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.6)) % 100_000}" for _ in range(1000)) for _ in range(230)]
+    tokens = [[*t.split(), None] for t in texts]
+    learnt = tokens[:220]
+    single = Counter(w for t in learnt for w in t)
+    pairs = Counter(p for t in learnt for p in zip([None, *t], t))
+    total, model = sum(single.values()), language_scores
+    of_one, of_pair = (model.discounts(Counter(c.values())) for c in (single, pairs))
+    kept = {w: n * (of_one[n] if n <= 5 else 1) for w, n in single.items()}
+    unseen = max(total - sum(kept.values()), total / (total + 1)) / total
+    alone = {w: (1 - unseen) * k / sum(kept.values()) for w, k in kept.items()}
+    after = {}
+    for (a, b), n in pairs.items():
+        own = after.setdefault(a, [0, 0, 0])
+        for i, x in enumerate((n, n * (of_pair[n] if n <= 5 else 1), alone[b])):
+            own[i] += x
+
+    def chance(a, b):
+        if a not in after:
+            return alone.get(b, unseen)
+        n, held, base = after[a]
+        left = max(n - held, n / (n + 1)) / n
+        k = pairs[a, b]
+        return (1 - left) * k * (of_pair[k] if k <= 5 else 1) / held if k else (
+            left / max(1 - base, unseen) * alone.get(b, unseen))
+
+    docs = spark.createDataFrame([(i, i >= 220, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    rows = model.scored(docs, model.katz_model(docs.where("not held_out"))).collect()
+    assert len(rows) == 230
+    for r in rows:
+        own = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip([None, *own], own)), rel=1e-9)
+        assert r.n_known == sum(w in single for w in own)
