@@ -44,15 +44,13 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each class of near duplicates: the one with the smallest doc_id.
 
-    Rows are told apart by a number of their own, since a doc_id may be missing
+    Rows are told apart by a number besides their doc_id, since a doc_id may be missing
     or stand for several texts.  A text without words is in no class and stays.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = classes.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("own", own), "rows")
+    kept = near_duplicates(rows.select(F.col("own").alias("doc_id"), "text")).where("kept").select("doc_id.row")
+    return rows.withColumn("row", F.col("own.row")).join(kept, "row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
