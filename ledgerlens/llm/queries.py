@@ -14,6 +14,7 @@ from .packing import packed_sequences
 from .quality_classifier import LEAST_QUALITY, with_quality
 from .quality_rules import rated
 from .sentence_pieces import decoded, encoded
+from .simhash import similar_documents
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,6 +34,11 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return exact_duplicates(docs.where(~in_snapshot), docs.where(in_snapshot))
 
 
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and the group of those that differ from each other in a few bits."""
+    return similar_documents(_table(spark, root, "documents"))
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     return packed_sequences(_table(spark, root, "documents")).select(
