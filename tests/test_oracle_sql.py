@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import activity, discovery, feed, layers, masters, profiling as prof, quality as qual, warehouse as wh
+from ledgerlens.plans import activity, discovery, feed, layers, masters, payments, profiling as prof, quality as qual, warehouse as wh
 from oracle import duck, rows_of_spark, rows_of_sql, same_rows
 
 # (job, reference SQL, whether row order is part of the result)
@@ -82,6 +82,7 @@ CASES = {
     "customer_segments": (activity.customer_segments, activity.CUSTOMER_SEGMENTS_SQL, False),
     "discovered_links": (discovery.discovered_links, discovery.VALUE_LINKS_SQL, False),
     "learnt_city_states": (discovery.learnt_city_states, discovery.CITY_STATES_SQL, False),
+    "last_success_before_failure": (payments.last_success_before_failure, payments.LAST_SUCCESS_SQL, False),
     "broken_link_repairs": (qual.broken_link_repairs, qual.BROKEN_LINK_REPAIRS_SQL, False),
 }
 
