@@ -1,13 +1,12 @@
-"""Alerts on accounts that make many transactions within one hour.
+"""What accounts do over short times: bursts within one hour, and sessions between quiet spells.
 
-The stream counts transactions per account in slots of ten minutes; an alert
-adds up the six slots of its hour.  One small row per active slot is stored,
-and a slot's state goes once the watermark has passed its day.
+The stream sums up each account's transactions in slots of ten minutes, one small row for each active slot.  An
+alert adds up the six slots of its hour; a session joins slots until the account is quiet for long enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,27 +16,22 @@ from .jobs import run_message_flow
 
 SLOT_SECONDS = 600
 SLOTS = 6  # of one hour
-SLOT_SCHEMA = ("account_id string, slot timestamp, clock_day timestamp, transaction_count bigint, "
+SLOT_SCHEMA = ("account_id string, slot timestamp, first_time timestamp, last_time timestamp, transaction_count bigint, "
                "total_amount decimal(25,2)")
 
 
-def activity_slots(silver: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Count and total per account and ten-minute slot of event time.
-
-    ``clock_day`` is the day that moves the watermark.  It differs from the
-    slot's own only for events dated after their arrival.
-    """
+def activity_slots(silver: DataFrame) -> DataFrame:
+    """Count, total, first and last time per account and ten-minute slot of event time."""
     slot = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / SLOT_SECONDS) * SLOT_SECONDS)
-    return silver.withWatermark("clock", delay).groupBy("account_id", slot.alias("slot"), F.window("clock", "1 day")).agg(
-        F.count("*").alias("transaction_count"), F.sum("amount").cast("decimal(25,2)").alias("total_amount")).select(
-        "account_id", "slot", F.col("window.start").alias("clock_day"), "transaction_count", "total_amount")
+    return silver.groupBy("account_id", slot.alias("slot")).agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
+        F.count("*").alias("transaction_count"), F.sum("amount").cast("decimal(25,2)").alias("total_amount")).withColumn(
+        "event_date", F.to_date("slot"))
 
 
-def stream_activity(silver: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the slot counts; a batch that is replayed after a crash replaces what it wrote."""
-    writer = activity_slots(silver).writeStream.outputMode("update").foreachBatch(m.replace_batch(path)).option(
-        "checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+def stream_activity(spark: SparkSession, silver_path: str, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Follow the silver table and keep the slots of its days up to date in ``path``."""
+    return m.stream_days(spark, silver_path, path, checkpoint, activity_slots, available_now)
 
 
 def burst_alerts(slots: DataFrame, least: int = 5) -> DataFrame:
@@ -49,16 +43,35 @@ def burst_alerts(slots: DataFrame, least: int = 5) -> DataFrame:
         F.sum("total_amount").cast("decimal(25,2)").alias("total_amount")).where(F.col("transaction_count") >= least)
 
 
-def read_alerts(spark: SparkSession, path: str, least: int = 5) -> DataFrame:
-    """The alerts as of the last finished batch."""
-    columns = ["account_id", "slot", "clock_day", "transaction_count", "total_amount"]
-    return burst_alerts(m.read_latest(spark, path, columns[:3], columns, SLOT_SCHEMA), least)
+def sessions(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of an account's transactions that each follow the one before within less than ``gap_minutes``.
+
+    The gap must be ten minutes or more, so that all transactions of a slot belong together.  An account has at
+    most 144 slots a day, however active it is.
+    """
+    if gap_minutes * 60 < SLOT_SECONDS:
+        raise ValueError(f"sessions need a gap of at least {SLOT_SECONDS // 60} minutes")
+    order = Window.partitionBy("account_id").orderBy("slot")
+    quiet = F.col("first_time") - F.lag("last_time").over(order) >= F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    return slots.withColumn("opens", F.coalesce(quiet, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("opens").over(order)).groupBy("account_id", "session").agg(
+        F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.sum("total_amount").cast("decimal(25,2)").alias("total_amount")).drop("session")
+
+
+def _activity(spark: SparkSession, root: str, job: str) -> DataFrame:
+    base = work_dir(spark, job)
+    silver = run_message_flow(spark, root, base, upto="silver")["silver"]
+    stream_activity(spark, silver, f"{base}/activity", f"{base}/_checkpoints/activity").awaitTermination()
+    return m.read_days(spark, f"{base}/activity", SLOT_SCHEMA)
 
 
 def message_burst_alerts(spark: SparkSession, root: str, least: int = 5) -> DataFrame:
     """Accounts with at least ``least`` valid transactions within one hour, from the message stream."""
-    base = work_dir(spark, "burst_alerts")
-    silver = run_message_flow(spark, root, base, upto="silver")["silver"]
-    stream = spark.readStream.schema(m.SILVER_STREAM_SCHEMA).parquet(silver)
-    stream_activity(stream, f"{base}/activity", f"{base}/_checkpoints/activity").awaitTermination()
-    return read_alerts(spark, f"{base}/activity", least)
+    return burst_alerts(_activity(spark, root, "burst_alerts"), least)
+
+
+def message_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each account's sessions of valid transactions, separated by quiet minutes, from the message stream."""
+    return sessions(_activity(spark, root, "account_sessions"), gap_minutes)

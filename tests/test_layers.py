@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.model import TABLE_SPECS
 from ledgerlens.plans import batch_run, layers
 from ledgerlens.sources.tables import read_table
 
@@ -48,7 +49,9 @@ def test_batch_flow_resumes_a_failed_run(spark, sf001, tmp_path):
 
 def test_batch_flow_takes_in_the_next_day(spark, sf001, tmp_path):
     root, lake = tmp_path / "root", str(tmp_path / "lake")
-    shutil.copytree(sf001, root)
+    root.mkdir()
+    for table in (*(spec.file for spec in TABLE_SPECS.values()), "txn_feed_lines"):  # contents only: the data may be read-only
+        shutil.copyfile(f"{sf001}/{table}.parquet", root / f"{table}.parquet")
 
     def counted() -> int:
         batch_run.run_batch_layers(spark, str(root), lake)

@@ -91,17 +91,51 @@ def test_bronze_restart_lands_each_message_once(spark, tmp_path):
     assert {r["payload"] for r in got.collect()} >= {"not json", ""}
 
 
+def _silver_flow(spark, tmp_path, waves, account="A1"):
+    """Run silver and gold after each wave of made-up messages (offset, arrival, payload); return silver's rows and gold's."""
+    accounts = spark.createDataFrame([(account,)], "account_id string")
+    silver, gold, ckpt, source = (str(tmp_path / x) for x in ("silver", "gold", "ckpt", "source"))
+    for run, wave in enumerate(waves):
+        rows = [(account, {"account_id": account, **payload}, 0, offset, arrival) for offset, arrival, payload in wave]
+        _messages(spark, rows).transform(m.bronze_records).write.parquet(f"{source}/{run}")
+        for q in m.stream_silver(spark.readStream.schema(m.BRONZE_SCHEMA).parquet(f"{source}/*"), accounts, silver,
+                                 str(tmp_path / "q"), ckpt):
+            q.awaitTermination()
+        m.stream_gold(spark, silver, gold, f"{ckpt}/gold").awaitTermination()
+    return ([(r.transaction_id, r.amount, r.channel) for r in m.read_silver(spark, silver).collect()],
+            sorted((r.channel, r.transaction_count, r.total_amount) for r in m.read_gold(spark, gold).collect()))
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_earliest_of_differing_copies_counts(spark, tmp_path, split):
+    t0 = dt.datetime(2025, 2, 1, 10)
+    copy = lambda amount, channel: {"transaction_id": "T1", "event_time": "2025-02-01T09:59:00Z", "amount": amount, "channel": channel}
+    late, early = (7, t0 + dt.timedelta(minutes=5), copy(2, "UPI")), (3, t0, copy(1, "WEB"))
+    silver, gold = _silver_flow(spark, tmp_path, [[late], [early], [late]] if split else [[late, early]])
+    assert silver == [("T1", Decimal("1.00"), "WEB")] and gold == [("WEB", 1, Decimal("1.00"))]
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_event_dated_far_ahead_is_counted_once(spark, tmp_path, split):
+    t0 = dt.datetime(2025, 2, 1, 10)
+    event = {"transaction_id": "T1", "event_time": "2099-12-31T09:00:00Z", "amount": 5, "channel": "WEB"}
+    other = {"transaction_id": "T2", "event_time": "2025-02-05T09:00:00Z", "amount": 1, "channel": "UPI"}
+    waves = [[(0, t0, event)], [(1, t0 + dt.timedelta(days=4), other)], [(2, t0 + dt.timedelta(days=5), event)]]
+    silver, gold = _silver_flow(spark, tmp_path, waves if split else [sum(waves, [])])
+    assert sorted(r[0] for r in silver) == ["T1", "T2"]
+    assert gold == [("UPI", 1, Decimal("1.00")), ("WEB", 1, Decimal("5.00"))]
+
+
 def test_replayed_batch_replaces_its_rows(spark, tmp_path):
-    path = str(tmp_path / "warehouse")
-    write = m.replace_batch(path)
+    silver, warehouse = str(tmp_path / "silver"), str(tmp_path / "warehouse")
     day = dt.datetime(2025, 2, 1)
-    first = spark.createDataFrame([(day, "UPI", 2, Decimal("10.00")), (day, None, 1, Decimal("1.00"))], m.GOLD_SCHEMA)
-    write(first, 0)
-    second = spark.createDataFrame([(day, "UPI", 3, Decimal("15.00"))], m.GOLD_SCHEMA)
-    write(second, 1)
-    write(second, 1)
-    rows = sorted(map(tuple, m.read_gold(spark, path).collect()), key=str)
-    assert rows == sorted([(day, "UPI", 3, Decimal("15.00")), (day, None, 1, Decimal("1.00"))], key=str)
+    rows = [(f"T{i}", "A1", day, None, Decimal(i + 1), channel, None, day, 0, i, day.date()) for i, channel in enumerate(("UPI", "UPI", None))]
+    write = m.replace_days(warehouse, m.daily_channel_totals, silver)
+    for batch_id, own in ((0, rows[:1]), (1, rows[1:]), (1, [])):
+        spark.createDataFrame(own, m.SILVER_STREAM_SCHEMA).write.mode("append").partitionBy("event_date").parquet(silver)
+        write(spark.createDataFrame(own or rows[1:], m.SILVER_STREAM_SCHEMA), batch_id)
+    got = {tuple(r) for r in m.read_gold(spark, warehouse).collect()}
+    assert got == {(day, "UPI", 2, Decimal("3.00")), (day, None, 1, Decimal("3.00"))}
 
 
 def test_late_redelivery_is_not_counted_twice(spark, tmp_path):
@@ -121,7 +155,7 @@ def test_late_redelivery_is_not_counted_twice(spark, tmp_path):
     _messages(spark, later).transform(m.bronze_records).write.parquet(str(bronze_src / "b"))
     for q in m.stream_silver(stream(), accounts, silver, quarantine, ckpt):
         q.awaitTermination()
-    rows = spark.read.schema(m.SILVER_SCHEMA).parquet(silver).collect()
+    rows = m.read_silver(spark, silver).collect()
     ids = sorted(r["transaction_id"] for r in rows)
     assert ids.count("T9") == 1 and "T10" in ids
     assert [r["amount"] for r in rows if r["transaction_id"] == "T9"] == [Decimal("5.01")]
@@ -148,8 +182,8 @@ def test_event_dated_far_ahead_does_not_make_later_ones_late(spark, tmp_path):
         stream = spark.readStream.schema(m.BRONZE_SCHEMA).parquet(f"{source}/*")
         for q in m.stream_silver(stream, accounts, silver, str(tmp_path / "q"), ckpt):
             q.awaitTermination()
-        m.stream_gold(spark.readStream.schema(m.SILVER_STREAM_SCHEMA).parquet(silver), gold, f"{ckpt}/gold").awaitTermination()
-    rows = spark.read.schema(m.SILVER_SCHEMA).parquet(silver).collect()
+        m.stream_gold(spark, silver, gold, f"{ckpt}/gold").awaitTermination()
+    rows = m.read_silver(spark, silver).collect()
     assert sorted((r["transaction_id"], r["amount"]) for r in rows) == [("T0", Decimal("0.00")), ("T1", Decimal("0.00"))]
     assert m.read_gold(spark, gold).count() == 2
 
@@ -204,17 +238,35 @@ def test_burst_alerts_match_reference(spark, flow):
         assert got == _alerts(silver.values(), least)
 
 
-def test_burst_alert_grows_over_a_restart(spark, tmp_path):
+def _sessions(silver, gap=dt.timedelta(minutes=30)):
+    """(account, start, end, count, total) of each session."""
+    found = []
+    for _, account, time, _, amount, _, _ in sorted(silver, key=lambda r: (r[1], r[2])):
+        if not found or found[-1][0] != account or time - found[-1][2] >= gap:
+            found.append([account, time, time, 0, Decimal(0)])
+        found[-1][2:] = [time, found[-1][3] + 1, found[-1][4] + amount]
+    return set(map(tuple, found))
+
+
+def test_sessions_match_reference(spark, flow):
+    root, (_, silver) = flow
+    got = [tuple(r) for r in alerts.message_sessions(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == _sessions(silver.values())
+
+
+def test_activity_grows_over_a_restart(spark, tmp_path):
     # Made-up transactions around midnight: three in the first run, two in the second, one dated days ahead.
     start = dt.datetime(2025, 2, 1, 23, 50)
     rows = [(f"T{i}", "A1", start + dt.timedelta(minutes=5 * i), None, Decimal(i + 1), None, None) for i in range(5)]
     rows.append(("T9", "A1", start + dt.timedelta(days=9), None, Decimal(1), None, None))
     silver, path, checkpoint = (str(tmp_path / x) for x in ("silver", "activity", "checkpoint"))
     for run, own in enumerate((rows[:3] + rows[5:], rows[3:5], [])):
-        spark.createDataFrame([(*r, min(r[2], start + dt.timedelta(hours=1))) for r in own], m.SILVER_STREAM_SCHEMA).write.parquet(
-            f"{silver}/{run}")
-        alerts.stream_activity(spark.readStream.schema(m.SILVER_STREAM_SCHEMA).parquet(f"{silver}/*"), path, checkpoint).awaitTermination()
+        spark.createDataFrame([(*r, start, 0, 0, r[2].date()) for r in own], m.SILVER_STREAM_SCHEMA).write.mode(
+            "append").partitionBy("event_date").parquet(silver)
+        alerts.stream_activity(spark, silver, path, checkpoint).awaitTermination()
+        slots = m.read_days(spark, path, alerts.SLOT_SCHEMA)
         got = {(r["account_id"], r["window_start"]): [r["transaction_count"], r["total_amount"]]
-               for r in alerts.read_alerts(spark, path).collect()}
+               for r in alerts.burst_alerts(slots).collect()}
         assert got == (_alerts(rows) if run else {})
+        assert {tuple(r) for r in alerts.sessions(slots).collect()} == _sessions(rows if run else rows[:3] + rows[5:])
     assert got
