@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import signed_amount
 from ..operators.running import BALANCE
 from ..operators.summary import exact_percentiles
-from ..sources.tables import stored
+from ..sources.tables import read_declared, stored
 from .layers import CLASSIFIED_TRANSACTIONS_SQL, accepted_transactions, hot_accounts, valid_transactions
 from .warehouse import CURRENT_ACCOUNTS_SQL, CURRENT_CUSTOMERS_SQL, dim_account, dim_customer
 
@@ -23,6 +23,36 @@ SCORES = 5
 _ACCEPTED_SQL = f"(SELECT * FROM ({CLASSIFIED_TRANSACTIONS_SQL}) WHERE outcome = 'accepted')"
 
 
+def account_retention(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+    """For each pair of months how many accounts were active in the first, and how many of them in the second too.
+
+    By default each month keeps a theta sketch of its accounts, and sketches are intersected: the work no longer
+    grows with the accounts, at an error of about 0.4 % of those active in either month.  ``exact`` counts each
+    account in every pair of its months instead.  All statuses count.
+    """
+    rows = read_declared(spark, root, "transactions").where("transaction_date is not null and account_id is not null").select(
+        "account_id", F.trunc("transaction_date", "month").alias("month"))
+    later = lambda months: F.filter(months, lambda m: m > F.col("month"))
+    if exact:
+        active = rows.distinct()
+        months = stored(active.groupBy("month").agg(F.count("*").alias("active_accounts")), "months")
+        own = active.groupBy("account_id").agg(F.collect_list("month").alias("months"))  # no more than the calendar has
+        kept = own.select("months", F.explode("months").alias("month")).select(
+            "month", F.explode(later("months")).alias("later_month")).groupBy("month", "later_month").agg(
+            F.count("*").alias("retained_accounts"))
+    else:
+        months = stored(rows.groupBy("month").agg(F.theta_sketch_agg("account_id", F.lit(16)).alias("accounts")).withColumn(
+            "active_accounts", F.theta_sketch_estimate("accounts")), "months")
+    every = months.agg(F.collect_list("month").alias("months"))
+    pairs = months.join(F.broadcast(every), F.col("month").isNotNull()).withColumn("later_month", F.explode(later("months")))
+    if exact:
+        counted = pairs.join(kept, ["month", "later_month"], "left")
+    else:
+        counted = pairs.join(months.select(F.col("month").alias("later_month"), F.col("accounts").alias("later")), "later_month").withColumn(
+            "retained_accounts", F.theta_sketch_estimate(F.theta_intersection("accounts", "later")))
+    return counted.select("month", "later_month", "active_accounts", F.coalesce("retained_accounts", F.lit(0)).alias("retained_accounts"))
+
+
 def dormant_accounts(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Accounts without an accepted transaction in the ``days`` up to ``as_of``, with last activity and balance.
 
@@ -133,3 +163,13 @@ SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*
        CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
 FROM c
 """
+
+ACCOUNT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT account_id, date_trunc('month', transaction_date)::DATE AS month FROM bank_transactions
+                WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL),
+months AS (SELECT month, count(*) AS active_accounts FROM active GROUP BY month),
+kept AS (SELECT a.month, b.month AS later_month, count(*) AS n FROM active a JOIN active b USING (account_id)
+         WHERE a.month < b.month GROUP BY ALL)
+SELECT a.month, b.month AS later_month, a.active_accounts, coalesce(n, 0) AS retained_accounts
+FROM months a JOIN months b ON a.month < b.month LEFT JOIN kept k ON k.month = a.month AND k.later_month = b.month
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from ledgerlens.plans import activity, discovery, feed, layers, masters, payments, profiling as prof, quality as qual, warehouse as wh
@@ -83,6 +85,7 @@ CASES = {
     "discovered_links": (discovery.discovered_links, discovery.VALUE_LINKS_SQL, False),
     "learnt_city_states": (discovery.learnt_city_states, discovery.CITY_STATES_SQL, False),
     "last_success_before_failure": (payments.last_success_before_failure, payments.LAST_SUCCESS_SQL, False),
+    "account_retention": (partial(activity.account_retention, exact=True), activity.ACCOUNT_RETENTION_SQL, False),
     "broken_link_repairs": (qual.broken_link_repairs, qual.BROKEN_LINK_REPAIRS_SQL, False),
 }
 
