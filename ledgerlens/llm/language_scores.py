@@ -379,20 +379,24 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
             asks = rows.slice(i, 1)
             size = asks.column("size")[0].as_py()
             if asks.column("ids")[0].is_valid:
-                out.append([_flat(asks, c) for c in sums])
+                out.append([np.arange(size), *(_flat(asks, c) for c in sums)])
                 continue
             word, text = np.repeat(_flat(asks, "word").view(np.uint64), _flat(asks, "runs")), _flat(asks, "text")
             if asks.column("follower")[0].is_valid:
                 gain = _gains(_flat(asks, "follower").view(np.uint64), word, known)
-                out.append([np.zeros(size), np.zeros(size), np.bincount(text, gain, minlength=size)])
+                found = [np.zeros(size), np.zeros(size), np.bincount(text, gain, minlength=size)]
             else:
-                out.append(totals(word, _flat(asks, "context"), text, own, size))
+                found = totals(word, _flat(asks, "context"), text, own, size)
+            there = np.unique(text)  # a bucket answers only for the texts that asked it
+            out.append([there, *(x[there] for x in found)])
         return pa.table({c: rows.column(c) for c in ("part", "ids", "held_out", "n_tokens")} | {
-            c: pa.array([x[i] for x in out], pa.list_(pa.float64())) for i, c in enumerate(sums)})
+            c: pa.array([x[i] for x in out], pa.list_(t)) for i, (c, t) in enumerate(
+                [("text", pa.int32()), *((c, pa.float64()) for c in sums)])})
 
     def added(rows: pa.Table) -> pa.Table:
         first = rows.filter(pc.is_valid(rows.column("ids")))
-        total = {c: np.sum([x.values.to_numpy() for x in rows.column(c)], axis=0) for c in sums}
+        text, size = _flat(rows, "text"), len(pc.list_flatten(first.column("ids")))
+        total = {c: np.bincount(text, _flat(rows, c), minlength=size) for c in sums}
         return pa.table({
             "doc_id": pc.list_flatten(first.column("ids")), "held_out": pc.list_flatten(first.column("held_out")),
             "n_tokens": pc.list_flatten(first.column("n_tokens")), "n_known": total["known"].round().astype(np.int64),
@@ -402,5 +406,5 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
         sent, "bucket long, part long, size long, word array<long>, runs array<int>, context array<int>, "
               f"text array<short>, follower array<long>, {meta}, known array<double>, base array<double>, score array<double>")
     return rows.groupBy("bucket").cogroup(model.ngrams.groupBy("bucket")).applyInArrow(
-        looked_up, f"part long, {meta}, known array<double>, base array<double>, score array<double>").groupBy(
+        looked_up, f"part long, {meta}, text array<int>, known array<double>, base array<double>, score array<double>").groupBy(
         "part").applyInArrow(added, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")

@@ -1,6 +1,7 @@
 """Boilerplate lines: those that many sites share, such as menus, notices and licence texts.
 
-A line's spread is the number of distinct sites it appears on.  One
+A line's spread is the number of distinct sites it appears on; all pages of a
+host are one site.  One
 HyperLogLog sketch per line estimates it; sketches merge while rows are
 aggregated, so a line found everywhere costs no more than another.  Lines
 whose estimate is near the threshold are counted exactly.  Every boilerplate
@@ -26,8 +27,8 @@ def _line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, site, line): one row per line; a NULL source is a site of its own."""
-    site = F.concat(F.lit("site "), F.coalesce("source", F.lit("")))
+    """(doc_id, text_key, site, line): one row per line; the site is the source up to a slash, NULL one of its own."""
+    site = F.concat(F.lit("site "), F.coalesce(F.substring_index("source", "/", 1), F.lit("")))
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), site.alias("site"),
                        F.explode(F.split("text", "\n")).alias("line")).withColumn(
         "line", _line_key(F.col("line"))).where("line is not null")
@@ -54,11 +55,13 @@ def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     """
     own = stored(_lines(docs), "lines")
     found = own.join(boilerplate(own, least_sites), "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    cuts = found.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_cut")).toDF("_id", "_key", "_cut")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_cut", _line_key(x)), F.lit(False)))
-    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.withColumn("_left", F.when(F.col("_cut").isNotNull(), left)).withColumns({
-        "text": F.coalesce(F.array_join("_left", "\n"), F.col("text")),
-        "lines_cut": F.coalesce(F.size(lines) - F.size(F.when(F.col("_cut").isNotNull(), F.col("_left"))), F.lit(0))}).drop(
-        "_id", "_key", "_cut", "_left")
+    cuts = found.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("cut"))
+    row, cut, lines = F.col("row"), F.col("cut"), F.split("row.text", "\n")
+    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(cut, _line_key(x)), F.lit(False)))
+    # The row travels as one value, so its columns can have any name.
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(
+        cuts, row["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(row["text"]) == F.col("text_key")), "left").select(
+        row, F.when(cut.isNotNull(), left).alias("left"))
+    text = F.coalesce(F.array_join("left", "\n"), row["text"])
+    return joined.select(*[(text if c == "text" else row[c]).alias(c) for c in docs.columns if c != "lines_cut"],
+                         F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias("lines_cut"))

@@ -109,14 +109,14 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = text_model(docs, labels)
     site = F.split(F.coalesce("source", F.lit("")), "/", 2)
-    keys = {"_host": site[0], "_path": F.coalesce(F.get(site, F.lit(1)), F.lit(""))}
-    sites, mean = site_quality(docs.select(
-        keys["_host"].alias("host"), keys["_path"].alias("path"), text_evidence(F.col("text"), model).alias("evidence")))
-    sites = sites.toDF("_host", "_path", "_site")
+    host, path = site[0].alias("host"), F.coalesce(F.get(site, F.lit(1)), F.lit("")).alias("path")
+    sites, mean = site_quality(docs.select(host, path, text_evidence(F.col("text"), model).alias("evidence")))
     few = sites.count() <= MOST_BROADCAST_SITES
-    evidence, odds = F.col("_evidence"), F.log(F.col("_site") / (1 - F.col("_site")))
-    combined = evidence + SITE_WEIGHT * (odds - float(np.log(mean / (1 - mean))))
-    return docs.withColumns(keys).join(F.broadcast(sites) if few else sites, ["_host", "_path"]).withColumn(
-        "_evidence", text_evidence(F.col("text"), model)).withColumns({
-            "text_quality": 1 / (1 + F.exp(-evidence)), "site_quality": F.col("_site"),
-            "quality": 1 / (1 + F.exp(-combined))}).drop("_host", "_path", "_site", "_evidence")
+    # The row travels as one value, so its columns can have any name.
+    rated = docs.select(F.struct(*docs.columns).alias("row"), host, path).join(
+        F.broadcast(sites) if few else sites, ["host", "path"]).select(
+        "row", "site", text_evidence(F.col("row.text"), model).alias("evidence"))
+    odds = F.log(F.col("site") / (1 - F.col("site")))
+    combined = F.col("evidence") + SITE_WEIGHT * (odds - float(np.log(mean / (1 - mean))))
+    new = {"text_quality": 1 / (1 + F.exp(-F.col("evidence"))), "site_quality": F.col("site"), "quality": 1 / (1 + F.exp(-combined))}
+    return rated.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *[q.alias(c) for c, q in new.items()])

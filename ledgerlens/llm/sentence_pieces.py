@@ -2,9 +2,15 @@
 
 All pieces of a vocabulary form one Aho-Corasick automaton.  A single pass over
 the text finds every piece that ends at each position, shorter ones through the
-output links, and relaxes the best score there: a Viterbi search without
-trying substrings.  Characters outside the vocabulary become bytes, so every
-text comes back exactly.
+output links, and settles the last piece there: a Viterbi search without
+trying substrings.
+
+The scores of these vocabularies are the order in which neighbouring pieces are
+merged, so they can't be added up.  Instead a piece may follow another only if
+merging the two by themselves would leave them as they are.  At each position
+that holds for one piece alone, and the pieces found are those of merging the
+whole text.  Characters outside the vocabulary become bytes, so every text comes
+back exactly.
 """
 
 from __future__ import annotations
@@ -26,27 +32,28 @@ CACHED_WORDS = 800_000  # checked before each text
 
 
 class _Known(dict):
-    """What a function gives for each word met so far."""
+    """What a function gives for each key met so far."""
 
     def __init__(self, function):
         super().__init__()
         self._function = function
 
-    def __missing__(self, word: str) -> bytes:
-        own = self[word] = self._function(word)
+    def __missing__(self, key):
+        own = self[key] = self._function(key)
         return own
 
 
 class PieceCoder:
     """Encodes and decodes with the pieces and scores of a SentencePiece model file.
 
-    A space is set before each text that is not empty, as these models expect.
+    A space is set before each text that is not empty, as these models expect.  The sign ▁ in a text is no space to
+    it, but becomes its bytes, so that it comes back too.
     """
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self._automaton, self._bytes, self._texts = ahocorasick.Automaton(), {}, []
-        lowest, inner_space = 0.0, False
+        self._automaton, self._bytes, self._texts, self._scores = ahocorasick.Automaton(), {}, [], {}
+        inner_space = False
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -57,38 +64,56 @@ class PieceCoder:
             plain = not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
             self._texts.append(text.encode() if plain else b"")
             if plain:
-                self._automaton.add_word(text, (len(text), model.get_score(i), i))
-                lowest, inner_space = min(lowest, model.get_score(i)), inner_space or " " in text.lstrip(" ")
+                self._automaton.add_word(text, (text, i))
+                self._scores[text] = model.get_score(i)
+                inner_space = inner_space or " " in text.lstrip(" ")
         self._automaton.make_automaton()
-        self._byte_score = lowest - 10.0
-        # If no piece has a space after a letter, the best pieces of a text are those of its words.
+        # If no piece has a space after a letter, the pieces of a text are those of its words.
         self._words = re.compile(r"(?s).+" if inner_space else r" *[^ ]+| +").findall
         self._known = _Known(lambda word: array("i", self.best_pieces(word)).tobytes())
+        self._follows = _Known(lambda pair: self._merged(pair[0] + pair[1]) == list(pair))
+
+    def _merged(self, text: str) -> list[str]:
+        """A short text merged step by step: always the neighbours with the best score, the first of equals."""
+        parts = list(text)
+        while True:
+            found = [(-self._scores[both], i) for i, both in enumerate(map("".join, zip(parts, parts[1:]))) if both in self._scores]
+            if not found:
+                return parts
+            i = min(found)[1]
+            parts[i: i + 2] = ["".join(parts[i: i + 2])]
 
     def best_pieces(self, text: str) -> list[int]:
-        """The pieces of the highest total score."""
-        size, by_bytes = len(text), (1, self._byte_score, -1)
-        best, last = [0.0], [by_bytes]
+        """The pieces that merging leaves of a text."""
+        last: list = [("", -1)] + [None] * len(text)
+
+        def settle(upto: int) -> None:
+            """Characters up to ``upto`` that end no piece stand for themselves, as bytes."""
+            for i in range(upto, 0, -1):
+                if last[i] is not None:
+                    break
+                last[i] = (text[i - 1], -1)
+
         for end, piece in self._automaton.iter(text):
-            end += 1
-            while len(best) <= end:  # whatever else ends here, one more character can always be its bytes
-                best.append(best[-1] + self._byte_score)
-                last.append(by_bytes)
-            score = best[end - piece[0]] + piece[1]
-            if score > best[end]:
-                best[end], last[end] = score, piece
-        last += [by_bytes] * (size + 1 - len(last))
-        out, at = [], size
+            start = end + 1 - len(piece[0])
+            if last[end + 1] is None:
+                settle(end)
+                if last[start][0] == "" or self._follows[last[start][0], piece[0]]:
+                    last[end + 1] = piece
+        settle(len(text))
+        out, at = [], len(text)
         while at:
-            length, _, piece = last[at]
-            at -= length
-            out.extend([piece] if piece >= 0 else [self._bytes[b] for b in reversed(text[at].encode())])
+            piece, i = last[at]
+            at -= len(piece)
+            out.extend([i] if i >= 0 else [self._bytes[b] for b in reversed(piece.encode())])
         return out[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids as 32-bit numbers; none for NULL and empty texts."""
         if len(self._known) >= CACHED_WORDS:
             self._known.clear()
+        if len(self._follows) >= CACHED_WORDS:
+            self._follows.clear()
         return b"".join(map(self._known.__getitem__, self._words(" " + text))) if text else b""
 
     def decode(self, pieces: list[int]) -> str:

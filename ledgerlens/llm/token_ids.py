@@ -33,7 +33,10 @@ class WordTokenizer:
         self._letters = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
     def ids(self, text: str | None) -> bytes:
-        found, known = (text or "").encode().lower().split(), self._words
+        data, known = (text or "").encode(), self._words
+        found = data.lower().split()
+        if b"<|" in data:  # a special token counts only as it is written
+            found = [w if b"<|" in w else w.lower() for w in data.split()]
         try:
             return b"".join([known[w] for w in found])
         except KeyError:

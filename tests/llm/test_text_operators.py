@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from ledgerlens.llm import (chat_format, exact_duplicates, fuse_filter, language_id, language_scores, line_dedup,
@@ -139,24 +141,33 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     assert packing.packed_sequences(empty).count() == 0
 
 
-def test_sentence_pieces_are_the_best_and_come_back(docs, texts, empty):
+def test_special_tokens_count_only_as_written():
+    tokenizer = token_ids.word_tokenizer()
+    for text in ("<|ENDOFTEXT|> River", "a<|endoftext|>B <|EndOfText|>", "STONE <| x"):
+        assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_sentence_pieces_are_those_of_the_vocabulary_and_come_back(spark, docs, texts, empty, sf01):
     coder = sentence_pieces.piece_coder()
     for text in texts:
         assert coder.decode(np.frombuffer(coder.encode(text), np.int32).tolist()) == (text or "")
-    found = {p[1:]: s for p, s in ((" " + w, coder.best_pieces(" " + w)) for w in ("river", "stones", "amber12"))}
-    scores = {word: value for word, value in coder._automaton.items()}
-    for word, pieces in found.items():
-        text = " " + word
-        best = [0.0] + [-np.inf] * len(text)
-        for end in range(1, len(text) + 1):  # every substring
-            best[end] = max(best[a] + scores[text[a:end]][1] for a in range(end) if text[a:end] in scores)
-        by_id = {piece: score for _, score, piece in scores.values()}
-        assert sum(by_id[p] for p in pieces) == pytest.approx(best[-1])
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    real = [r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").select("text").collect()]
+    odd = ["  a  b ", " ", "x\ty\n\nz", "AAAA aaaa-----", "日本語 🙂é"]
+    for text in [t for t in real + odd if t]:
+        assert np.frombuffer(coder.encode(text), np.int32).tolist() == library.encode(text)
     coded = docs.withColumn("pieces", sentence_pieces.encoded(docs["text"]))
     assert coded.where(sentence_pieces.decoded(coded["pieces"]) != coded["text"]).count() == 0
     assert empty.select(sentence_pieces.encoded(empty["text"])).count() == 0
 
 
+def test_pages_of_one_host_are_one_site(spark):
+    # Made-up menu line on eight pages of one host, and a notice on five hosts.
+    rows = [(i, f"own {i}\nmenu", "one.example/page%d" % i) for i in range(8)] + [(10 + i, f"own {i}\nnotice", f"h{i}/x") for i in range(5)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in found if r.lines_cut} == {11, 12, 13, 14}
+
+
 def test_boilerplate_goes_from_all_but_the_first_document(spark, empty):
     # Made-up pages: one notice on six sites, one line on four, blank and NULL texts.
     rows = [(i, f"own {i}\n Accept all \nonly {i % 4 if i < 4 else i}", "en", f"s{i}", "", "") for i in range(6)]
@@ -204,7 +215,7 @@ def test_languages_on_held_out_texts(spark, sf01):
     held_out = docs.where("doc_id % 4 = 2")
     found = held_out.select("lang", language_id.language(held_out["text"], model).alias("f"))
     assert found.where("lang = f.lang").count() > 0.97 * found.count()
-    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("½ ² Ⅷ",)], "text string")
     assert {r[0].lang for r in odd.select(language_id.language(odd["text"], model)).collect()} == {"und"}
 
 
