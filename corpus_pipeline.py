@@ -48,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     or stand for several texts.  A text without words is in no class and stays.
     """
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.select(own.alias("doc_id"), "text", F.struct(*docs.columns).alias("doc")), "rows")
-    kept = near_duplicates(rows.select("doc_id", "text")).where("kept").select("doc_id.row")
+    rows = stored(docs.select(own.alias("doc_id"), F.struct(*docs.columns).alias("doc")), "rows")
+    kept = near_duplicates(rows.select("doc_id", "doc.text")).where("kept").select("doc_id.row")
     return rows.select(F.col("doc_id.row").alias("row"), "doc").join(kept, "row", "left_semi").select("doc.*")
 
 
