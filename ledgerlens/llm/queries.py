@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .exact_duplicates import exact_duplicates
 from .language_id import language, language_model
-from .language_scores import katz_model, scored
+from .language_scores import language_scores
 from .line_dedup import without_boilerplate
 from .near_duplicates import near_duplicates
 from .packing import packed_sequences
@@ -82,6 +82,4 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a model learnt from six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    docs = _table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    model = katz_model(docs.where("not held_out"))
-    return scored(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return language_scores(_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text"))

@@ -9,8 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import (chat_format, exact_duplicates, fuse_filter, language_id, language_scores, line_dedup,
@@ -246,18 +248,30 @@ def test_rare_languages_are_learnt_and_copies_count_once(spark):
 
 
 def test_word_probabilities_add_up_to_one(spark, docs, empty):
-    model = language_scores.katz_model(docs)
-    tables = model.ngrams.toPandas()
-    word, context, n = (np.concatenate([np.asarray(x) for x in tables[c]]) for c in ("word", "context", "n"))
-    own = language_scores._summed(word.astype(np.int64).view(np.uint64), context.astype(np.int32), n.astype(np.int64))
-    every = np.append(own[0][own[1] < 0], np.uint64(12345))  # and one that was never seen
-    for before in [-1, *range(0, len(model.frequent.words), 97)]:
-        log, _ = language_scores.log_probability(every, np.full(len(every), before, np.int32), own, model)
-        assert (10 ** log).sum() == pytest.approx(1, abs=1e-9)
-    scored = language_scores.scored(docs.selectExpr("doc_id", "true as held_out", "text"), model).collect()
+    learnt = docs.selectExpr("doc_id", "false as held_out", "text")
+    counts, corpus = language_scores.count_words(learnt)
+    _, pairs = language_scores.count_pairs(learnt, counts, corpus)
+    texts = pa.array([r.text for r in docs.collect()])
+    token, before, _ = language_scores._tokens(texts)
+    single = Counter(token.tolist())
+    after = Counter(zip(before.tolist(), token.tolist()))
+    every = np.array([*single, (1 << 63) + 12345], np.uint64)  # and one that was never seen
+    count = np.array([single[w] for w in every.tolist()])
+    for context in [1 << 63 | 99, *sorted(single)[::97]]:
+        n = np.array([after[context, w] for w in every.tolist()])
+        chance = language_scores.pair_probability(
+            corpus.numbered(every), corpus.numbered(np.full(len(every), context, np.uint64)), n, count, corpus, pairs)
+        assert chance.sum() == pytest.approx(1, abs=1e-9)
+    scored = language_scores.language_scores(docs.selectExpr("doc_id", "text = 'x' as held_out", "text")).collect()
     assert len(scored) == docs.count() and all(r.score < 0 for r in scored)
-    nothing = language_scores.katz_model(empty)
-    assert language_scores.scored(empty.selectExpr("doc_id", "true as held_out", "text"), nothing).count() == 0
+    assert language_scores.language_scores(empty.selectExpr("doc_id", "true as held_out", "text")).count() == 0
+
+
+def test_scores_without_texts_to_learn_from(spark):
+    # Made-up rows: nothing to learn from, a repeated row, and a NULL text.
+    docs = spark.createDataFrame([(1, True, "a b"), (1, True, "a b"), (2, True, None)], "doc_id long, held_out boolean, text string")
+    rows = language_scores.language_scores(docs.withColumn("bucket", F.lit("x"))).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in rows) == [(1, 3, 0, 0, 0)] * 2 + [(2, 1, 0, 0, 0)]
 
 
 def test_scores_use_pairs_after_rare_words(spark):
@@ -289,7 +303,7 @@ def test_scores_use_pairs_after_rare_words(spark):
             left / max(1 - base, unseen) * alone.get(b, unseen))
 
     docs = spark.createDataFrame([(i, i >= 220, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
-    rows = model.scored(docs, model.katz_model(docs.where("not held_out"))).collect()
+    rows = model.language_scores(docs).collect()
     assert len(rows) == 230
     for r in rows:
         own = tokens[r.doc_id]
