@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flags, strict_date, strict_decimal, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
+from ..operators.quality import link_flag
 from ..session import work_dir
 from ..sources.feed import BRONZE_COLUMNS, BRONZE_SCHEMA, file_audit, infer_csv_types, parse_feed_lines
 from ..sources.tables import read_table
-from .layers import accepted_transactions, classify, hot_accounts, write_by_outcome
+from .layers import accepted_transactions, checked_transactions, classify, hot_accounts, write_by_outcome
 
 FEED_LINES = "txn_feed_lines"
 
@@ -106,9 +107,9 @@ def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 FEED_SILVER_COLUMNS = ["source_file", "line_no"] + TRANSACTION_COLUMNS + ["outcome", "reasons"]
 
 
-def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: dict | None = None) -> DataFrame:
-    """Accepted and rejected feed rows with reasons; later copies of an id are dropped."""
-    checked = conformed.withColumn("reasons", flags(
+def _checked_feed(conformed: DataFrame) -> DataFrame:
+    """Feed rows with the ``reasons`` that their own values give to reject them."""
+    return conformed.withColumn("reasons", flags(
         ("type_failure", F.size("failed_columns") > 0),
         ("null_id", F.col("transaction_id").isNull()),
         ("null_account", F.col("account_id").isNull()),
@@ -116,7 +117,11 @@ def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: dict | None =
         ("bad_amount", F.col("amount") <= 0),
         ("null_date", F.col("transaction_date").isNull()),
     )).drop("failed_columns")
-    return classify(checked, "transaction_id", ["batch_id", "source_file", "line_no"], accounts,
+
+
+def classify_feed(conformed: DataFrame, accounts: DataFrame, hot: dict | None = None) -> DataFrame:
+    """Accepted and rejected feed rows with reasons; later copies of an id are dropped."""
+    return classify(_checked_feed(conformed), "transaction_id", ["batch_id", "source_file", "line_no"], accounts,
                     FEED_SILVER_COLUMNS[:-2] + ["batch_id"], hot) \
         .select(*FEED_SILVER_COLUMNS, "batch_id")
 
@@ -166,11 +171,26 @@ def merge_batches(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Silver transactions after merging every day's accepted feed rows, in business-date order."""
-    hot = hot_accounts(spark, root)
-    target = accepted_transactions(spark, root, hot)
-    updates = classified_feed(spark, root, hot).where(F.col("outcome") == "accepted")
-    return merge_batches(target, updates)
+    """Silver transactions after merging every day's accepted feed rows, in business-date order.
+
+    Valid rows of both sides are looked up in accounts together.  One aggregate
+    then finds, for each id, the row that silver keeps and the one that the
+    feed keeps; the feed's wins if its account exists, else silver's stays.
+    """
+    silver = checked_transactions(read_table(spark, root, "transactions")).select(
+        "*", F.lit(False).alias("__fed"), *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("batch_id", "string"), ("source_file", "string"), ("line_no", "bigint"))])
+    fed = _checked_feed(conformed_feed(spark, root)).withColumn("__fed", F.lit(True))
+    valid = silver.unionByName(fed).where(F.size("reasons") == 0).drop("reasons")
+    linked = link_flag(valid, "account_id", read_table(spark, root, "accounts"), "account_id", "__known",
+                       hot_accounts(spark, root))
+    rest = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
+    row = F.struct("batch_id", "source_file", "line_no", *rest, "__known")
+    kept = linked.groupBy("transaction_id").agg(
+        F.min(F.when(~F.col("__fed"), row)).alias("__old"), F.min(F.when(F.col("__fed"), row)).alias("__new"))
+    merged = kept.withColumn("__row", F.when(F.col("__new.__known"), F.col("__new")).when(F.col("__old.__known"), F.col("__old")))
+    return merged.where(F.col("__row").isNotNull()).select(
+        "transaction_id", *[F.col(f"__row.{c}").alias(c) for c in rest], F.col("__row.batch_id").alias("last_batch_id"))
 
 
 # --------------------------------------------------------------------------- inference

@@ -55,7 +55,7 @@ def classify(checked: DataFrame, key: str, order: list[str], parents: DataFrame
         .alias("reasons"), "__times"), "__times")
 
 
-def _checked(transactions: DataFrame) -> DataFrame:
+def checked_transactions(transactions: DataFrame) -> DataFrame:
     """The transaction columns and the ``reasons`` that a row's own values give to reject it."""
     return transactions.select(*TRANSACTION_COLUMNS).withColumn("reasons", flags(
         ("null_id", F.col("transaction_id").isNull()),
@@ -69,7 +69,7 @@ def _checked(transactions: DataFrame) -> DataFrame:
 def classify_transactions(transactions: DataFrame, accounts: DataFrame, hot: dict | None = None) -> DataFrame:
     """The seven transaction columns plus ``outcome`` ('accepted'/'rejected') and sorted ``reasons``."""
     order = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    return classify(_checked(transactions), "transaction_id", order, accounts, TRANSACTION_COLUMNS, hot)
+    return classify(checked_transactions(transactions), "transaction_id", order, accounts, TRANSACTION_COLUMNS, hot)
 
 
 def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
     An inner join with a table of one row per account leaves the accepted
     transactions, so jobs that need account columns join accounts once.
     """
-    valid = _checked(read_table(spark, root, "transactions")).where(F.size("reasons") == 0)
+    valid = checked_transactions(read_table(spark, root, "transactions")).where(F.size("reasons") == 0)
     return keep_first(valid.drop("reasons"), ["transaction_id"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -225,3 +226,9 @@ def test_incremental_merge_equals_one_pass_and_is_idempotent(spark, sf001, tmp_p
     batch_id = max(r[0] for r in last.select("batch_id").distinct().collect())
     feed.merge_into(spark, path, last.where(F.col("batch_id") == batch_id), batch_id, buckets=8)
     assert sorted(map(tuple, feed.read_merge_target(spark, path).collect()), key=str) == merged
+
+
+def test_merge_keeps_silver_where_the_feed_row_is_rejected(spark, odd):
+    updates = feed.classified_feed(spark, odd).where("outcome = 'accepted'")
+    want = feed.merge_batches(feed.accepted_transactions(spark, odd), updates).collect()
+    assert Counter(feed.transactions_upsert(spark, odd).collect()) == Counter(want)
