@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how vocabularies write a space
 CACHED_WORDS = 800_000  # checked before each text
+NO_PIECE = float("-inf")
+LETTERS = "A-Za-z\u00C0-\u024F"  # of Latin scripts
 
 
 class _Known(dict):
@@ -68,20 +70,26 @@ class PieceCoder:
                 self._scores[text] = model.get_score(i)
                 inner_space = inner_space or " " in text.lstrip(" ")
         self._automaton.make_automaton()
-        # If no piece has a space after a letter, the pieces of a text are those of its words.
-        self._words = re.compile(r"(?s).+" if inner_space else r" *[^ ]+| +").findall
+        # If no piece has a space after a letter, the pieces of a text are those of its words.  If none mixes letters
+        # with other signs either, they are those of runs of letters and of other signs, which repeat more often.
+        mixes = re.compile(f"[{LETTERS}][^{LETTERS}]|[^{LETTERS} ][{LETTERS}]").search
+        self._words = re.compile(
+            r"(?s).+" if inner_space else r" *[^ ]+| +" if any(map(mixes, self._scores))
+            else f" *[{LETTERS}]+| *[^{LETTERS} ]+| +").findall
         self._known = _Known(lambda word: array("i", self.best_pieces(word)).tobytes())
         self._follows = _Known(lambda pair: self._merged(pair[0] + pair[1]) == list(pair))
 
     def _merged(self, text: str) -> list[str]:
         """A short text merged step by step: always the neighbours with the best score, the first of equals."""
         parts = list(text)
-        while True:
-            found = [(-self._scores[both], i) for i, both in enumerate(map("".join, zip(parts, parts[1:]))) if both in self._scores]
-            if not found:
-                return parts
-            i = min(found)[1]
-            parts[i: i + 2] = ["".join(parts[i: i + 2])]
+        scores = [self._scores.get(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NO_PIECE:
+            i = scores.index(best)
+            parts[i: i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            for at in range(max(i - 1, 0), min(i + 1, len(scores))):
+                scores[at] = self._scores.get(parts[at] + parts[at + 1], NO_PIECE)
+        return parts
 
     def best_pieces(self, text: str) -> list[int]:
         """The pieces that merging leaves of a text."""
@@ -94,11 +102,13 @@ class PieceCoder:
                     break
                 last[i] = (text[i - 1], -1)
 
+        follows = self._follows
         for end, piece in self._automaton.iter(text):
-            start = end + 1 - len(piece[0])
             if last[end + 1] is None:
-                settle(end)
-                if last[start][0] == "" or self._follows[last[start][0], piece[0]]:
+                if last[end] is None:
+                    settle(end)
+                before = last[end + 1 - len(piece[0])][0]
+                if not before or follows[before, piece[0]]:
                     last[end + 1] = piece
         settle(len(text))
         out, at = [], len(text)
