@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from .profiling import union_all
 from .skew import salted_join
 
+MOST_SENT = 200_000  # parent keys that a task may hold at once
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,10 +54,14 @@ def mapping_violations(df: DataFrame, key: str, value: str, mapping: dict[str, s
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key is NULL or equals no parent key, with the child's columns in order.
 
-    The parent is reduced to its key column; Spark picks broadcast or
-    sort-merge from measured sizes, and adaptive execution splits a hot child key.
+    The parent is reduced to its key column.  Spark would send millions of keys
+    to every task, since it guesses their size from compressed files; above
+    ``MOST_SENT`` rows both sides are therefore dealt out by key, where
+    adaptive execution splits a hot child key.
     """
     pk = parent.select(F.col(parent_key or key).alias("__parent_key"))
+    if pk.count() > MOST_SENT:
+        pk = pk.hint("shuffle_hash")
     return child.join(pk, child[key] == pk["__parent_key"], "left_anti")
 
 

@@ -79,6 +79,16 @@ def test_orphans_report_null_and_changed_case(spark):
     assert orphans(child, parent, "account_id").columns == ["id", "account_id"]
 
 
+def test_many_parent_keys_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    spark.range(300_000).selectExpr("cast(id as string) as key").write.parquet(str(tmp_path / "parents"))
+    child = spark.createDataFrame([("7",), ("7",), ("x",), (None,), (None,)], "key string")
+    found = orphans(child, spark.read.parquet(str(tmp_path / "parents")), "key")
+    assert sorted(str(r.key) for r in found.collect()) == ["None", "None", "x"]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_surplus_keys_count_null_as_one(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), (None,), ("b",)], "k string")
     assert df.agg(surplus_key_count(df, ["k"]).alias("s")).first()["s"] == 2
