@@ -48,6 +48,8 @@ def similar_names(names: DataFrame) -> DataFrame:
 
     Names meet where they agree without one character: at the same place for a replaced one, or one name without it
     being the other.  Of equal characters in a row only the first is left out for that, so each pair comes once.
+    Both sides are sorted and merged: a name becomes as many rows as it has characters, which Spark's guess from the
+    size of the stored names leaves out, so it would send them all to every task.
     """
     name = F.col("name")
     cut = names.where("name <> ''").select("name", F.posexplode(F.transform(
@@ -56,8 +58,8 @@ def similar_names(names: DataFrame) -> DataFrame:
             ((i > 1) & (F.substr(name, i, F.lit(1)) == F.substr(name, i - 1, F.lit(1)))).alias("again")))).alias("at", "cut"))
     cut = cut.select("name", "at", "cut.rest", "cut.again")
     other = cut.select("at", "rest", F.col("name").alias("other_name"))
-    replaced = cut.join(other, ["at", "rest"]).where("name < other_name").select("name", "other_name")
-    removed = cut.where("not again").select(F.col("name").alias("other_name"), F.col("rest").alias("name")).join(names, "name")
+    replaced = cut.join(other.hint("merge"), ["at", "rest"]).where("name < other_name").select("name", "other_name")
+    removed = cut.where("not again").select(F.col("name").alias("other_name"), F.col("rest").alias("name")).join(names.hint("merge"), "name")
     return replaced.union(removed.select("name", "other_name"))
 
 
@@ -73,7 +75,7 @@ def similar_customers(spark: SparkSession, root: str) -> DataFrame:
     names = stored(people.select("name").distinct(), "names")
     near = similar_names(names).withColumn("edits", F.lit(1)).union(
         people.groupBy("name").count().where("count > 1").select("name", "name", F.lit(0)))
-    one, other = (people.toDF(f"id_{x}", f"name_{x}", key) for x, key in (("a", "name"), ("b", "other_name")))
+    one, other = (people.toDF(f"id_{x}", f"name_{x}", key).hint("merge") for x, key in (("a", "name"), ("b", "other_name")))
     pairs = near.toDF("name", "other_name", "edits").join(one, "name").join(other, "other_name").where("edits = 1 or id_a < id_b")
     first = F.col("id_a") < F.col("id_b")
     pick = lambda c, yes, no: F.when(first, F.col(f"{c}_{yes}")).otherwise(F.col(f"{c}_{no}"))

@@ -42,6 +42,12 @@ def test_similar_names_come_once(spark):
     assert len(got) == len(want) and set(map(frozenset, got)) == want
 
 
+def test_similar_names_are_not_sent_to_every_task(spark, capsys):
+    customers.similar_names(spark.createDataFrame([("anna",), ("ana",)], "name string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_history_over_loads(spark, tmp_path):
     # Made-up loads: one customer changes, one stays, one is new, one is missing later.
     person = lambda i, city, age=None: (i, "n", None, age, city, None, None)
