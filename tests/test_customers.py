@@ -74,6 +74,16 @@ def test_differing_rows_are_counted(spark):
     assert differing_rows(tables[0], tables[0]).isEmpty()
 
 
+def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys):
+    # Made-up tables: one row has many copies, one more of them in the source, and is counted in parts.
+    left = spark.range(0, 4000, 1, 8).selectExpr("if(id < 3000, -1, id) as id", "cast(null as string) as t")
+    right = spark.range(1, 4001, 1, 8).selectExpr("if(id < 3000, -1, id) as id", "cast(null as string) as t")
+    found = differing_rows(left, right, 65_536, 100)
+    assert {tuple(r) for r in found.collect()} == {(-1, None, 3000, 2999), (4000, None, 0, 1)}
+    found.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
 def test_retention_sketches_are_within_their_error(spark, sf01):
     exact = {r[:2]: r[2:] for r in map(tuple, activity.account_retention(spark, sf01, exact=True).collect())}
     active = defaultdict(int) | {m: n for (m, _), (n, _) in exact.items()}
