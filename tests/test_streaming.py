@@ -10,6 +10,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlens.streaming import alerts, jobs, messages as m
 import plain_rules as ref
 
@@ -219,6 +221,24 @@ def test_feed_stream_restarts_and_numbers_lines_over_splits(spark, tmp_path):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_feed_batch_binds_headers_without_a_join(spark):
+    """A batch's own headers place the columns of each file; its lines need no join to find them."""
+    from ledgerlens.sources.feed import FeedParser, parse_feed_lines
+    from ledgerlens.streaming.feed import number_lines
+    files = {"a_20250101.csv": ["\ufefftransaction_id,account_id,amount\r", 'T1,"A,1",5\r', "\r", "T2"],  # made-up files
+             "b_20250102.csv": ["amount,note,transaction_id", "7,x,T3,more", ",,"], "c_20250103.csv": ["", "T4,A4"]}
+    rows = [(name, 0, line) for name, lines in files.items() for line in lines]
+    seq = spark.createDataFrame(rows, "file_name string, split_start bigint, line string").coalesce(1) \
+        .withColumn("__seq", F.monotonically_increasing_id())
+    parser = FeedParser()
+    lines, headers = number_lines(seq, parser.header)
+    bronze = parser.parse(lines, headers)
+    assert "Join" not in bronze._jdf.queryExecution().toString()
+    got = sorted(map(tuple, bronze.collect()), key=str)
+    assert got == sorted(map(tuple, parse_feed_lines(lines).collect()), key=str) and len(got) == 5
+    assert ("T3", None, None, None, "7", None, None, "b_20250102.csv", 2, "20250102") in got
+
+
 def _alerts(silver, least=5):
     """Count and total of each (account, hour) with enough transactions; hours start every ten minutes."""
     found = defaultdict(lambda: [0, Decimal(0)])
