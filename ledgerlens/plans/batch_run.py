@@ -139,9 +139,9 @@ def run_batch_layers(spark: SparkSession, root: str, lake: str, run_id: str | No
         rows_out = step.build(spark, root, lake)
         if step.compact and step.partition_by:
             rows_out = rows_out.repartition(*step.partition_by)
-        elif step.partition_by:
+        elif step.dynamic:      # many batches: few writers for each; two outcomes need no shuffle
             rows_out = rows_out.hint("rebalance", *step.partition_by)
-        writer = rows_out.write.mode("overwrite")
+        writer = rows_out.write.mode("overwrite").option("compression", "zstd")
         if step.partition_by:
             writer = writer.partitionBy(*step.partition_by)
         if step.dynamic:

@@ -159,13 +159,14 @@ def merge_batches(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     Equivalent to calling ``apply_batch`` once per batch in order: for each
     id the row of its latest batch wins, else the target row stays.  Done as
-    one aggregate (map-side combined) instead of one join per batch.
+    one aggregate instead of one join per batch.  Rows are dealt out by id before
+    they are sorted for it, since hardly any id repeats within a file split.
     """
     base = target.select(*TRANSACTION_COLUMNS, F.lit(None).cast("string").alias("last_batch_id"))
     incoming = updates.select(*TRANSACTION_COLUMNS, F.col("batch_id").alias("last_batch_id"))
     both = base.unionByName(incoming)
     order = ["last_batch_id"] + [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    latest = both.groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("__w"))
+    latest = both.repartition("transaction_id").groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("__w"))
     return latest.select("transaction_id", *[F.col(f"__w.{c}").alias(c) for c in order]) \
         .select(*TRANSACTION_COLUMNS, "last_batch_id")
 

@@ -31,24 +31,26 @@ def classify(checked: DataFrame, key: str, order: list[str], parents: DataFrame
              hot: dict | None = None, link: str = "account_id", orphan: str = "orphan_account") -> DataFrame:
     """Decide outcome and reasons of rows that already carry their own ``reasons``.
 
-    One pass over the input: valid rows collapse to one per ``key`` (the
+    One left join against the distinct ``link`` ids of ``parents`` flags orphans
+    (none without ``parents``).  Then valid rows collapse to one per ``key`` (the
     smallest by ``order``), while rows with reasons group by their whole
-    content with a count.  Then one left join against the distinct ``link`` ids of
-    ``parents`` flags orphans (none without ``parents``), and rejected rows come back as many times as they occurred.
+    content with a count and come back as many times as they occurred.
+    The join comes first, so on large tables the rows are sorted by key in
+    partitions of its shuffle, which fit in memory, and not in whole file splits.
     Every expression is deterministic, so Spark can reuse the result's shuffle
     when a plan reads it twice.  ``columns`` are the output columns before
     outcome and reasons; ``hot`` lists parent ids to split in that join.
     """
     valid = F.size("reasons") == 0
-    rest = [c for c in checked.columns if c != key and c not in order]
+    linked = (checked.withColumn("__known", F.lit(True)) if parents is None else
+              link_flag(checked, link, parents, link, "__known", hot))
+    rest = [c for c in linked.columns if c != key and c not in order]
     content = F.struct(*[F.col(c) for c in order + rest])
-    grouped = checked.withColumn("__copy", F.when(~valid, content)).groupBy(key, "__copy").agg(
+    grouped = linked.withColumn("__copy", F.when(~valid, content)).groupBy(key, "__copy").agg(
         F.min(content).alias("__best"), F.count(F.lit(1)).alias("__n"))
     kept = grouped.select(key, *[F.col(f"__best.{c}").alias(c) for c in order + rest],
                           F.when(F.col("__copy").isNull(), F.lit(1)).otherwise(F.col("__n")).alias("__times"))
-    linked = (kept.withColumn("__known", F.lit(True)) if parents is None else
-              link_flag(kept, link, parents, link, "__known", hot))
-    return repeated(linked.select(
+    return repeated(kept.select(
         *columns,
         F.when(valid & F.col("__known"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(valid & ~F.col("__known"), F.array(F.lit(orphan))).otherwise(F.col("reasons"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.model import TABLE_SPECS
-from ledgerlens.plans import batch_run, layers
+from ledgerlens.plans import batch_run, feed, layers
 from ledgerlens.sources.tables import read_table
 
 
@@ -64,3 +64,12 @@ def test_batch_flow_takes_in_the_next_day(spark, sf001, tmp_path):
     (root / "bank_transactions.parquet").unlink()
     old.unionByName(new).write.parquet(str(root / "bank_transactions.parquet"))
     assert counted() == first + 5
+
+
+def test_rows_are_dealt_out_before_they_are_sorted_by_id(spark, sf001):
+    transactions = read_table(spark, sf001, "transactions")
+    classified = layers.classify_transactions(transactions, read_table(spark, sf001, "accounts"))
+    merged = feed.merge_batches(transactions, transactions.withColumn("batch_id", F.lit("20250105")))
+    for rows, step in ((classified, "Join"), (merged, "Exchange")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" in plan and "SortAggregate" not in plan.split(step)[-1]
