@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import combinations
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import combinations, groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +22,7 @@ from ..sources.tables import stored
 LINK_COLUMNS = ["child_table", "child_column", "parent_table", "parent_column", "found_share"]
 DEPENDENCY_SCHEMA = ("table_name string, determinant string, dependent string, removed_rows bigint, row_count bigint, "
                      "holds boolean")
+TASK_ROWS = 500_000  # rows that a task counts at once
 
 
 def column_links(tables: dict[str, DataFrame], min_unique: float = 0.9, min_found: float = 0.9) -> DataFrame:
@@ -50,47 +59,178 @@ def column_links(tables: dict[str, DataFrame], min_unique: float = 0.9, min_foun
     ).where(F.col("found_share") >= min_found)
 
 
-def rows_to_remove(df: DataFrame, rules: Iterable[tuple[frozenset, str]]) -> dict[tuple[frozenset, str], int]:
-    """For each rule (determinant columns, dependent column) the fewest rows to remove so that it holds.
+class DealtRows(NamedTuple):
+    """The rows of a table as ``rows_kept`` counts them; columns go by their place."""
 
-    The rows are counted for each set of columns that a rule spans, all sets in one pass.  The counts of a set serve
-    every rule within it: of rows equal in the determinant, those with the most frequent dependent stay.
+    tasks: DataFrame  # rows packed by task, once for each column whose value there is not frequent
+    frequent: DataFrame | None  # row counts by the frequent values alone
+    order: list[int]  # columns from many small groups to few large ones; none if all rows are in one task
+    passed: set[int]  # columns with frequent values
+
+
+def _text(field: T.StructField) -> Column:
+    """A column as text that is equal for equal values only."""
+    column, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, (T.ArrayType, T.StructType)):
+        return F.to_json(F.struct(column))
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        column = F.when(column == 0, F.lit(0).cast(kind)).otherwise(column)
+    if isinstance(kind, T.TimestampType):
+        column = F.unix_micros(column)
+    return F.hex(column) if isinstance(kind, T.BinaryType) else column.cast("string")
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one task as numbers, equal for equal values; the frequent values come first and are given as text."""
+    full = [b for b in batches if b.num_rows]
+    table = pa.Table.from_batches(full) if full else None
+    for dealt_by in table["dealt_by"].unique().to_pylist() if full else []:
+        rows = table.filter(pc.equal(table["dealt_by"], dealt_by)).drop_columns("dealt_by")
+        frequent, codes, texts = rows["frequent"].to_numpy(), [], []
+        for i, column in enumerate(rows.drop_columns("frequent").columns):
+            chunks = column.dictionary_encode(null_encoding="encode").chunks
+            code, values = np.concatenate([c.indices.to_numpy() for c in chunks]), chunks[-1].dictionary
+            named = np.zeros(len(values), bool)
+            named[code[frequent >> i & 1 == 1]] = True
+            first = np.argsort(~named, kind="stable")
+            place = np.empty(len(values), np.min_scalar_type(len(values)))
+            place[first] = np.arange(len(values))
+            codes.append(place[code].tobytes())
+            texts.append(values.take(pa.array(first[:named.sum()])).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([dealt_by], pa.int32()), pa.array([frequent.tobytes()], pa.binary()), pa.array(
+            [codes], pa.list_(pa.binary())), pa.array([texts], pa.list_(pa.list_(pa.string())))], ["dealt_by", "frequent", "codes", "texts"])
+
+
+def deal_rows(df: DataFrame, count: int, task_rows: int = TASK_ROWS) -> DealtRows:
+    """Deal the rows of ``df`` out by the values of each column, about ``task_rows`` to a task.
+
+    Values are counted by hash.  One whose hash has over a twentieth of ``task_rows`` is frequent, and its rows are not
+    dealt out by it.  A table of at most ``task_rows`` rows goes to one task.
+    """
+    df = df.select(*[_text(field).alias(f"c{i}") for i, field in enumerate(df.schema.fields)])
+    names, order, often, copies = df.columns, [], {}, count
+    if count > task_rows:
+        hashed = [F.pmod(F.xxhash64(c), F.lit(64 * math.ceil(20 * count / task_rows))) for c in names]
+        many = F.col("n") > task_rows / 20
+        columns = df.select(F.posexplode(F.array(*hashed)).alias("at", "hash")).groupBy("at", "hash").agg(F.count("*").alias("n")).groupBy(
+            "at").agg(F.sum(F.col("n").cast("double") ** 2).alias("size"), F.collect_list(F.when(many, F.col("hash"))).alias("often"),
+                      F.sum(F.when(many, 0).otherwise(F.col("n"))).alias("rows")).orderBy("size", "at").collect()
+        order, copies = [r["at"] for r in columns], sum(r["rows"] for r in columns)
+        often = {r["at"]: hashed[r["at"]].isin(r["often"]) for r in columns if r["often"]}
+    marked = df.withColumn("frequent", reduce(Column.bitwiseOR, [F.when(x, F.lit(1 << i)).otherwise(0) for i, x in often.items()],
+                                              F.lit(0)).cast("long"))
+    is_often = [F.col("frequent").bitwiseAND(F.lit(1 << i)) != 0 for i in range(len(names))]
+    places = F.array_compact(F.array(*[F.when(~is_often[i], F.struct(F.lit(i).alias("dealt_by"), F.xxhash64(names[i]).alias("value")))
+                                       for i in order])) if order else F.array(F.struct(F.lit(-1).alias("dealt_by"), F.lit(0).alias("value")))
+    tasks = marked.select("*", F.inline(places)).repartition(max(1, math.ceil(copies / task_rows)), "dealt_by", "value").select(
+        "dealt_by", "frequent", *names).mapInArrow(
+        _packed, "dealt_by int, frequent binary, codes array<binary>, texts array<array<string>>")
+    counts = marked.where("frequent <> 0").groupBy("frequent", *[F.when(is_often[i], F.col(names[i])).alias(names[i]) for i in often]).agg(
+        F.count("*").alias("n")) if often else None
+    return DealtRows(stored(tasks, "dealt_rows"), stored(counts, "frequent_values") if often else None, order, set(often))
+
+
+def _combined(key: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, int]:
+    """One number per row for two, and the divisor that gives back a number for the first."""
+    size = int(code.max()) + 1
+    if int(key.max()) >= 2 ** 62 // size:
+        key = np.unique(key, return_inverse=True)[1]
+    return key * size + code, size
+
+
+def _most_frequent(own: np.ndarray, dependent: np.ndarray, with_rows: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """For each value of ``own`` the count of its most frequent ``dependent`` and, if asked for, one of its rows."""
+    key, size = _combined(own, dependent)
+    order = np.argsort(key) if with_rows else None
+    key = key[order] if with_rows else np.sort(key)
+    pairs = np.flatnonzero(np.diff(key, prepend=-1))
+    groups = np.flatnonzero(np.diff(key[pairs] // size, prepend=-1))
+    return np.maximum.reduceat(np.diff(pairs, append=len(key)), groups), order[pairs[groups]] if with_rows else None
+
+
+def _kept_in_tasks(work: dict[int, list[tuple]]) -> Callable:
+    """A function that counts the rows each rule keeps among packed rows; see ``rows_kept``."""
+    def result(rules: list, task: int | None, counts: Sequence[int], values: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(rules, pa.int32()), pa.array([task] * len(rules), pa.int32()),
+                                           pa.array(counts, pa.int64()), values], ["rule", "task", "kept", "own"])
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = Counter()
+        for dealt_by, frequent, packed, texts in (row for b in batches for row in zip(*b.columns)):
+            frequent = np.frombuffer(frequent.as_buffer(), np.int64)
+            codes = [np.frombuffer(c.as_buffer(), f"u{c.as_buffer().size // len(frequent)}").astype(np.int64) for c in packed.values]
+            for (passed, own), same in groupby(sorted(work.get(dealt_by.as_py(), [])), key=lambda rule: rule[:2]):
+                chosen = frequent & passed == passed
+                if not chosen.any():
+                    continue
+                part = [c[chosen] for c in codes] if passed else codes
+                key = reduce(lambda key, i: _combined(key, part[i])[0], own[1:], part[own[0]])
+                for _, _, dependent, rule in same:
+                    counts, at = _most_frequent(key, part[dependent], dealt_by.as_py() == dependent)
+                    if at is None:
+                        sums[rule] += int(counts.sum())
+                        continue
+                    values = pa.concat_arrays([texts.values[i].values.take(pa.array(part[i][at])) for i in own])
+                    by_row = np.arange(len(values)).reshape(len(own), -1).T.ravel()
+                    yield result([rule] * len(at), None, counts, pa.ListArray.from_arrays(
+                        pa.array(np.arange(0, len(values) + 1, len(own)), pa.int32()), values.take(pa.array(by_row))))
+        yield result(list(sums), TaskContext.get().partitionId(), list(sums.values()), pa.nulls(len(sums), pa.list_(pa.string())))
+    return kept
+
+
+def rows_kept(dealt: DealtRows, rules: list[tuple[frozenset, int]]) -> list[int]:
+    """For each rule (determinant columns, dependent column) the most rows that can stay if it is to hold.
+
+    Of rows equal in the determinant, those with the most frequent dependent stay.  A task counts the rules with the
+    column that its rows were dealt by in the determinant, as it has all rows of each group.  Rows with a frequent value
+    there are counted where the rule's next column dealt them, at last the dependent: then each task gives its highest
+    count per group.  Rows frequent in all columns of a rule are counted by their few values.
     """
-    wanted: dict[frozenset, list[str]] = {}
-    for determinant, dependent in rules:
-        wanted.setdefault(determinant | {dependent}, []).append(dependent)
-    names = sorted(set().union(*wanted))
-    place = {c: f"c{i}" for i, c in enumerate(names)}
-    number = {sum(1 << (len(names) - 1 - i) for i, c in enumerate(names) if c not in own): own for own in wanted}
-    counted = df.select(*[F.col(f"`{c}`").alias(place[c]) for c in names]).groupingSets(
-        [[place[c] for c in names if c in own] for own in wanted], *place.values()).agg(
-        F.grouping_id().alias("span"), F.count("*").alias("n"))
-    dependents = F.create_map(*[x for span, own in number.items() for x in (
-        F.lit(span), F.array(*[F.lit(names.index(c)) for c in wanted[own]]))])
-    each = counted.withColumn("dependent", F.explode(dependents[F.col("span").cast("int")]))
-    masked = [F.when(F.col("dependent") != i, F.col(f"c{i}")).alias(f"c{i}") for i in range(len(names))]
-    groups = each.select("span", "dependent", "n", *masked).groupBy("span", "dependent", *place.values()).agg(
-        (F.sum("n") - F.max("n")).alias("removed"))
-    removed = {(r[0], r[1]): r[2] for r in groups.groupBy("span", "dependent").agg(F.sum("removed")).collect()}
-    return {(own - {c}, c): removed.get((span, names.index(c)), 0) for span, own in number.items() for c in wanted[own]}
-
-
-def dependencies(df: DataFrame, max_share: float = 0.05) -> list[tuple]:
+    work, grouped = defaultdict(list), []
+    for rule, (own, dependent) in enumerate(rules):
+        passed, own = 0, tuple(sorted(own))
+        for i in [*[i for i in dealt.order if i in own], dependent] if dealt.order else [-1]:
+            work[i].append((passed, own, dependent, rule))
+            if i not in dealt.passed:
+                break
+            passed |= 1 << i
+        else:
+            grouped.append(F.struct(F.lit(rule).alias("rule"), F.lit(passed).cast("long").alias("span"),
+                                    F.array(*[f"c{i}" for i in own]).alias("own"), F.col(f"c{dependent}").alias("dependent")))
+    kept = dealt.tasks.mapInArrow(_kept_in_tasks(dict(work)), "rule int, task int, kept long, own array<string>")
+    if grouped:
+        pairs = dealt.frequent.select("frequent", "n", F.inline(F.array(*grouped))).where(
+            F.col("frequent").bitwiseAND(F.col("span")) == F.col("span")).groupBy("rule", "own", "dependent").agg(F.sum("n").alias("kept"))
+        kept = kept.unionByName(pairs.select("rule", F.lit(None).cast("int").alias("task"), "kept", "own"))
+    found = dict(kept.groupBy("rule", "task", "own").agg(F.max("kept").alias("kept")).groupBy("rule").agg(F.sum("kept")).collect())
+    return [found[rule] for rule in range(len(rules))]
+
+
+def dependencies(df: DataFrame, max_share: float = 0.05, task_rows: int = TASK_ROWS) -> list[tuple]:
     """(determinant, dependent, removed_rows, row_count, holds) for the columns of a table.
 
     All single-column determinants are given.  Larger ones are searched level by level, and only where no part of
-    them determines the column already: those that hold are given.  Only one number for each rule comes back.
+    them determines the column already: those that hold are given.  A further column with d values keeps at most d
+    times as many rows, so many larger ones are ruled out without a count.  Only one number for each rule comes back.
     """
-    count = df.count()
-    most, found, holding = max_share * count, [], {c: [] for c in df.columns}
-    for size in range(1, len(df.columns)):
-        rules = [(frozenset(own), c) for c in df.columns for own in combinations([x for x in df.columns if x != c], size)
+    columns, count = df.columns, df.count()
+    most, found, holding = max_share * count, [], {c: [] for c in range(len(columns))}
+    dealt = deal_rows(df, count, task_rows) if count and len(columns) > 1 else None
+    kept: dict[tuple[frozenset, int], int] = {}  # at most
+    for size in range(1, len(columns)):
+        rules = [(frozenset(own), c) for c in holding for own in combinations([x for x in holding if x != c], size)
                  if not any(smaller <= set(own) for smaller in holding[c])]
-        if not rules:
-            break
-        for (own, c), removed in (rows_to_remove(df, rules) if count else dict.fromkeys(rules, 0)).items():
+        if size > 1:
+            kept.update({(own, c): min(kept[own - {x}, c] * values[x] for x in own) for own, c in rules})
+            rules = [rule for rule in rules if count - kept[rule] <= most]
+        if rules:
+            kept.update(zip(rules, rows_kept(dealt, rules) if count else [0] * len(rules)))
+        if size == 1:
+            values = {x: min(kept[frozenset([x]), c] for c in holding if c != x) for x in holding}
+        for own, c in rules:
+            removed = count - kept[own, c]
             if removed <= most:
                 holding[c].append(own)
             if removed <= most or size == 1:
-                found.append((",".join(sorted(own)), c, removed, count, removed <= most))
+                found.append((",".join(sorted(columns[x] for x in own)), columns[c], removed, count, removed <= most))
     return found

@@ -56,6 +56,16 @@ def test_dependencies_need_several_columns(spark):
     assert all(x[2:] == (0, 0, True) for x in dependencies(table.limit(0)))
 
 
+def test_dependencies_of_rows_dealt_over_many_tasks(spark):
+    # Made-up rows: half of them have one account, some no day, and no two the same number.
+    rows = [{"number": f"n{i}", "account": "a" if i % 2 else f"a{i % 97}", "day": i % 31 or None, "kind": "xyz"[i * i % 3],
+             "amount": i * 7919 % 211 / 4} for i in range(900)]
+    table = spark.createDataFrame(rows, "number string, account string, day int, kind string, amount double")
+    for task_rows in (40, 400, 900):
+        assert {x for x in dependencies(table, 0.05, task_rows)} == {
+            (own, c, *rest) for own, c, *rest in plain_dependencies(rows, table.columns, 0.05)}, task_rows
+
+
 def test_declared_links_are_found(spark, sf001):
     found = {tuple(r)[:4] for r in discovery.discovered_links(spark, sf001).collect()}
     assert set(LINKS) <= found
