last_success_before_failure: deal rows out before they are sorted

Symptom: On 44 million transactions the query spilled 4,811 MB to disk; tasks sorted whole file splits, or partitions that are small as compressed but too large to sort in memory.
Evidence: In one local process with 8 cores and 4 GB, sorts by transaction id spilled 1,981 MB, the account join 1,167 MB (it ran twice, once to sample ranges) and the look-back 1,664 MB; the largest task held 688 MB.
Fix: Transactions are dealt out by id before the sort, with a task count that follows the table; frequent ids are still reduced in each split. The look-back sorts an account's rows once, and only accounts too large for a task are cut into ordered chunks.
Effect: at 1 GB of input CPU 1169 -> 604 s, shuffle 4.84 -> 3.46 GB, spill 0.07 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 5234 -> 2866 s, shuffle 30.06 -> 22.11 GB, spill 4.25 -> 0.00 GB, read 7.97 -> 8.12 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 1845 -> 839 MB; with hot keys, at 1 GB of input CPU 928 -> 700 s, shuffle 4.69 -> 3.52 GB, spill 0.15 -> 0.00 GB, read 1.27 -> 1.58 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import TASK_ROWS, task_count
+
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """One row per distinct key (NULL keys form one group), smallest by ``order`` then the rest.
@@ -27,6 +29,24 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] | None = None) -
         .select(*df.columns)
 
 
+def keep_first_dealt(df: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """``keep_first`` by one key for large tables: rows are dealt out by key before they are sorted.
+
+    So a task sorts at most about ``TASK_ROWS`` rows instead of a whole file split.  Keys are first counted by their hash in
+    ``source``, which has at least the keys of ``df`` and is cheap to read.  Keys with a frequent hash are reduced in
+    each file split before they travel, so a key repeated a billion times does not meet in one task.
+    """
+    count = source.count()
+    tasks = task_count(df.sparkSession, count)
+    hashed = F.pmod(F.xxhash64(key), F.lit(16 * tasks))
+    often = [r[0] for r in source.groupBy(hashed.alias("hash")).count().where(
+        F.col("count") > max(TASK_ROWS / 4, count / 10_000)).collect()]
+    if not often:
+        return keep_first(df.repartition(tasks, key), [key])
+    return keep_first(df.where(~hashed.isin(often)).repartition(tasks, key), [key]).unionByName(
+        keep_first(df.where(hashed.isin(often)), [key]))
+
+
 def repeated(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says (1 or more), without that column.
 

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import shuffle_partitions, task_count
 
 
 def hot_share(spark) -> float:
@@ -51,19 +51,33 @@ def _parts(key: Column, hot: dict) -> Column:
     return out
 
 
+def fitting_keys(df: DataFrame, key: str) -> tuple[Column, bool, int]:
+    """For work on all rows of a key at once: which rows have a key that fits in one task, whether any have not, and the tasks.
+
+    Rows without a key do not count as fitting.  At most 10,000 keys are too large.
+    """
+    count, known = df.agg(F.count(F.lit(1)), F.count(key)).first()
+    tasks = task_count(df.sparkSession, count)
+    large = hot_keys(df, key, max(0.0001, min(hot_share(df.sparkSession), 1 / tasks)))
+    return F.col(key).isNotNull() & ~F.col(key).isin(list(large)), bool(large) or known < count, tasks
+
+
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                hot: dict | None = None) -> DataFrame:
+                hot: dict | None = None, tasks: int | None = None) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key``, with the keys of ``hot`` split (see ``hot_keys``).
 
     ``how`` must keep every ``big`` row or drop non-matching ones (inner,
     left, left_semi, left_anti); ``small`` must not hold column ``__salt``.
+    With ``tasks``, the rows are dealt over that many.
     """
     hot = hot or {}
     if not hot and how in ("inner", "left_semi"):
+        big = big.repartition(tasks, big_key) if tasks else big
         return big.join(small, big[big_key] == small[small_key], how)
     row = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.withColumn("__salt", F.when(F.col(big_key).isNull(), F.pmod(row, F.lit(1 << 20)))  # these match nothing
                        .otherwise(F.pmod(row, _parts(F.col(big_key), hot))).cast("int"))
+    b = b.repartition(tasks, big_key, "__salt") if tasks else b
     s = small.withColumn("__salt_s", F.explode(F.sequence(F.lit(0), _parts(F.col(small_key), hot) - 1)))
     joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt_s"]), how)
     return joined.drop("__salt", "__salt_s")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flags, too_long
 from ..model import TRANSACTION_COLUMNS, TRANSACTIONS
-from ..operators.dedup import keep_first, repeated
+from ..operators.dedup import keep_first_dealt, repeated
 from ..operators.quality import link_flag
 from ..operators.skew import hot_keys, hot_share, salted_join
-from ..session import work_dir
+from ..session import task_count, work_dir
 from ..sources.tables import read_table
 
 
@@ -80,14 +80,16 @@ def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
     An inner join with a table of one row per account leaves the accepted
     transactions, so jobs that need account columns join accounts once.
     """
-    valid = checked_transactions(read_table(spark, root, "transactions")).where(F.size("reasons") == 0)
-    return keep_first(valid.drop("reasons"), ["transaction_id"])
+    transactions = read_table(spark, root, "transactions")
+    valid = checked_transactions(transactions).where(F.size("reasons") == 0)
+    return keep_first_dealt(valid.drop("reasons"), "transaction_id", transactions.select("transaction_id"))
 
 
 def accepted_transactions(spark: SparkSession, root: str, hot: dict | None = None) -> DataFrame:
     """Accepted silver transactions, computed lazily from the raw tables."""
     accounts = read_table(spark, root, "accounts").select(F.col("account_id").alias("__aid")).distinct()
-    return salted_join(valid_transactions(spark, root), accounts, "account_id", "__aid", "left_semi", hot)
+    tasks = task_count(spark, read_table(spark, root, "transactions").count())
+    return salted_join(valid_transactions(spark, root), accounts, "account_id", "__aid", "inner", hot, tasks).drop("__aid")
 
 
 def write_by_outcome(df: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ only for a local session that has none set.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -86,3 +87,15 @@ def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except (TypeError, ValueError):
         return default
+
+
+TASK_ROWS = 500_000  # most rows that a task should sort at once
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for ``rows`` that are to be sorted in memory: the session's shuffle partitions, or more for large tables.
+
+    Given to ``repartition``, it keeps adaptive execution from joining partitions that are small as compressed but too
+    large to sort in memory.  Small tables get fewer tasks, of a tenth of ``TASK_ROWS`` each.
+    """
+    return max(1, math.ceil(rows / TASK_ROWS), min(shuffle_partitions(spark), math.ceil(10 * rows / TASK_ROWS)))

@@ -258,3 +258,22 @@ def test_exact_percentiles_property(spark, values):
     got = {r["p"]: r["value"] for r in exact_percentiles(df, probs, ranges=3).collect()}
     for p in probs:
         assert got[p] == discrete_percentile([float(v) for v in values], p)
+
+
+def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark):
+    from ledgerlens.operators.dedup import keep_first_dealt
+    # Made-up rows: one id has two thirds of them, some ids come twice and some rows have none.
+    rows = spark.range(0, 300_000, 1, 6).select(
+        F.when(F.col("id") % 3 > 0, "often").when(F.col("id") % 1000 > 0, (F.col("id") % 250_000).cast("string")).alias("tid"),
+        F.when(F.col("id") % 7 > 0, (F.col("id") * 7919 % 10_007).cast("string")).alias("note"), "id")
+    assert keep_first_dealt(rows, "tid", rows.select("tid")).exceptAll(keep_first(rows, ["tid"])).count() == 0
+    assert keep_first_dealt(rows, "tid", rows.select("tid")).count() == keep_first(rows, ["tid"]).count()
+    few = rows.where("tid <> 'often'")
+    plan = keep_first_dealt(few, "tid", few.select("tid"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.index("Exchange ") > max(plan.rindex("Sort "), plan.rindex("SortAggregate"))
+    assert keep_first_dealt(rows.limit(0), "tid", rows.limit(0)).count() == 0
+
+
+def test_tasks_follow_the_rows_to_be_sorted(spark):
+    from ledgerlens.session import task_count
+    assert [task_count(spark, n) for n in (0, 50_000, 120_000, 1_000_000, 10**9)] == [1, 1, 3, 4, 2000]

@@ -57,3 +57,13 @@ def test_latest_before_looks_over_chunks(spark):
         if good:
             seen[key] = at
     assert len(got) == len(rows) and {r["at"]: r["last"] and r["last"]["at"] for r in got} == want
+
+
+def test_latest_before_sorts_the_rows_of_small_keys_once(spark):
+    # Made-up rows: no key stands out, and one row has none.
+    rows = spark.range(0, 4000, 1, 3).select(F.when(F.col("id") > 0, F.col("id") % 500).alias("key"), "id", (F.col("id") % 3 == 0).alias("good"))
+    found = latest_before(rows.where("key is not null"), "key", ["id"], F.col("good"), ["id"], "last")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1 and "Join" not in plan
+    assert {(r["id"], r["last"] and r["last"]["id"]) for r in latest_before(rows, "key", ["id"], F.col("good"), ["id"], "last").collect()} == {
+        (i, next((j for j in range(i - 500, 0, -500) if j % 3 == 0), None)) for i in range(4000)}
