@@ -277,3 +277,28 @@ def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark):
 def test_tasks_follow_the_rows_to_be_sorted(spark):
     from ledgerlens.session import task_count
     assert [task_count(spark, n) for n in (0, 50_000, 120_000, 1_000_000, 10**9)] == [1, 1, 3, 4, 2000]
+
+
+def test_running_total_shuffles_the_rows_of_small_keys_once(spark):
+    # Made-up rows: no account stands out; some days and amounts are missing, and one account has no opening amount.
+    rows = [(f"A{i % 300}", None if i % 11 == 0 else f"2024-01-{i % 9 + 1:02d}", f"T{i:05d}", None if i % 13 == 0 else Decimal(i % 700) / 4)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "account string, day string, tid string, amount decimal(15,2)").withColumn("day", F.to_date("day"))
+    start = {f"A{i}": Decimal(i) / 2 for i in range(1, 400)} | {"A5": None}
+    opening = spark.createDataFrame(list(start.items()), "account string, opening decimal(15,2)")
+    total = running_total(df, "account", "day", "tid", "amount", "balance", opening)
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1 and "Join" not in plan
+
+    def plain(rows: list[tuple], start: dict) -> dict:
+        balance, found = {}, {}
+        for account, day, tid, amount in sorted(rows, key=lambda r: (r[0] or "", r[1] or "", r[2])):
+            balance[account] = balance.get(account, start.get(account) or Decimal(0)) + (amount or 0)
+            found[tid] = balance[account] if account and day else None
+        return found
+
+    assert total.columns == [*df.columns, "balance"] and {r["tid"]: r["balance"] for r in total.collect()} == plain(rows, start)
+
+    unknown = df.withColumn("account", F.when(F.col("tid") > "T00100", F.col("account")))
+    got = {r["tid"]: r["balance"] for r in running_total(unknown, "account", "day", "tid", "amount", "balance").collect()}
+    assert got == plain([(r[0] if r[2] > "T00100" else None, *r[1:]) for r in rows], {})
