@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,48 +82,52 @@ def _text(field: T.StructField) -> Column:
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of one task as numbers, equal for equal values; the frequent values come first and are given as text."""
     full = [b for b in batches if b.num_rows]
-    table = pa.Table.from_batches(full) if full else None
-    for dealt_by in table["dealt_by"].unique().to_pylist() if full else []:
-        rows = table.filter(pc.equal(table["dealt_by"], dealt_by)).drop_columns("dealt_by")
-        frequent, codes, texts = rows["frequent"].to_numpy(), [], []
-        for i, column in enumerate(rows.drop_columns("frequent").columns):
-            chunks = column.dictionary_encode(null_encoding="encode").chunks
-            code, values = np.concatenate([c.indices.to_numpy() for c in chunks]), chunks[-1].dictionary
-            named = np.zeros(len(values), bool)
-            named[code[frequent >> i & 1 == 1]] = True
-            first = np.argsort(~named, kind="stable")
-            place = np.empty(len(values), np.min_scalar_type(len(values)))
-            place[first] = np.arange(len(values))
-            codes.append(place[code].tobytes())
-            texts.append(values.take(pa.array(first[:named.sum()])).to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([dealt_by], pa.int32()), pa.array([frequent.tobytes()], pa.binary()), pa.array(
-            [codes], pa.list_(pa.binary())), pa.array([texts], pa.list_(pa.list_(pa.string())))], ["dealt_by", "frequent", "codes", "texts"])
+    if not full:
+        return
+    rows = pa.Table.from_batches(full)
+    dealt_by, frequent, codes, texts = rows["dealt_by"][0].as_py(), rows["frequent"].to_numpy(), [], []
+    for i, column in enumerate(rows.drop_columns(["dealt_by", "frequent"]).columns):
+        chunks = column.dictionary_encode(null_encoding="encode").chunks
+        code, values = np.concatenate([c.indices.to_numpy() for c in chunks]), chunks[-1].dictionary
+        named = np.zeros(len(values), bool)
+        named[code[frequent >> i & 1 == 1]] = True
+        first = np.argsort(~named, kind="stable")
+        place = np.empty(len(values), np.min_scalar_type(len(values)))
+        place[first] = np.arange(len(values))
+        codes.append(place[code].tobytes())
+        texts.append(values.take(pa.array(first[:named.sum()])).to_pylist())
+    yield pa.RecordBatch.from_arrays([pa.array([dealt_by], pa.int32()), pa.array([frequent.tobytes()], pa.binary()), pa.array(
+        [codes], pa.list_(pa.binary())), pa.array([texts], pa.list_(pa.list_(pa.string())))], ["dealt_by", "frequent", "codes", "texts"])
 
 
 def deal_rows(df: DataFrame, count: int, task_rows: int = TASK_ROWS) -> DealtRows:
-    """Deal the rows of ``df`` out by the values of each column, about ``task_rows`` to a task.
+    """Deal the rows of ``df`` out by the values of each column, at most about ``task_rows`` to a task.
+
+    Each column has a shuffle of its own.  One for all copies of the rows has so many parts on large tables that Spark
+    gathers what a task sends in memory, and spills it.
 
     Values are counted by hash.  One whose hash has over a twentieth of ``task_rows`` is frequent, and its rows are not
     dealt out by it.  A table of at most ``task_rows`` rows goes to one task.
     """
     df = df.select(*[_text(field).alias(f"c{i}") for i, field in enumerate(df.schema.fields)])
-    names, order, often, copies = df.columns, [], {}, count
+    names, order, often, dealt = df.columns, [], {}, {}
     if count > task_rows:
         hashed = [F.pmod(F.xxhash64(c), F.lit(64 * math.ceil(20 * count / task_rows))) for c in names]
         many = F.col("n") > task_rows / 20
         columns = df.select(F.posexplode(F.array(*hashed)).alias("at", "hash")).groupBy("at", "hash").agg(F.count("*").alias("n")).groupBy(
             "at").agg(F.sum(F.col("n").cast("double") ** 2).alias("size"), F.collect_list(F.when(many, F.col("hash"))).alias("often"),
                       F.sum(F.when(many, 0).otherwise(F.col("n"))).alias("rows")).orderBy("size", "at").collect()
-        order, copies = [r["at"] for r in columns], sum(r["rows"] for r in columns)
+        order, dealt = [r["at"] for r in columns], {r["at"]: r["rows"] for r in columns if r["rows"]}
         often = {r["at"]: hashed[r["at"]].isin(r["often"]) for r in columns if r["often"]}
     marked = df.withColumn("frequent", reduce(Column.bitwiseOR, [F.when(x, F.lit(1 << i)).otherwise(0) for i, x in often.items()],
                                               F.lit(0)).cast("long"))
+    marked = stored(marked, "marked_rows") if order else marked
     is_often = [F.col("frequent").bitwiseAND(F.lit(1 << i)) != 0 for i in range(len(names))]
-    places = F.array_compact(F.array(*[F.when(~is_often[i], F.struct(F.lit(i).alias("dealt_by"), F.xxhash64(names[i]).alias("value")))
-                                       for i in order])) if order else F.array(F.struct(F.lit(-1).alias("dealt_by"), F.lit(0).alias("value")))
-    tasks = marked.select("*", F.inline(places)).repartition(max(1, math.ceil(copies / task_rows)), "dealt_by", "value").select(
-        "dealt_by", "frequent", *names).mapInArrow(
+    parts = {i: marked.where(~is_often[i]).repartition(math.ceil(2 * rows / task_rows), names[i]) for i, rows in dealt.items()}
+    whole = {-1: (marked.limit(0) if order else marked).repartition(1)}
+    tasks = reduce(DataFrame.union, [part.select(F.lit(i).alias("dealt_by"), "frequent", *names).mapInArrow(
         _packed, "dealt_by int, frequent binary, codes array<binary>, texts array<array<string>>")
+        for i, part in (parts or whole).items()])
     counts = marked.where("frequent <> 0").groupBy("frequent", *[F.when(is_often[i], F.col(names[i])).alias(names[i]) for i in often]).agg(
         F.count("*").alias("n")) if often else None
     return DealtRows(stored(tasks, "dealt_rows"), stored(counts, "frequent_values") if often else None, order, set(often))

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from ledgerlens.model import LINKS, TABLE_NAMES
+from ledgerlens.operators import discovery as discovery_operators
 from ledgerlens.operators.discovery import column_links, dependencies
 from ledgerlens.plans import discovery
 from ledgerlens.sources.tables import read_declared
@@ -66,6 +67,27 @@ def test_dependencies_of_rows_dealt_over_many_tasks(spark):
             (own, c, *rest) for own, c, *rest in plain_dependencies(rows, table.columns, 0.05)}, task_rows
 
 
+def test_dependencies_of_frequent_values_only(spark):
+    # Made-up rows: no value is rare enough to deal rows out by it, and some are missing.
+    rows = [{"a": i % 3, "b": i % 2 or None, "c": i % 6 if i % 50 else 1} for i in range(900)]
+    table = spark.createDataFrame(rows, "a int, b int, c int")
+    assert {x for x in dependencies(table, 0.05, 400)} == {
+        (own, c, *rest) for own, c, *rest in plain_dependencies(rows, table.columns, 0.05)}
+
+
+def test_each_column_deals_rows_out_in_a_shuffle_of_its_own(spark):
+    # Made-up rows: with one shuffle for both columns a task would send, and hold, each row twice.
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id as a", "id * 7 % 2000 as b", "'x' as c")
+    seen = []
+    written = discovery_operators.stored
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(discovery_operators, "stored", lambda df, name: seen.append((name, df)) or written(df, name))
+        dealt = discovery_operators.deal_rows(rows, 2000, 500)
+    plan = dict(seen)["dealt_rows"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Generate" not in plan
+    assert {r["dealt_by"] for r in dealt.tasks.select("dealt_by").collect()} == {0, 1}
+
+
 def test_declared_links_are_found(spark, sf001):
     found = {tuple(r)[:4] for r in discovery.discovered_links(spark, sf001).collect()}
     assert set(LINKS) <= found
